@@ -33,6 +33,11 @@ class RunContext:
     def now() -> "RunContext":
         return RunContext(dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
 
+    @staticmethod
+    def pinned(run_time: dt.datetime) -> "RunContext":
+        """A run whose id is derived from its time, so re-running it reuses the same id."""
+        return RunContext(run_time, uuid.uuid5(uuid.NAMESPACE_URL, run_time.isoformat()).hex)
+
 
 def _utc(ts: dt.datetime) -> dt.datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
