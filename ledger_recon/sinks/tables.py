@@ -100,7 +100,7 @@ def _with_layout(rows: DataFrame, table: StoredTable) -> DataFrame:
 
 
 def _clustered(rows: DataFrame, table: StoredTable) -> DataFrame:
-    keys = [table.month, "correlation_id", *table.cluster_by]
+    keys = [table.month, "correlation_id", *[c for c in table.cluster_by if c in rows.columns]]
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
