@@ -129,26 +129,38 @@ def invoice_stage(invoices: DataFrame) -> DataFrame:
     return _staged(invoices, INVOICES)
 
 
-def _values(staged: DataFrame) -> list[Column]:
-    """Prices, quantities, values and variances of staged rows."""
+def _parsed(staged: DataFrame) -> DataFrame:
+    """Each text cell parsed once: quantity, amount and (dispatches only) the two prices."""
     is_dispatch = F.col("source_data_type") == PKRD
-    qty = clean_quantity("quantity_text")
-    val = clean_amount("value_text")
     zero_price = F.lit(0).cast(PRICE)
-    unit = F.when(is_dispatch, F.coalesce(price_value("unit_price"), zero_price)).otherwise(zero_price)
-    case = F.when(is_dispatch, F.coalesce(price_value("case_price"), zero_price)).otherwise(zero_price)
+    return staged.select(
+        "record_date", "source_data_type", "sku", "moveorder_short", "lot_number", "depot_id",
+        "depot_name", "depot_category", "order_id",
+        is_dispatch.alias("_dispatch"),
+        clean_quantity("quantity_text").alias("_qty"),
+        clean_amount("value_text").alias("_val"),
+        F.when(is_dispatch, F.coalesce(price_value("unit_price"), zero_price))
+        .otherwise(zero_price).alias("_unit"),
+        F.when(is_dispatch, F.coalesce(price_value("case_price"), zero_price))
+        .otherwise(zero_price).alias("_case"),
+    )
+
+
+def _sides(parsed: DataFrame) -> DataFrame:
+    """Quantity and value on the row's own side, zero on the other, and the transfer value."""
+    d = F.col("_dispatch")
     zero_amount = F.lit(0).cast("decimal(28,5)")
-    pkrd_qty = F.when(is_dispatch, qty).otherwise(F.lit(0).cast("long"))
-    nfsi_qty = F.when(is_dispatch, F.lit(0).cast("long")).otherwise(qty)
-    pkrd_val = F.when(is_dispatch, val).otherwise(zero_amount)
-    nfsi_val = F.when(is_dispatch, zero_amount).otherwise(val)
-    tp = F.round(pkrd_qty.cast("decimal(19,0)") * case, 5).try_cast("decimal(28,5)")
-    pkrd_tp = F.when(is_dispatch, F.coalesce(tp, zero_amount)).otherwise(zero_amount)
-    return [
-        unit.alias("_unit"), case.alias("_case"), pkrd_qty.alias("pkrd_quantity"),
-        pkrd_val.alias("_pkrd_value"), pkrd_tp.alias("_pkrd_value_tp"),
-        nfsi_qty.alias("nfsi_quantity"), nfsi_val.alias("_nfsi_value"),
-    ]
+    zero_qty = F.lit(0).cast("long")
+    tp = F.round(F.col("_qty").cast("decimal(19,0)") * F.col("_case"), 5).try_cast("decimal(28,5)")
+    keep = [c for c in parsed.columns if not c.startswith("_")]
+    return parsed.select(
+        *keep, "_unit", "_case",
+        F.when(d, F.col("_qty")).otherwise(zero_qty).alias("pkrd_quantity"),
+        F.when(d, F.col("_val")).otherwise(zero_amount).alias("_pkrd_value"),
+        F.when(d, F.coalesce(tp, zero_amount)).otherwise(zero_amount).alias("_pkrd_value_tp"),
+        F.when(d, zero_qty).otherwise(F.col("_qty")).alias("nfsi_quantity"),
+        F.when(d, zero_amount).otherwise(F.col("_val")).alias("_nfsi_value"),
+    )
 
 
 def fingerprint(record_date: Column, source_type: Column, sku_moveorder: Column,
@@ -163,10 +175,7 @@ def fingerprint(record_date: Column, source_type: Column, sku_moveorder: Column,
 
 def finish_ledger(staged: DataFrame) -> DataFrame:
     """Turn staged, depot-enriched rows into the 22 ledger columns."""
-    valued = staged.select(
-        "record_date", "source_data_type", "sku", "moveorder_short", "lot_number", "depot_id",
-        "depot_name", "depot_category", "order_id", *_values(staged),
-    )
+    valued = _sides(_parsed(staged))
     pv, nv, tp = F.col("_pkrd_value"), F.col("_nfsi_value"), F.col("_pkrd_value_tp")
     sku_mo = composite_key(F.col("sku"), F.col("moveorder_short"))
     sku_order = composite_key(F.col("sku"), F.col("order_id"))
