@@ -45,9 +45,18 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a look-up for broadcast only when its size is checked to be bounded."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
+    """Mark a look-up for broadcast only when its size is checked to be bounded.
+
+    ``bounded_by`` is a table the look-up is derived from with at most one
+    row per source row (a reduction per key); counting it is a cheap upper
+    bound (Parquet row counts come from file footers) and spares running the
+    look-up's own aggregation just to size it.  Larger look-ups are joined
+    with a shuffle instead.
+    """
+    source = df if bounded_by is None else bounded_by
+    return F.broadcast(df) if is_small(source, max_rows) else df
 
 
 def lookup_last_wins(reference: DataFrame, key: str, columns: Sequence[str],

@@ -32,7 +32,7 @@ def depot_lookup(depots: DataFrame) -> DataFrame:
 def enrich_depots(rows: DataFrame, depots: DataFrame, depot_col: str = "depot_id",
                   broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add depot name and category by exact depot id; unknown depots get nulls."""
-    lookup = broadcast_if_small(depot_lookup(depots), broadcast_limit)
+    lookup = broadcast_if_small(depot_lookup(depots), broadcast_limit, bounded_by=depots)
     lookup = lookup.withColumnRenamed("depot_id", "_depot_key")
     joined = rows.join(lookup, rows[depot_col] == lookup["_depot_key"], "left")
     return joined.drop("_depot_key")
@@ -56,7 +56,8 @@ def price_lookup(price_list: DataFrame) -> DataFrame:
 def enrich_prices(dispatches: DataFrame, price_list: DataFrame, sku_col: str = "item_no",
                   broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Attach ``unit_price`` and ``case_price`` text to each dispatch by exact item code."""
-    lookup = broadcast_if_small(price_lookup(price_list), broadcast_limit)
+    lookup = broadcast_if_small(price_lookup(price_list), broadcast_limit,
+                                bounded_by=price_list)
     joined = dispatches.join(lookup, dispatches[sku_col] == lookup["price_sku"], "left")
     return joined.drop("price_sku")
 

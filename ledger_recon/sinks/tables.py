@@ -1,9 +1,9 @@
 """Stored tables: append-only Parquet folders partitioned by month and run.
 
 Each stored table is a folder partitioned first by the month of its date
-column and then by ``correlation_id`` (the run), and rows are range
-partitioned and sorted by the table's clustering keys before writing, so
-readers prune whole months and Parquet row-group statistics skip by key.
+column and then by ``correlation_id`` (the run), and rows are distributed
+and sorted by the table's clustering keys before writing, so readers prune
+whole months and Parquet row-group statistics skip by key.
 
 Two ways to write:
 
@@ -100,8 +100,15 @@ def _with_layout(rows: DataFrame, table: StoredTable) -> DataFrame:
 
 
 def _clustered(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """Rows hash-distributed on month, run and clustering keys, then sorted within each task.
+
+    Hashing on the clustering keys as well as the month keeps a busy month
+    spread over many tasks; sorting within tasks gives each Parquet row group
+    a narrow key range for min/max skipping.  (A range partitioner would
+    need an extra sampling pass over the input.)
+    """
     keys = [table.month, "correlation_id", *[c for c in table.cluster_by if c in rows.columns]]
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return rows.repartition(*keys).sortWithinPartitions(*keys)
 
 
 def check_batch(spark: SparkSession, table: StoredTable, batch: DataFrame) -> None:
