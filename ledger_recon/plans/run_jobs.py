@@ -30,6 +30,7 @@ from ledger_recon.sinks.tables import (
     StoredTable,
     create_table,
     read_stored,
+    read_stored_between,
     stored_schema,
     write_run,
 )
@@ -274,3 +275,20 @@ def current_store(spark: SparkSession, layout: StoreLayout,
     if cutoff is not None:
         store = store.where(F.col("valid_from") >= F.lit(cutoff))
     return store
+
+
+def stored_ledger_for_dates(spark: SparkSession, layout: StoreLayout, clock: dt.datetime,
+                            start: dt.date, end: dt.date) -> DataFrame:
+    """Current plus historic stored ledger lines dated in ``[start, end]``.
+
+    Both tables are read through month-partition pruning.  Narrowing the
+    store by date before finding each line's latest version is exact,
+    because a line's key includes its date.
+    """
+    store = read_stored_between(spark, layout.ledger, start, end, versions.STORED_LEDGER_COLUMNS)
+    cutoff = last_cutoff(spark, layout)
+    if cutoff is not None:
+        store = store.where(F.col("valid_from") >= F.lit(cutoff))
+    history = read_stored_between(spark, layout.ledger_history, start, end,
+                                  versions.STORED_LEDGER_COLUMNS)
+    return versions.ledger_for_dates(versions.current_ledger(store, clock), history, start, end)

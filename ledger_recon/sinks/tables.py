@@ -138,3 +138,17 @@ def write_run(spark: SparkSession, table: StoredTable, rows: DataFrame) -> None:
     (_clustered(_with_layout(rows, table), table)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*table.partition_columns).parquet(table.path))
+
+
+def read_stored_between(spark: SparkSession, table: StoredTable, start, end,
+                        columns: Sequence[str] | None = None) -> DataFrame:
+    """Stored rows dated in ``[start, end]``, reading only the months that can hold them.
+
+    The month predicate is on the partition column, so whole month folders
+    outside the range are never listed or opened; the date predicate then
+    reaches the Parquet scan for row-group skipping.
+    """
+    df = read_stored(spark, table)
+    rows = df.where(F.col(table.month).between(F.lit(f"{start:%Y-%m}"), F.lit(f"{end:%Y-%m}"))
+                    & F.col(table.date_column).between(F.lit(start), F.lit(end)))
+    return rows.select(*columns) if columns else rows

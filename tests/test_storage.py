@@ -79,3 +79,19 @@ def test_archive_moves_once(spark):
     assert again.count() == 0
     assert tables.read_stored(spark, layout.ledger_history).count() == 12
     assert run_jobs.current_store(spark, layout, cols).count() == 5
+
+
+def test_dated_reads_prune_month_folders(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    root = tempfile.mkdtemp()
+    t = _table(root)
+    tables.create_table(spark, t, _layout_only(t))
+    tables.write_run(spark, t, _rows(spark, 40, "a", dt.datetime(2026, 6, 2, tzinfo=UTC)))
+    rows = tables.read_stored_between(spark, t, dt.date(2026, 6, 1), dt.date(2026, 6, 3))
+    out = io.StringIO()
+    with redirect_stdout(out):
+        rows.explain("formatted")
+    assert "PartitionFilters: [isnotnull(record_date_month#" in out.getvalue()
+    assert sorted({r["record_date"].day for r in rows.collect()}) == [1, 2, 3]
