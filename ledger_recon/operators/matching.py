@@ -16,8 +16,10 @@ from ledger_recon.functions.cleansing import parse_iso_date, text
 from ledger_recon.functions.keys import MISSING_MO, composite_key, short_moveorder
 from ledger_recon.operators.lookups import (
     BROADCAST_ROW_LIMIT,
+    HOT_KEY_ROWS,
     broadcast_if_small,
     lookup_last_wins,
+    lookup_left_join,
     pick_per_key,
 )
 
@@ -74,14 +76,16 @@ def sales_order_by_sku_moveorder(sales_orders: DataFrame) -> DataFrame:
 
 
 def dispatch_sales_match(dispatches: DataFrame, sales_orders: DataFrame,
-                         key_col: str = "sku_moveorder") -> DataFrame:
+                         key_col: str = "sku_moveorder",
+                         hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``order_id`` and a 0/1 ``join_match`` to dispatch rows keyed by ``key_col``.
 
-    The sales side is reduced to one row per key before the join, which
-    then shuffles on the key; AQE splits a hot key's partition if one forms.
+    The sales side is reduced to one row per key before the join; the join
+    broadcasts it when small and otherwise shuffles, splitting off hot keys.
     """
     lookup = sales_order_by_sku_moveorder(sales_orders).withColumn("_hit", F.lit(True))
-    joined = dispatches.join(lookup, dispatches[key_col] == lookup["_sales_key"], "left")
+    joined = lookup_left_join(dispatches, lookup, key_col, "_sales_key",
+                              bounded_by=sales_orders, hot_key_rows=hot_key_rows)
     return (joined
             .withColumn("order_id", F.col("sms_order_number"))
             .withColumn("join_match", F.col("_hit").isNotNull().cast("int"))
@@ -99,10 +103,17 @@ def sales_moveorder_by_order(sales_orders: DataFrame) -> DataFrame:
 
 
 def receipt_sales_match(receipts: DataFrame, sales_orders: DataFrame,
-                        order_col: str = "order_no") -> DataFrame:
-    """Add ``moveorder_short`` (the sales move order, unsplit, or MISSING_MO) and ``join_match``."""
+                        order_col: str = "order_no",
+                        hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``moveorder_short`` (the sales move order, unsplit, or MISSING_MO) and ``join_match``.
+
+    Blank order numbers are the likely hot key here; see ``lookup_left_join``.
+    """
     lookup = sales_moveorder_by_order(sales_orders).withColumn("_hit", F.lit(True))
-    joined = receipts.join(lookup, text(receipts[order_col]) == lookup["_order_key"], "left")
+    keyed = receipts.withColumn("_receipt_order", text(order_col))
+    joined = lookup_left_join(keyed, lookup, "_receipt_order", "_order_key",
+                              bounded_by=sales_orders, hot_key_rows=hot_key_rows)
+    joined = joined.drop("_receipt_order")
     hit = F.col("_hit").isNotNull()
     return (joined
             .withColumn("moveorder_short",

@@ -96,3 +96,17 @@ def test_price_change_log_intervals(spark):
     got = [(r["valid_from"].day, r["valid_to"].day if r["valid_to"] else None, r["total_case"])
            for r in versions.price_change_log(df).orderBy("valid_from").collect()]
     assert got == [(1, 2, 5.0), (3, 3, 6.0), (4, None, 5.0)]
+
+
+def test_hot_keys_are_split_off_without_changing_the_result(spark):
+    # Made-up probe rows: key "" is hot (many rows), the rest are cold.
+    left = spark.createDataFrame([("", i) for i in range(30)] + [(f"k{i}", i) for i in range(10)]
+                                 + [(None, 99)], "key string, n int")
+    lookup = spark.createDataFrame([("", "blank"), ("k1", "one"), ("k2", "two")],
+                                   "lkey string, v string")
+    plain = sorted(map(tuple, left.join(lookup, left["key"] == lookup["lkey"], "left").collect()),
+                   key=repr)
+    split = lookups.lookup_left_join(left, lookup, "key", "lkey", broadcast_limit=0,
+                                     hot_key_rows=5)
+    assert sorted(map(tuple, split.collect()), key=repr) == plain
+    assert lookups.hot_keys(left, "key", 5) == [""]
