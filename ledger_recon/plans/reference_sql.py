@@ -670,3 +670,240 @@ UNION ALL
 SELECT al.record_date, al.fingerprint, 'absent' FROM al
 WHERE NOT EXISTS (SELECT 1 FROM bl WHERE bl.record_date = al.record_date AND bl.fingerprint = al.fingerprint)
 """
+
+
+def _tier_sql(a: str) -> str:
+    return (f"CAST(CASE WHEN {a} = 0 THEN 1 WHEN {a} <= 100 THEN 2 WHEN {a} <= 1000 THEN 3 "
+            f"WHEN {a} <= 5000 THEN 4 WHEN {a} <= 10000 THEN 5 WHEN {a} <= 15000 THEN 6 "
+            f"WHEN {a} <= 20000 THEN 7 WHEN {a} <= 50000 THEN 8 WHEN {a} <= 100000 THEN 9 "
+            f"WHEN {a} <= 250000 THEN 10 WHEN {a} <= 500000 THEN 11 WHEN {a} <= 750000 THEN 12 "
+            f"WHEN {a} <= 1000000 THEN 13 ELSE 14 END AS INTEGER)")
+
+
+TRANSFER_VALUES = f"""
+WITH {_PRICE_PICK}
+SELECT d.move_order, d.item_no,
+       CAST(coalesce({_price('p.total')}, 0) AS DOUBLE) AS pkrd_unit_price,
+       CAST(coalesce({_price('p.total_case')}, 0) AS DOUBLE) AS pkrd_case_price,
+       {_quantity('d.qty')} AS pkrd_quantity,
+       CAST(round(CAST({_quantity('d.qty')} AS DECIMAL(19,0))
+                  * CAST(coalesce({_price('p.total_case')}, 0) AS DECIMAL(18,10)), 5) AS DOUBLE)
+         AS pkrd_value_tp
+FROM dispatches d LEFT JOIN price_pick p ON d.item_no = p.fb_ref
+"""
+
+ENRICHED_DEPOTS = f"""
+WITH {_DEPOT_PICK},
+r AS (
+  SELECT 'PKRD' AS source_data_type, coalesce(store, '') AS depot_id FROM dispatches
+  UNION ALL SELECT 'NFSI Fresh', CASE WHEN coalesce(depot, '') = '' THEN '' ELSE right(depot, 3) END FROM receipts_fresh
+  UNION ALL SELECT 'NFSI Frozen', CASE WHEN coalesce(depot, '') = '' THEN '' ELSE right(depot, 3) END FROM receipts_frozen
+  UNION ALL SELECT 'Non-NFSI', coalesce(customer_no, '') FROM invoices)
+SELECT r.source_data_type, r.depot_id, d.depot_name, d.depot_category
+FROM r LEFT JOIN depot_pick d ON r.depot_id = d.depot_id
+"""
+
+DEPOT_MONTH_SCORECARD = f"""
+WITH l AS ({RECONCILIATION_LEDGER}),
+g AS (
+  SELECT depot_id, CAST(date_trunc('month', record_date) AS DATE) AS month,
+         min(depot_name) AS depot_name, min(depot_category) AS depot_category,
+         CAST(sum(pkrd_quantity) AS BIGINT) AS dispatched_quantity,
+         CAST(sum(nfsi_quantity) AS BIGINT) AS received_quantity,
+         CAST(sum(CAST(pkrd_value_tp AS DECIMAL(28,5))) AS DOUBLE) AS dispatched_value,
+         CAST(sum(CAST(nfsi_value AS DECIMAL(28,5))) AS DOUBLE) AS received_value,
+         CAST(sum(CAST(value_variance_tp AS DECIMAL(28,5))) AS DOUBLE) AS value_variance
+  FROM l WHERE record_date <> DATE '2099-12-31' GROUP BY 1, 2)
+SELECT *, {_tier_sql('abs(value_variance)')} AS tier_id FROM g
+"""
+
+TRANSIT_AGES = f"""
+WITH l AS ({RECONCILIATION_LEDGER}),
+g AS (
+  SELECT moveorder_short,
+    sum(pkrd_quantity) AS q1, sum(CAST(pkrd_value_tp AS DECIMAL(28,5))) AS v1,
+    sum(nfsi_quantity) AS q2, sum(CAST(nfsi_value AS DECIMAL(28,5))) AS v2,
+    sum(quantity_variance) AS q3, sum(CAST(value_variance_tp AS DECIMAL(28,5))) AS v3,
+    min(CASE WHEN source_data_type = 'PKRD' THEN record_date END) AS first_dispatch_date
+  FROM l WHERE source_data_type IN ('PKRD', 'NFSI Fresh') AND depot_category = 'NFSI Fresh'
+  GROUP BY moveorder_short),
+a AS (SELECT *, CAST(DATE '2026-06-15' - first_dispatch_date AS INTEGER) AS age_days FROM g
+      WHERE ((q1 = 0 AND v1 = 0) <> (q2 = 0 AND v2 = 0)) AND q2 = 0 AND v2 = 0)
+SELECT moveorder_short, first_dispatch_date, age_days,
+       CASE WHEN age_days <= 7 THEN '0-7' WHEN age_days <= 14 THEN '8-14'
+            WHEN age_days <= 30 THEN '15-30' ELSE '31+' END AS bucket,
+       CAST(q3 AS BIGINT) AS git_quantity, CAST(v3 AS DOUBLE) AS git_value
+FROM a
+"""
+
+RECEIPT_LAGS = f"""
+WITH l AS (
+  SELECT * FROM ({RECONCILIATION_LEDGER})
+  WHERE record_date <> DATE '2099-12-31' AND order_id IS NOT NULL
+    AND source_data_type IN ('PKRD', 'NFSI Fresh', 'NFSI Frozen')),
+k AS (
+  SELECT sku_and_order,
+         min(CASE WHEN source_data_type = 'PKRD' THEN record_date END) AS d,
+         min(CASE WHEN source_data_type <> 'PKRD' THEN record_date END) AS r
+  FROM l GROUP BY sku_and_order),
+m AS (
+  SELECT k.sku_and_order, min(l.depot_id) AS depot_id, CAST(any_value(k.r - k.d) AS INTEGER) AS lag
+  FROM k JOIN l ON l.sku_and_order = k.sku_and_order AND l.source_data_type = 'PKRD'
+                AND l.record_date = k.d
+  WHERE k.r IS NOT NULL
+  GROUP BY k.sku_and_order)
+SELECT depot_id, count(*) AS matched_keys, avg(lag) AS avg_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days,
+       CAST(sum(CASE WHEN lag > 14 THEN 1 ELSE 0 END) AS BIGINT) AS late_keys
+FROM m GROUP BY depot_id
+"""
+
+_FEED_COLUMNS = {
+    "dispatches": ("move_date", "item_no", "move_order", "lot_number", "store", "qty", "value",
+                   "source_file"),
+    "receipts_fresh": ("actual_tran_date", "lpc", "depot", "order_no", "packs_received",
+                       "total_cost", "source_file"),
+    "receipts_frozen": ("actual_tran_date", "lpc", "depot", "order_no", "packs_received",
+                        "total_cost", "source_file"),
+    "invoices": ("invoice_date", "customer_no", "item_no", "sales_order_no", "po_no",
+                 "qty_in_cases", "total_price", "source_file"),
+    "sales_orders": ("sordno_itm1", "sordno_itm", "custreqdte_sor", "socldate", "sordno_itm4",
+                     "textbox274", "textbox277", "textbox268", "textbox271", "textbox280",
+                     "partno", "textbox265", "sordqty", "qty_in_kg", "so_despatched_quantity",
+                     "despatched_qty_in_kg", "sellprice", "unitcost_cc", "sms_order_number",
+                     "promised", "sostatus1", "textbox34", "qty_in_kg1", "textbox36",
+                     "despatched_qty_in_kg1", "textbox39", "textbox40", "source_file"),
+}
+
+
+def _duplicates(feed: str) -> str:
+    cols = _FEED_COLUMNS[feed]
+    text = ", ".join(f"coalesce({c}, '')" for c in cols)
+    return f"""
+SELECT '{feed}' AS feed, source_file, concat_ws(chr(31), {text}) AS row_text, count(*) AS copies
+FROM {feed} GROUP BY {", ".join(cols)} HAVING count(*) > 1"""
+
+
+DUPLICATE_ROWS = "\nUNION ALL\n".join(_duplicates(f) for f in _FEED_COLUMNS)
+
+PRICE_INTERVALS = f"""
+WITH c AS ({CURRENT_PRICES_ACROSS_RUNS}),
+p AS (
+  SELECT sku, pricing_date, total_case FROM (
+    SELECT sku, pricing_date, total_case,
+           row_number() OVER (PARTITION BY sku, pricing_date
+                              ORDER BY correlation_id DESC, total_case DESC) AS rn
+    FROM c) WHERE rn = 1),
+s AS (
+  SELECT *, lag(total_case) OVER (PARTITION BY sku ORDER BY pricing_date) AS prev,
+         row_number() OVER (PARTITION BY sku ORDER BY pricing_date) AS pos
+  FROM p),
+starts AS (SELECT sku, pricing_date, total_case FROM s
+           WHERE pos = 1 OR prev IS DISTINCT FROM total_case)
+SELECT sku, pricing_date AS valid_from,
+       CAST(lead(pricing_date) OVER (PARTITION BY sku ORDER BY pricing_date) - INTERVAL 1 DAY AS DATE)
+         AS valid_to,
+       total_case
+FROM starts
+"""
+
+_CATEGORY_PARTS = f"""
+SELECT depot_category, sum_pkrd_qty, sum_pkrd_value, sum_nfsi_qty, sum_nfsi_value,
+       sum_qty_variance, sum_val_variance, sum_git_qty, sum_git_value
+FROM ({FRESH_MOVEORDER_ANALYST_REPORT})
+UNION ALL
+SELECT depot_category, sum_pkrd_qty, sum_pkrd_value, sum_nfsi_qty, sum_nfsi_value,
+       sum_qty_variance, sum_val_variance, sum_git_qty, sum_git_value
+FROM ({_strict(["depot_category", "moveorder_short"], "Non-NFSI", "moveorder_short")})
+UNION ALL
+SELECT depot_category, sum_pkrd_qty, sum_pkrd_value, sum_nfsi_qty, sum_nfsi_value,
+       sum_qty_variance, sum_val_variance, sum_git_qty, sum_git_value
+FROM ({FROZEN_DEPOT_DATE_ANALYST_REPORT})"""
+
+ANALYST_CATEGORY_SUMMARY = f"""
+WITH p AS ({_CATEGORY_PARTS}),
+t AS (
+  SELECT coalesce(depot_category, 'Total') AS depot_category,
+    CAST(sum(sum_pkrd_qty) AS BIGINT) AS total_pkrd_qty,
+    sum(CAST(sum_pkrd_value AS DECIMAL(28,5))) AS pv,
+    CAST(sum(sum_nfsi_qty) AS BIGINT) AS total_nfsi_qty,
+    sum(CAST(sum_nfsi_value AS DECIMAL(28,5))) AS nv,
+    CAST(sum(sum_qty_variance) AS BIGINT) AS total_qty_variance,
+    sum(CAST(sum_val_variance AS DECIMAL(28,5))) AS vv,
+    CAST(sum(sum_git_qty) AS BIGINT) AS total_git_qty,
+    sum(CAST(sum_git_value AS DECIMAL(28,5))) AS gv
+  FROM p GROUP BY ROLLUP (depot_category))
+SELECT depot_category, total_pkrd_qty, CAST(pv AS DOUBLE) AS total_pkrd_value, total_nfsi_qty,
+       CAST(nv AS DOUBLE) AS total_nfsi_value, total_qty_variance,
+       CAST(vv AS DOUBLE) AS total_value_variance, total_git_qty,
+       CAST(gv AS DOUBLE) AS total_git_value,
+       round(CASE WHEN pv = 0 THEN NULL ELSE CAST(vv AS DOUBLE) / CAST(pv AS DOUBLE) * 100 END, 6) AS pct_sales,
+       CAST(vv - gv AS DOUBLE) AS ptd_ex_git,
+       round(CASE WHEN pv = 0 THEN NULL ELSE CAST(vv - gv AS DOUBLE) / CAST(pv AS DOUBLE) * 100 END, 6) AS pct_sales_ex_git
+FROM t ORDER BY depot_category
+"""
+
+_DESC = ("regexp_replace(replace({c}, '\"', ''), '[\\s\\x{{0b}}\\x{{1c}}-\\x{{1f}}\\x{{85}}"
+         "\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}"
+         "\\x{{3000}}]+$', '')")
+_PRICE_AMOUNTS = ("case_weight", "rm", "pack", "lab", "dist", "oh", "depot_loss", "total",
+                  "rm_case", "pack_case", "lab_case", "dist_case", "oh_case", "depot_loss_case",
+                  "total_case")
+
+TYPED_PRICE_LIST = f"""
+SELECT coalesce(CASE WHEN regexp_full_match(pricing_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN CAST(try_strptime(pricing_date, '%Y-%m-%d') AS DATE) END,
+                DATE '2026-06-15') AS pricing_date,
+       fb_ref AS sku, nullif(min, '') AS min, nullif(pin, '') AS pin,
+       {_DESC.format(c='description')} AS long_desc, {_DESC.format(c='room')} AS room,
+       nullif({_DESC.format(c='room_2')}, '') AS room_two,
+       {_DESC.format(c='trading_category')} AS trading_category,
+       CAST({_amount('pack_weight')} AS DOUBLE) AS pack_weight,
+       {_quantity('case_size')} AS case_size,
+       {", ".join(f"CAST({_amount(c)} AS DOUBLE) AS {c}" for c in _PRICE_AMOUNTS)}
+FROM price_list
+"""
+
+APPENDED_LEDGER = f"""
+SELECT {_STORE_COLS} FROM ledger_store
+UNION ALL
+SELECT {_STORE_COLS} FROM ledger_archive
+"""
+
+PRICE_EXTRACT = """
+SELECT pricing_date, sku, total, total_case,
+       TIMESTAMPTZ '2026-06-15 12:00:00+00' AS submission_datetime
+FROM price_store
+"""
+
+
+def stamped_ledger(run_id: str) -> str:
+    """The stored ledger lines re-stamped as the run ``run_id`` at the standing clock."""
+    cols = _STORE_COLS.split("valid_from, ", 1)[1]
+    return f"""
+SELECT TIMESTAMPTZ '2026-06-15 12:00:00+00' AS created_ts, '{run_id}' AS correlation_id,
+       'ACTIVE' AS record_status, TIMESTAMPTZ '2026-06-15 12:00:00+00' AS valid_from, {cols}
+FROM ledger_store
+"""
+
+
+EXPORTED_ROW_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS output_name, count(*) AS row_count FROM ({sql})" for name, sql in (
+        ("ledger-data", RECONCILIATION_LEDGER),
+        ("frozen-var-depot-sku", VARIANCE_FROZEN_DEPOT_SKU),
+        ("fresh-var-sku", VARIANCE_FRESH_SKU),
+        ("frozen-var-sku", VARIANCE_FROZEN_SKU),
+        ("fresh-var-mo", VARIANCE_FRESH_MOVEORDER),
+        ("non-nfsi-var-mo", VARIANCE_NON_NFSI_MOVEORDER),
+        ("frozen-var-depot-date", VARIANCE_FROZEN_DEPOT_DATE),
+        ("report-totals", PERIOD_SUMMARY)))
+
+
+def _standing_run_id() -> str:
+    from ledger_recon.operators.stamping import RunContext
+    from ledger_recon.plans.settings import STANDING
+
+    return RunContext.pinned(STANDING.clock).run_id
+
+
+STAMPED_LEDGER = stamped_ledger(_standing_run_id())
