@@ -99,19 +99,27 @@ def run_reconciliation(spark: SparkSession, feeds: Feeds, layout: StoreLayout, r
 
     Writes, under one run stamp: the ledger (with ``valid_from``), the
     quarantined unknown-depot rows, the six variance reports and the summary
-    (with ``effective_date``) and the typed price list.
+    (with ``effective_date``) and the typed price list.  ``steps`` selects
+    which of them to (re)write; the reports read this run's stored ledger,
+    and the summary this run's stored reports.
     """
-    staged = _stage(spark, feeds, layout, run, options)
-    ledger = finish_ledger(staged.where(F.col("depot_known")))
-    if "ledger" in steps:
-        write_run(spark, layout.ledger, audit_stamp(ledger, run))
-    if "quarantine" in steps:
-        held = staged.where(~F.col("depot_known")).select(
-            "source_data_type", "source_file", "record_date", "sku", "moveorder_short",
-            "lot_number", "depot_id", "order_id", "quantity_text", "value_text")
-        write_run(spark, layout.quarantine, audit_stamp(held, run))
+    if "ledger" in steps or "quarantine" in steps:
+        staged = _stage(spark, feeds, layout, run, options)
+        if "ledger" in steps:
+            ledger = finish_ledger(staged.where(F.col("depot_known")))
+            write_run(spark, layout.ledger, audit_stamp(ledger, run))
+        if "quarantine" in steps:
+            held = staged.where(~F.col("depot_known")).select(
+                "source_data_type", "source_file", "record_date", "sku", "moveorder_short",
+                "lot_number", "depot_id", "order_id", "quantity_text", "value_text")
+            write_run(spark, layout.quarantine, audit_stamp(held, run))
     if "variance" in steps:
-        reports = variance.variance_reports(ledger, variance.SIX_REPORTS, window)
+        # The run's ledger as written: its partitions are found by run id, so
+        # the reports never re-parse the feeds.
+        stored_ledger = (read_stored(spark, layout.ledger)
+                         .where(F.col("correlation_id") == run.run_id)
+                         .select(*versions.LEDGER_COLUMNS))
+        reports = variance.variance_reports(stored_ledger, variance.SIX_REPORTS, window)
         write_run(spark, layout.variance,
                   audit_stamp(reports, run, valid_from=False, effective_date=True))
     if "summary" in steps:
