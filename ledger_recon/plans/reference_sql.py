@@ -907,3 +907,62 @@ def _standing_run_id() -> str:
 
 
 STAMPED_LEDGER = stamped_ledger(_standing_run_id())
+
+NESTED_PRICE_HISTORY = """
+SELECT sku,
+  first(min ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC) AS min,
+  first(pin ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC) AS pin,
+  first(long_desc ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC) AS long_desc,
+  first(room ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC) AS room,
+  first(room_two ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC) AS room_two,
+  first(trading_category ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC)
+    AS trading_category,
+  first(pack_weight ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC) AS pack_weight,
+  first(case_size ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC) AS case_size,
+  first(case_weight ORDER BY pricing_date DESC, created_ts DESC, correlation_id ASC) AS case_weight,
+  list(struct_pack(created_ts := created_ts, correlation_id := correlation_id,
+                   record_status := record_status, pricing_date := pricing_date,
+                   unit_price := total, case_price := total_case)
+       ORDER BY pricing_date, created_ts, correlation_id, record_status, total, total_case)
+    AS prices
+FROM price_store GROUP BY sku
+"""
+
+MOVEORDER_GROUPS = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT split_part(coalesce(sordno_itm1, ''), '/', 1) AS mo,
+                  coalesce(sms_order_number, '') AS ord
+  FROM sales_orders),
+linked AS (SELECT * FROM edges WHERE mo <> '' AND ord <> ''),
+pairs AS (SELECT DISTINCT a.mo AS a, b.mo AS b FROM linked a JOIN linked b ON a.ord = b.ord),
+reach(a, b) AS (
+  SELECT a, b FROM pairs
+  UNION
+  SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a),
+groups AS (SELECT a AS moveorder_short, min(b) AS group_id FROM reach GROUP BY a),
+sizes AS (SELECT group_id, count(*) AS group_moveorders FROM groups GROUP BY group_id),
+orders AS (SELECT g.group_id, count(DISTINCT l.ord) AS group_orders
+           FROM linked l JOIN groups g ON l.mo = g.moveorder_short GROUP BY g.group_id)
+SELECT g.moveorder_short, g.group_id, s.group_moveorders, o.group_orders
+FROM groups g JOIN sizes s USING (group_id) JOIN orders o USING (group_id)
+"""
+
+GROUP_VARIANCES = f"""
+WITH grp AS ({MOVEORDER_GROUPS}),
+edges AS (
+  SELECT DISTINCT split_part(coalesce(sordno_itm1, ''), '/', 1) AS mo,
+                  coalesce(sms_order_number, '') AS ord
+  FROM sales_orders),
+og AS (SELECT e.ord, min(g.group_id) AS gid FROM edges e JOIN grp g ON e.mo = g.moveorder_short
+       WHERE e.mo <> '' AND e.ord <> '' GROUP BY e.ord),
+l AS ({RECONCILIATION_LEDGER}),
+r AS (SELECT l.*, coalesce(g1.group_id, og.gid) AS group_id
+      FROM l LEFT JOIN grp g1 ON l.moveorder_short = g1.moveorder_short
+             LEFT JOIN og ON l.order_id = og.ord)
+SELECT group_id, CAST(sum(pkrd_quantity) AS BIGINT) AS dispatched_quantity,
+       CAST(sum(nfsi_quantity) AS BIGINT) AS received_quantity,
+       CAST(sum(CAST(value_variance_tp AS DECIMAL(28,5))) AS DOUBLE) AS value_variance,
+       ((sum(pkrd_quantity) = 0 AND sum(CAST(pkrd_value_tp AS DECIMAL(28,5))) = 0)
+        <> (sum(nfsi_quantity) = 0 AND sum(CAST(nfsi_value AS DECIMAL(28,5))) = 0)) AS is_git
+FROM r WHERE group_id IS NOT NULL GROUP BY group_id
+"""
