@@ -86,6 +86,9 @@ def pivot_name_values(records: DataFrame, pairs: str, names: Sequence[str] | Non
         found = (records.select(F.explode(F.col(pairs)[name_key]).alias("_n"))
                  .where(F.col("_n").isNotNull()).distinct().orderBy("_n"))
         names = [r["_n"] for r in found.collect()]
-    cols = [F.try_element_at(F.filter(F.col(pairs), lambda p, n=n: p[name_key] == F.lit(n)),
-                             F.lit(-1))[value_key].alias(n) for n in names]
+    def named(name: str):
+        return lambda pair: pair[name_key] == F.lit(name)
+
+    cols = [F.try_element_at(F.filter(F.col(pairs), named(n)), F.lit(-1))[value_key].alias(n)
+            for n in names]
     return records.select(*keep, *cols)

@@ -110,3 +110,30 @@ def test_hot_keys_are_split_off_without_changing_the_result(spark):
                                      hot_key_rows=5)
     assert sorted(map(tuple, split.collect()), key=repr) == plain
     assert lookups.hot_keys(left, "key", 5) == [""]
+
+
+def test_pivot_takes_the_last_duplicate(spark):
+    from ledger_recon.operators import stamping
+
+    # Made-up records of name/value pairs; "a" appears twice in the first.
+    records = spark.createDataFrame(
+        [(1, [("a", "1"), ("b", "2"), ("a", "3")]), (2, [("b", "5")]), (3, [])],
+        "id int, pairs array<struct<name:string,value:string>>")
+    got = {r["id"]: (r["a"], r["b"]) for r in
+           stamping.pivot_name_values(records, "pairs", ["a", "b"], keep=["id"]).collect()}
+    assert got == {1: ("3", "2"), 2: (None, "5"), 3: (None, None)}
+    found = stamping.pivot_name_values(records, "pairs", keep=["id"])
+    assert found.columns == ["id", "a", "b"]
+
+
+def test_conform_refuses_absent_columns_and_stamps_time(spark):
+    import pytest as _pytest
+
+    from ledger_recon.operators import stamping
+
+    df = spark.createDataFrame([("x", 1.0)], "sku string, total double")
+    out = stamping.conform_to_schema(df, ["total", "sku", "submission_datetime"], CLOCK).first()
+    assert (out["total"], out["sku"]) == (1.0, "x")
+    assert out["submission_datetime"].replace(tzinfo=None) == CLOCK.replace(tzinfo=None)
+    with _pytest.raises(ValueError):
+        stamping.conform_to_schema(df, ["sku", "pin"], CLOCK)
