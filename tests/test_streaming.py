@@ -52,3 +52,25 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
     late = [r for r in streamed.collect() if r["moveorder_short"] == "MM099999"]
     assert late[0]["order_id"] == "7777", "a sales row arriving later is used"
+
+
+def test_landing_stream_equals_batch_load(spark, small_dir):
+    import datetime as dt
+
+    from ledger_recon.sources.csv_lines import SALES_ORDER_COLUMNS, landing_rows
+    from ledger_recon.sources.feeds import read_table
+
+    root = tempfile.mkdtemp()
+    lines = read_table(spark, small_dir, "feed_lines")
+    lines.repartition("file_name").write.partitionBy("file_name").parquet(f"{root}/landing")
+    day = dt.date(2026, 6, 15)
+    q = ingest.start_landing_stream(spark, f"{root}/landing", lines.schema, f"{root}/table",
+                                    f"{root}/ckpt", day)
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{root}/table").select(*SALES_ORDER_COLUMNS)
+    batch = landing_rows(lines, day)[0].select(*SALES_ORDER_COLUMNS)
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+    q = ingest.start_landing_stream(spark, f"{root}/landing", lines.schema, f"{root}/table",
+                                    f"{root}/ckpt", day)
+    q.awaitTermination()
+    assert spark.read.parquet(f"{root}/table").count() == batch.count(), "no file loaded twice"
