@@ -22,11 +22,10 @@ SCRUB_DELETE = SCRUB_SYMBOLS + SCRUB_LETTERS + " "
 # Sentinel date given to feed rows whose date cannot be read.
 SENTINEL_DATE = _dt.date(2099, 12, 31)
 
-# Decimal types used while money is computed row by row: amounts keep five
-# places with room to add two of them; prices keep ten places so that a
-# quantity times a price is exact before it is rounded.
+# Decimal types used while money is computed row by row: text is parsed with
+# ten places before rounding; prices keep ten places so that a quantity times
+# a price is exact before it is rounded.
 PARSE = "decimal(38,10)"
-AMOUNT = "decimal(28,5)"
 PRICE = "decimal(18,10)"
 
 _AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"

@@ -50,12 +50,6 @@ LEDGER_COLUMNS = (
     "fingerprint",
 )
 
-# Fields every feed is projected to before the feeds are unioned.
-_STAGED = ("source_data_type", "record_date", "sku", "moveorder_short", "lot_number",
-           "depot_id", "order_id", "unit_price", "case_price", "quantity_text", "value_text",
-           "source_file")
-
-
 @dataclass(frozen=True)
 class LedgerOptions:
     """Exclusion rules of the ledger job; ``None`` switches a rule off."""

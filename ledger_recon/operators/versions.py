@@ -21,8 +21,6 @@ from ledger_recon.operators.filters import months_before
 from ledger_recon.operators.ledger import LEDGER_COLUMNS
 
 ACTIVE = "ACTIVE"
-# The five record statuses a stored row may carry.
-RECORD_STATUSES = ("ACTIVE", "INACTIVE", "DELETED", "ARCHIVED", "SUPERSEDED")
 
 CURRENT_LEDGER_COLUMNS = ("created_ts", "correlation_id", "record_status") + LEDGER_COLUMNS
 STORED_LEDGER_COLUMNS = ("created_ts", "correlation_id", "record_status", "valid_from") + LEDGER_COLUMNS

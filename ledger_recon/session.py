@@ -35,11 +35,6 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
-def apply_session_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs need on an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -19,7 +19,6 @@ NON_NFSI = "Non-NFSI"
 SALES = "SALES"
 
 RECEIPT_TYPES = (FRESH, FROZEN)
-LEDGER_TYPES = (PKRD, FRESH, FROZEN, NON_NFSI)
 
 
 @dataclass(frozen=True)
