@@ -9,10 +9,10 @@ instead of adding rows twice.
 
 The ledger is then a function of everything ingested so far.  Matching is
 not monotone (a sales order arriving late changes the order number of a
-dispatch that arrived earlier, and a late receipt can turn a move order from
-"in transit" into "matched"), so the ledger and the move-order variance are
-recomputed from the bronze tables after each trigger rather than appended:
-every line always reflects all sales rows delivered so far.
+dispatch that arrived earlier), so ledger lines are derived from the bronze
+tables after each trigger rather than appended: every line always reflects
+all sales rows delivered so far.  The Fresh move-order variance is kept
+incrementally instead, by the aggregations in ``moveorder_variance``.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledger_recon.operators.ledger import build_ledger
-from ledger_recon.operators.variance import FRESH_MOVEORDER, variance_report
 from ledger_recon.sources.csv_lines import landing_rows
 from ledger_recon.sources.feeds import Feeds
 
@@ -104,13 +103,6 @@ def streamed_quarantine(spark: SparkSession, folders: StreamFolders, schemas: di
     return build_ledger(bronze_feeds(spark, folders, schemas, depots, price_list)).quarantine
 
 
-def streamed_moveorder_variance(spark: SparkSession, folders: StreamFolders, schemas: dict,
-                                depots: DataFrame, price_list: DataFrame) -> DataFrame:
-    """The Fresh move-order variance over everything ingested so far; transit flags may flip."""
-    ledger = streamed_ledger(spark, folders, schemas, depots, price_list)
-    return variance_report(ledger, FRESH_MOVEORDER)
-
-
 def start_landing_stream(spark: SparkSession, landing: str, schema, table_path: str,
                          checkpoint: str, load_date: dt.date, *,
                          available_now: bool = True) -> StreamingQuery:

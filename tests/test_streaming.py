@@ -74,3 +74,42 @@ def test_landing_stream_equals_batch_load(spark, small_dir):
                                     f"{root}/ckpt", day)
     q.awaitTermination()
     assert spark.read.parquet(f"{root}/table").count() == batch.count(), "no file loaded twice"
+
+
+def test_moveorder_variance_follows_late_sales_rows(spark):
+    from ledger_recon.operators.variance import FRESH_MOVEORDER, variance_report
+    from ledger_recon.streaming import moveorder_variance as mv
+
+    root = tempfile.mkdtemp()
+    names = ("dispatches", "receipts_fresh", "sales_orders")
+    landing = {n: f"{root}/landing/{n}" for n in names}
+    # Made-up rows: the receipt's sales row arrives only in the second delivery.
+    dispatch = ("12/02/2024", "60330045", "MM777/001", "T1", "709", "-10", "-50", "d1")
+    receipt = ("13/02/2024", "330045", "100709", "4242", "10", "50.00", "r1")
+    sales = ("MM777", "60330045", "709", "4242", "s2")
+    first = feeds(spark, [dispatch], [receipt], [], [], [], DEPOTS, PRICES)
+    second = feeds(spark, [], [], [], [], [sales], DEPOTS, PRICES)
+    schemas = {n: getattr(first, n).schema for n in names}
+    state = mv.VarianceState(f"{root}/state")
+
+    def deliver_and_run(f):
+        for n in names:
+            getattr(f, n).write.mode("append").parquet(landing[n])
+        for q in mv.start_moveorder_variance_streams(spark, landing, schemas, first.depots,
+                                                     first.price_list, state):
+            q.awaitTermination()
+
+    deliver_and_run(first)
+    before = {r["moveorder_short"]: r["is_git"] for r in
+              mv.current_moveorder_variance(spark, state).collect()}
+    assert before == {"MM777": True, "MISSING_MO": True}
+    deliver_and_run(second)
+    deliver_and_run(second.__class__(**{n: getattr(second, n).limit(0) for n in
+                                        second.__dataclass_fields__}))
+    after = mv.current_moveorder_variance(spark, state)
+    union = type(first)(**{n: getattr(first, n).unionByName(getattr(second, n))
+                           if n in names else getattr(first, n)
+                           for n in first.__dataclass_fields__})
+    expected = variance_report(build_ledger(union).ledger, FRESH_MOVEORDER)
+    assert Counter(map(tuple, after.collect())) == Counter(map(tuple, expected.collect()))
+    assert [r["is_git"] for r in after.collect()] == [False], "the late sales row settles the order"
