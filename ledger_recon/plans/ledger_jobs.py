@@ -183,6 +183,11 @@ def reconciliation_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.reconciliation_ledger(read_feeds(spark, tables_dir))
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the ledger job holds back because their depot is unknown, with feed, file and raw text."""
+    return ledger.build_ledger(read_feeds(spark, tables_dir)).quarantine
+
+
 def first_match_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices joined to one sales row per order number, never multiplying rows."""
     inv = read_table(spark, tables_dir, "invoices")

@@ -239,7 +239,7 @@ staged AS (
          split_part(coalesce(x.move_order, ''), '/', 1) AS moveorder_short,
          coalesce(x.lot_number, '') AS lot_number, coalesce(x.store, '') AS depot_id,
          s.sms_order_number AS order_id, p.total AS unit_text, p.total_case AS case_text,
-         x.qty AS qty_text, x.value AS value_text
+         x.qty AS qty_text, x.value AS value_text, x.source_file
   FROM dispatches x
   LEFT JOIN sales_by_mo s ON {mo_key} = s.k
   LEFT JOIN price_pick p ON x.item_no = p.fb_ref
@@ -249,7 +249,7 @@ staged AS (
          CASE WHEN length(coalesce(r.lpc, '')) > 0 THEN {_shift("coalesce(r.lpc, '')")} ELSE '' END,
          CASE WHEN s.k IS NULL THEN 'MISSING_MO' ELSE coalesce(s.sordno_itm1, '') END, '',
          CASE WHEN coalesce(r.depot, '') = '' THEN '' ELSE right(r.depot, 3) END,
-         r.order_no, NULL, NULL, r.packs_received, r.total_cost
+         r.order_no, NULL, NULL, r.packs_received, r.total_cost, r.source_file
   FROM (SELECT 'NFSI Fresh' AS t, * FROM receipts_fresh
         UNION ALL BY NAME SELECT 'NFSI Frozen' AS t, * FROM receipts_frozen) r
   LEFT JOIN sales_by_order s ON coalesce(r.order_no, '') = s.k
@@ -258,7 +258,7 @@ staged AS (
          CASE WHEN length(coalesce(item_no, '')) BETWEEN 2 AND 7
               THEN {_shift("coalesce(item_no, '')")} ELSE coalesce(item_no, '') END,
          coalesce(sales_order_no, ''), '', coalesce(customer_no, ''), po_no, NULL, NULL,
-         qty_in_cases, total_price
+         qty_in_cases, total_price, source_file
   FROM invoices),
 enriched AS (
   SELECT st.*, dp.depot_name, dp.depot_category, dp.depot_id IS NOT NULL AS known
@@ -966,3 +966,11 @@ SELECT group_id, CAST(sum(pkrd_quantity) AS BIGINT) AS dispatched_quantity,
         <> (sum(nfsi_quantity) = 0 AND sum(CAST(nfsi_value AS DECIMAL(28,5))) = 0)) AS is_git
 FROM r WHERE group_id IS NOT NULL GROUP BY group_id
 """
+
+QUARANTINED_ROWS = "WITH " + _staged_feeds(True) + """
+SELECT source_data_type, source_file, record_date, sku, moveorder_short, lot_number, depot_id,
+       order_id, qty_text AS quantity_text, value_text
+FROM sided
+WHERE NOT known AND (source_data_type <> 'Non-NFSI'
+                     OR starts_with(coalesce(depot_category, ''), 'Non-NFSI'))
+"""
