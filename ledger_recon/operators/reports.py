@@ -178,3 +178,24 @@ def strict_transit(pq: Column, pv: Column, nq: Column, nv: Column) -> Column:
     """The analysts' transit rule on four totals."""
     return ((((pq == 0) & (pv == 0)) & ((nq != 0) & (nv != 0)))
             | (((pq != 0) & (pv != 0)) & ((nq == 0) & (nv == 0))))
+
+
+def depot_variance_trend(ledger_range: DataFrame) -> DataFrame:
+    """Per depot and calendar week (Monday start): net transfer-value and quantity variance,
+    last week's net value variance (0 when the depot had no rows) and the change.
+
+    Last week's figure comes from joining the weekly totals to themselves
+    shifted by seven days, so no depot's history is gathered into one task.
+    """
+    week = F.date_trunc("week", F.col("record_date")).cast("date")
+    weekly = (ledger_range.groupBy("depot_id", week.alias("week"))
+              .agg(F.sum(units("value_variance_tp")).alias("_u"),
+                   F.sum("quantity_variance").alias("quantity_variance")))
+    previous = weekly.select("depot_id", F.date_add("week", 7).alias("week"),
+                             F.col("_u").alias("_prev"))
+    joined = weekly.join(previous, ["depot_id", "week"], "left")
+    prev_units = F.coalesce(F.col("_prev"), F.lit(0).cast("long"))
+    return joined.select(
+        "depot_id", "week", from_units("_u").alias("value_variance"),
+        from_units(prev_units).alias("previous_value_variance"),
+        from_units(F.col("_u") - prev_units).alias("change"), "quantity_variance")

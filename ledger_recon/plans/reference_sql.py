@@ -974,3 +974,15 @@ FROM sided
 WHERE NOT known AND (source_data_type <> 'Non-NFSI'
                      OR starts_with(coalesce(depot_category, ''), 'Non-NFSI'))
 """
+
+DEPOT_WEEKLY_TREND = f"""
+WITH w AS (
+  SELECT depot_id, CAST(date_trunc('week', record_date) AS DATE) AS week,
+         sum(CAST(value_variance_tp AS DECIMAL(28,5))) AS v,
+         CAST(sum(quantity_variance) AS BIGINT) AS quantity_variance
+  FROM ({LEDGER_FOR_DATES}) GROUP BY 1, 2)
+SELECT w.depot_id, w.week, CAST(w.v AS DOUBLE) AS value_variance,
+       CAST(coalesce(p.v, 0) AS DOUBLE) AS previous_value_variance,
+       CAST(w.v - coalesce(p.v, 0) AS DOUBLE) AS change, w.quantity_variance
+FROM w LEFT JOIN w p ON p.depot_id = w.depot_id AND p.week + INTERVAL 7 DAY = w.week
+"""

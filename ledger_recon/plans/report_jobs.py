@@ -220,3 +220,10 @@ def top_moveorder_in_transit(spark: SparkSession, tables_dir: str,
     mo = reports.report_moveorder_variance(_analyst_range(spark, tables_dir, settings), FRESH)
     return reports.top_moveorder_in_transit(mo, settings.top_k)
 
+
+
+def depot_variance_trend(spark: SparkSession, tables_dir: str,
+                         settings: ReportSettings = STANDING) -> DataFrame:
+    """Week-on-week net variance per depot over current plus historic ledger rows."""
+    return reports.depot_variance_trend(
+        _ledger_range(spark, tables_dir, settings, settings.history_start, settings.history_end))
