@@ -67,11 +67,13 @@ def _write_updates(path: str):
     return write
 
 
-def _start(updates: DataFrame, state: VarianceState, name: str, available_now: bool) -> StreamingQuery:
+def start_kept_aggregate(updates: DataFrame, state: VarianceState, name: str,
+                         available_now: bool) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, writing each micro-batch's updated keys."""
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(_write_updates(state.table(name)))
               .option("checkpointLocation", state.checkpoint(name))
-              .queryName(f"fresh_moveorder_{name}"))
+              .queryName(f"kept_{name}"))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime="15 minutes"))
     return writer.start()
@@ -130,9 +132,9 @@ def start_moveorder_variance_streams(spark: SparkSession, landing: dict[str, str
                               .alias("_k"), F.col("sordno_itm1")).alias("_p"))
             .groupBy("order_key").agg(F.min("_p").alias("_pick")))
 
-    return [_start(dispatch_sums, state, "dispatch_sums", available_now),
-            _start(receipt_sums, state, "receipt_sums", available_now),
-            _start(pick, state, "sales_pick", available_now)]
+    return [start_kept_aggregate(dispatch_sums, state, "dispatch_sums", available_now),
+            start_kept_aggregate(receipt_sums, state, "receipt_sums", available_now),
+            start_kept_aggregate(pick, state, "sales_pick", available_now)]
 
 
 # Schemas of the kept aggregates as written (batch_id is the partition column).
@@ -156,18 +158,18 @@ def _read_kept(spark: SparkSession, state: VarianceState, name: str) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Each key's row from the latest micro-batch that updated it."""
     last = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return rows.join(last, [*keys, "batch_id"], "left_semi").drop("batch_id")
 
 
-def current_moveorder_variance(spark: SparkSession, state: VarianceState) -> DataFrame:
-    """The Fresh move-order report in the 17 variance columns, from the kept aggregates."""
-    dispatch = _latest(_read_kept(spark, state, "dispatch_sums"),
+def fresh_moveorder_groups(spark: SparkSession, state: VarianceState) -> DataFrame:
+    """The Fresh move-order report's groups with unit totals and transit flags."""
+    dispatch = latest_per_key(_read_kept(spark, state, "dispatch_sums"),
                        ["depot_category", "moveorder_short"])
-    receipts = _latest(_read_kept(spark, state, "receipt_sums"), ["depot_category", "order_key"])
-    pick = _latest(_read_kept(spark, state, "sales_pick"), ["order_key"]).withColumn(
+    receipts = latest_per_key(_read_kept(spark, state, "receipt_sums"), ["depot_category", "order_key"])
+    pick = latest_per_key(_read_kept(spark, state, "sales_pick"), ["order_key"]).withColumn(
         "_hit", F.lit(True))
     routed = receipts.join(pick, "order_key", "left").select(
         "depot_category",
@@ -179,7 +181,12 @@ def current_moveorder_variance(spark: SparkSession, state: VarianceState) -> Dat
         "depot_category", "moveorder_short", "pkrd_quantity", "pkrd_value_tp",
         F.lit(0).cast("long").alias("nfsi_quantity"), F.lit(0).cast("long").alias("nfsi_value"),
         "variance_tp").unionByName(routed)
-    grouped = sides.groupBy("depot_category", "moveorder_short").agg(
+    return report_groups(sides, FRESH_MOVEORDER)
+
+
+def report_groups(sides: DataFrame, report) -> DataFrame:
+    """Side sums (unit money) of one report summed per group, shaped and classified."""
+    grouped = sides.groupBy(*report.keys).agg(
         F.sum("pkrd_quantity").alias("total_pkrd_quantity"),
         F.sum("pkrd_value_tp").alias("total_pkrd_value_tp"),
         F.sum("nfsi_quantity").alias("total_nfsi_quantity"),
@@ -187,8 +194,13 @@ def current_moveorder_variance(spark: SparkSession, state: VarianceState) -> Dat
         (F.sum("pkrd_quantity") + F.sum("nfsi_quantity")).alias("total_quantity_variance"),
         F.sum("variance_tp").alias("total_value_variance_tp"))
     keyed = grouped.select(
-        F.lit(FRESH_MOVEORDER.variance_type).alias("variance_type"),
-        *[(F.col(k) if k in FRESH_MOVEORDER.keys else F.lit(None).cast(t)).alias(k)
+        F.lit(report.variance_type).alias("variance_type"),
+        *[(F.col(k) if k in report.keys else F.lit(None).cast(t)).alias(k)
           for k, t in REPORT_KEYS.items()],
         *SUMS)
-    return to_variance_rows(classify_units(keyed))
+    return classify_units(keyed)
+
+
+def current_moveorder_variance(spark: SparkSession, state: VarianceState) -> DataFrame:
+    """The Fresh move-order report in the 17 variance columns, from the kept aggregates."""
+    return to_variance_rows(fresh_moveorder_groups(spark, state))

@@ -113,3 +113,31 @@ def test_moveorder_variance_follows_late_sales_rows(spark):
     expected = variance_report(build_ledger(union).ledger, FRESH_MOVEORDER)
     assert Counter(map(tuple, after.collect())) == Counter(map(tuple, expected.collect()))
     assert [r["is_git"] for r in after.collect()] == [False], "the late sales row settles the order"
+
+
+def test_streamed_summary_equals_batch_summary(spark):
+    from ledger_recon.operators.summary import summary_report
+    from ledger_recon.streaming import moveorder_variance as mv
+    from ledger_recon.streaming import summary as ss
+
+    root = tempfile.mkdtemp()
+    names = ("dispatches", "receipts_fresh", "receipts_frozen", "invoices", "sales_orders")
+    landing = {n: f"{root}/landing/{n}" for n in names}
+    # Made-up deliveries: the Fresh receipt's sales row arrives only in the second one.
+    first = feeds(spark, [DISPATCH, LATE_DISPATCH], [FRESH], [FROZEN], [INVOICE], EARLY_SALES[1:],
+                  DEPOTS, PRICES)
+    second = feeds(spark, [], [], [], [], EARLY_SALES[:1] + [LATE_SALES], DEPOTS, PRICES)
+    schemas = {n: getattr(first, n).schema for n in names}
+    state = mv.VarianceState(f"{root}/state")
+    for f in (first, second):
+        for n in names:
+            getattr(f, n).write.mode("append").parquet(landing[n])
+        for q in ss.start_summary_streams(spark, landing, schemas, first.depots,
+                                          first.price_list, state):
+            q.awaitTermination()
+    union = type(first)(**{n: getattr(first, n).unionByName(getattr(second, n))
+                           if n in names else getattr(first, n)
+                           for n in first.__dataclass_fields__})
+    expected = summary_report(build_ledger(union).ledger)
+    got = ss.current_summary(spark, state)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
