@@ -95,3 +95,48 @@ def test_dated_reads_prune_month_folders(spark):
         rows.explain("formatted")
     assert "PartitionFilters: [isnotnull(record_date_month#" in out.getvalue()
     assert sorted({r["record_date"].day for r in rows.collect()}) == [1, 2, 3]
+
+
+def test_stored_range_read_equals_plain_history_read(spark, data_root):
+    import os
+    from collections import Counter
+
+    from ledger_recon.sources.feeds import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp()
+    layout = run_jobs.StoreLayout(root)
+    store = read_table(spark, folder, "ledger_store").select(*versions.STORED_LEDGER_COLUMNS)
+    archive = read_table(spark, folder, "ledger_archive").select(*versions.STORED_LEDGER_COLUMNS)
+    for table, rows in ((layout.ledger, store), (layout.ledger_history, archive)):
+        tables.create_table(spark, table, _layout_only(table))
+        tables.append_rows(spark, table, rows)
+    clock = dt.datetime(2026, 6, 15, 12, tzinfo=UTC)
+    start, end = dt.date(2025, 5, 1), dt.date(2026, 6, 14)
+    stored = run_jobs.stored_ledger_for_dates(spark, layout, clock, start, end)
+    plain = versions.ledger_for_dates(versions.current_ledger(store, clock), archive, start, end)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_export_reads_back_as_the_stored_rows(spark, data_root):
+    import os
+    from collections import Counter
+
+    from ledger_recon.operators.stamping import RunContext
+    from ledger_recon.sinks.csv_export import read_csv
+    from ledger_recon.sources.feeds import read_feeds
+
+    folder = os.path.join(data_root, "sf0.001")
+    layout = run_jobs.StoreLayout(tempfile.mkdtemp())
+    run_jobs.create_store(spark, layout)
+    run = RunContext.pinned(dt.datetime(2026, 6, 15, 12, tzinfo=UTC))
+    window = (dt.date(2026, 5, 1), dt.date(2026, 5, 31))
+    summary = run_jobs.run_reconciliation(spark, read_feeds(spark, folder), layout, run, window)
+    out = f"{layout.root}/export"
+    listed = dict(run_jobs.export_run(spark, layout, run, out, run.run_date).collect())
+    assert listed["report-totals"] == summary.count() == 4
+    back = read_csv(spark, f"{out}/report-totals-20260615.csv")
+    as_text = summary.select(*[F.col(c).cast("string") for c in summary.columns])
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, as_text.collect()))
+    files = [f for f in os.listdir(f"{out}/report-totals-20260615.csv") if f.endswith(".csv")]
+    assert len(files) == 1, "a report is written as one file"
