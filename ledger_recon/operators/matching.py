@@ -77,7 +77,8 @@ def sales_order_by_sku_moveorder(sales_orders: DataFrame) -> DataFrame:
 
 def dispatch_sales_match(dispatches: DataFrame, sales_orders: DataFrame,
                          key_col: str = "sku_moveorder",
-                         hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                         hot_key_rows: int = HOT_KEY_ROWS,
+                         broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``order_id`` and a 0/1 ``join_match`` to dispatch rows keyed by ``key_col``.
 
     The sales side is reduced to one row per key before the join; the join
@@ -85,7 +86,8 @@ def dispatch_sales_match(dispatches: DataFrame, sales_orders: DataFrame,
     """
     lookup = sales_order_by_sku_moveorder(sales_orders).withColumn("_hit", F.lit(True))
     joined = lookup_left_join(dispatches, lookup, key_col, "_sales_key",
-                              bounded_by=sales_orders, hot_key_rows=hot_key_rows)
+                              bounded_by=sales_orders, broadcast_limit=broadcast_limit,
+                              hot_key_rows=hot_key_rows)
     return (joined
             .withColumn("order_id", F.col("sms_order_number"))
             .withColumn("join_match", F.col("_hit").isNotNull().cast("int"))
@@ -104,7 +106,8 @@ def sales_moveorder_by_order(sales_orders: DataFrame) -> DataFrame:
 
 def receipt_sales_match(receipts: DataFrame, sales_orders: DataFrame,
                         order_col: str = "order_no",
-                        hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                        hot_key_rows: int = HOT_KEY_ROWS,
+                        broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``moveorder_short`` (the sales move order, unsplit, or MISSING_MO) and ``join_match``.
 
     Blank order numbers are the likely hot key here; see ``lookup_left_join``.
@@ -112,7 +115,8 @@ def receipt_sales_match(receipts: DataFrame, sales_orders: DataFrame,
     lookup = sales_moveorder_by_order(sales_orders).withColumn("_hit", F.lit(True))
     keyed = receipts.withColumn("_receipt_order", text(order_col))
     joined = lookup_left_join(keyed, lookup, "_receipt_order", "_order_key",
-                              bounded_by=sales_orders, hot_key_rows=hot_key_rows)
+                              bounded_by=sales_orders, broadcast_limit=broadcast_limit,
+                              hot_key_rows=hot_key_rows)
     joined = joined.drop("_receipt_order")
     hit = F.col("_hit").isNotNull()
     return (joined

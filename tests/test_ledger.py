@@ -90,3 +90,15 @@ def test_ledger_survives_repartitioning(spark):
     f2 = type(f)(**{k: getattr(f, k).repartition(7) for k in f.__dataclass_fields__})
     b = sorted(tuple(r) for r in build_ledger(f2).ledger.collect())
     assert a == b
+
+
+def test_shuffle_and_hot_key_path_gives_the_same_ledger(spark, small_dir):
+    from collections import Counter
+
+    from ledger_recon.operators.ledger import LedgerOptions
+    from ledger_recon.sources.feeds import read_feeds
+
+    f = read_feeds(spark, small_dir)
+    default = build_ledger(f).ledger
+    forced = build_ledger(f, LedgerOptions(broadcast_rows=0, hot_key_rows=2)).ledger
+    assert Counter(map(tuple, forced.collect())) == Counter(map(tuple, default.collect()))
