@@ -64,3 +64,13 @@ def test_reports_are_sorted(spark, small_dir):
     tiers = report_jobs.report_depot_tiers(spark, small_dir).collect()
     assert [(r["tier_id"], r["abs_variance"]) for r in tiers] == sorted(
         (r["tier_id"], r["abs_variance"]) for r in tiers)
+
+
+def test_six_reports_share_one_aggregation(spark, small_dir):
+    from ledger_recon.operators.variance import SIX_REPORTS, variance_reports
+
+    ledger = reconciliation_ledger(read_feeds(spark, small_dir))
+    plan = _plan(variance_reports(ledger, SIX_REPORTS))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Generate") == 1
+    assert tree.count("HashAggregate") == 2, "one partial and one final aggregate for all six"
