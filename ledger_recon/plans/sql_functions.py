@@ -175,6 +175,20 @@ SELECT depot_name, variance, {_tier_case("abs(variance)", True)} AS tier,
        {_tier_case("abs(variance)", False)} AS tier_id, abs(variance) AS abs_variance
 FROM net
 ORDER BY tier_id, abs_variance
+""",
+        """
+CREATE OR REPLACE TEMPORARY FUNCTION depot_variance_trend(start_date DATE, end_date DATE)
+RETURNS TABLE RETURN
+WITH weekly AS (
+  SELECT depot_id, CAST(date_trunc('WEEK', record_date) AS DATE) AS week,
+         sum(CAST(value_variance_tp AS DECIMAL(28, 5))) AS v,
+         sum(quantity_variance) AS quantity_variance
+  FROM ledger_for_dates(start_date, end_date)
+  GROUP BY depot_id, CAST(date_trunc('WEEK', record_date) AS DATE))
+SELECT w.depot_id, w.week, CAST(w.v AS DOUBLE) AS value_variance,
+       CAST(coalesce(p.v, 0) AS DOUBLE) AS previous_value_variance,
+       CAST(w.v - coalesce(p.v, 0) AS DOUBLE) AS change, w.quantity_variance
+FROM weekly w LEFT JOIN weekly p ON p.depot_id = w.depot_id AND date_add(p.week, 7) = w.week
 """,
     ]
 

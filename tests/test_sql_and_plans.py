@@ -31,6 +31,9 @@ def test_sql_functions_agree_with_dataframe_reports(spark, data_root):
         ("SELECT * FROM report_depot_tiers(:s, :e)", report_jobs.report_depot_tiers),
         ("SELECT * FROM report_depot_daily(:s, :e)", report_jobs.report_depot_daily),
     ]
+    trend = spark.sql("SELECT * FROM depot_variance_trend(:s, :e)",
+                      args={"s": STANDING.history_start, "e": STANDING.history_end})
+    assert _rows(trend) == _rows(report_jobs.depot_variance_trend(spark, folder))
     for sql, job in pairs:
         assert _rows(spark.sql(sql, args=args)) == _rows(job(spark, folder)), sql
     current = spark.sql("SELECT * FROM current_ledger()")
