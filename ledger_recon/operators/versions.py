@@ -155,12 +155,16 @@ def ledger_run_diff(store: DataFrame, earlier: dt.date, later: dt.date) -> DataF
     agrees on every value column) or ``value_changed``; lines only in the
     earlier run are ``absent``.  Two aggregations, no self-join.
     """
-    run_day = F.to_date(F.col("created_ts"))
-    rows = (store.where(run_day.isin(F.lit(earlier), F.lit(later)))
+    def on_utc_day(day: dt.date) -> Column:
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        return (F.col("created_ts") >= F.lit(start)) & (F.col("created_ts") < F.lit(end))
+
+    in_a, in_b = on_utc_day(earlier), on_utc_day(later)
+    rows = (store.where(in_a | in_b)
             .select("record_date", "fingerprint",
                     F.struct(*DIFF_VALUE_COLUMNS).alias("_v"),
-                    (run_day == F.lit(earlier)).alias("_in_a"),
-                    (run_day == F.lit(later)).alias("_in_b")))
+                    in_a.alias("_in_a"), in_b.alias("_in_b")))
     per_value = (rows.groupBy("record_date", "fingerprint", "_v")
                  .agg(F.max("_in_a").alias("_a"), F.max("_in_b").alias("_b")))
     per_line = (per_value.groupBy("record_date", "fingerprint")
