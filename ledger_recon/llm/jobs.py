@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_recon.llm import contamination, disclosure, near_copies, quality, shards, vector_search
+from ledger_recon.llm import (
+    contamination,
+    disclosure,
+    near_copies,
+    packing,
+    passages,
+    pieces,
+    quality,
+    shards,
+    transcripts,
+    vector_search,
+)
 
 SHARDS = 40
 NEIGHBOURS = 5
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +58,24 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def disclosure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return disclosure.disclosure_report(_table(spark, tables_dir, "documents"))
+
+
+def canonical_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The turns of every conversation, with recovered speakers, in one format."""
+    return transcripts.canonical_turns(_table(spark, tables_dir, "conversations"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share with earlier ones."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document; the model lies in ``tokenizer_dir``, or else TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pieces.with_piece_ids(_table(spark, tables_dir, "documents"), pieces.PieceModel.load(os.path.join(folder, PIECE_MODEL)))
+
+
+def packed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed rows of byte-level token ids."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"))
