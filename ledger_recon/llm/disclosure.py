@@ -106,6 +106,16 @@ def _words_near(text: Column, span: Column) -> Column:
                     placed(after, rf"{CONTEXT_WORD}(?=[^\p{{L}}\p{{M}}])", span.end))
 
 
+def disclosed(with_term: Column, total: int) -> Column:
+    """Normalised pointwise mutual information of a word and a value, from the documents that hold one or both.
+
+    Reads the columns together and with_value; 1 means that the two never occur apart.
+    """
+    chance = F.col("together") / F.lit(float(max(total, 1)))
+    shared = F.log(F.col("together") * F.lit(float(total)) / (with_term * F.col("with_value")))
+    return F.when(chance >= 1, 0.0).otherwise(shared / -F.log(chance))
+
+
 def revealing_terms(numbered: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """Per row_number, the places of words that reveal a value beside them: ``terms`` (start, end, kind, value).
 
@@ -120,15 +130,15 @@ def revealing_terms(numbered: DataFrame, threshold: float = DISCLOSURE) -> DataF
     together = (pairs.groupBy("term", "value", "row_number").agg(F.min("wording").alias("low"), F.max("wording").alias("high"))
                 .groupBy("term", "value").agg(F.count("*").alias("together"), F.min("low").alias("low"), F.max("high").alias("high"))
                 .where((F.col("together") >= MIN_DOCUMENTS) & (F.col("low") != F.col("high"))))
-    candidates = staged(together.select("term", "value", "together"), "revealing-candidates")
     values = near.select("value", "row_number").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
+    beside = pairs.select("term", "row_number").distinct().groupBy("term").agg(F.count("*").alias("beside"))
+    total = numbered.count()
+    # A word is at least as common as it is beside any value, which rules out most words before the corpus is counted.
+    candidates = staged(together.join(values, "value").join(beside, "term").where(
+        disclosed(F.col("beside"), total) >= threshold).select("term", "value", "together", "with_value"), "revealing-candidates")
     words = numbered.select(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("words"))
     terms = count_terms(words, candidates.select("term").distinct())
-    total = numbered.count()
-    chance = F.col("together") / F.lit(float(max(total, 1)))
-    shared = F.log(chance * total * total / (F.col("count") * F.col("with_value")))
-    revealing = candidates.join(terms, "term").join(values, "value").where(
-        shared >= threshold * F.greatest(-F.log(chance), F.lit(1e-9))).select("term", "value")
+    revealing = candidates.join(terms, "term").where(disclosed(F.col("count"), total) >= threshold).select("term", "value")
     return pairs.join(revealing, ["term", "value"]).groupBy("row_number").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"), F.col("term").alias("value")))).cast(SPAN).alias("terms"))
 
