@@ -124,8 +124,10 @@ def revealing_terms(numbered: DataFrame, threshold: float = DISCLOSURE) -> DataF
     """
     found = numbered.withColumn("spans", personal_data(F.col("text"))).where(F.size("spans") > 0)
     near = staged(found.select("row_number", F.explode("spans").alias("span"), "text").select(
-        "row_number", "span.value", _words_near(F.col("text"), F.col("span")).alias("words")), "near-personal-data")
-    pairs = near.select("row_number", "value", F.xxhash64(F.transform("words", lambda w: w.term)).alias("wording"),
+        "row_number", "span.value", _words_near(F.col("text"), F.col("span")).alias("words"),
+        F.xxhash64(F.substr("text", F.greatest(F.lit(1), F.col("span.start") + 1 - NEAR_CHARACTERS), F.least(F.lit(NEAR_CHARACTERS), "span.start")),
+                   F.substr("text", F.col("span.end") + 1, F.lit(NEAR_CHARACTERS))).alias("wording")), "near-personal-data")
+    pairs = near.select("row_number", "value", "wording",
                         F.explode("words").alias("word")).select("row_number", "value", "wording", "word.*")
     together = (pairs.groupBy("term", "value", "row_number").agg(F.min("wording").alias("low"), F.max("wording").alias("high"))
                 .groupBy("term", "value").agg(F.count("*").alias("together"), F.min("low").alias("low"), F.max("high").alias("high"))

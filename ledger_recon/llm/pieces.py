@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+# Texts encoded together: more share more words, and take more memory.
+BATCH_TEXTS = 4_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNITS = re.compile(" +[^ ]*")
 
@@ -286,7 +288,7 @@ def with_piece_ids(documents: DataFrame, model: PieceModel, name: str = "ids") -
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, BATCH_TEXTS) for b in batches for start in range(0, len(b), BATCH_TEXTS)):
             texts = batch["text"].to_pylist()
             ids, bounds = model.encode_all(texts)
             exact = [None if t is None else model.decode(ids[a:b]) == t for t, a, b in zip(texts, bounds, bounds[1:])]

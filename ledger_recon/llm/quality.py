@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType
 
 FEATURES = 256
 RIDGE = 1e-4
@@ -47,7 +48,7 @@ def text_statistics(text: str | None) -> list[float]:
     ]
 
 
-@pandas_udf("array<double>")
+@pandas_udf(ArrayType(DoubleType()))
 def statistics_of(texts: pd.Series) -> pd.Series:
     return texts.map(text_statistics, na_action=None)
 

@@ -51,7 +51,7 @@ def transcript_lines(conversations: DataFrame) -> DataFrame:
     return lines.select(
         F.coalesce(F.col("conv_id").cast("string"), F.concat(F.lit("row "), F.xxhash64("turn", "role", "text").cast("string"))).alias("conversation"),
         F.floor(F.coalesce("turn", F.lit(0)) / SPAN_TURNS).alias("span"), "conv_id", "turn", "line", text.alias("text"),
-        marker.cast("int").alias("marker"), (F.col("line") > 0).alias("goes_on"),
+        marker.cast("int").alias("marker"), ((F.col("line") > 0) & _role_number(named).isNull()).alias("goes_on"),
         F.least(F.lit(LENGTHS - 1), F.floor(F.log2(F.length(text) + 1))).cast("int").alias("length"),
         F.when(last == "?", 1).when(last.isin(".", "!"), 2).otherwise(0).alias("ending"),
         F.xxhash64("role", "text").alias("tie"))
