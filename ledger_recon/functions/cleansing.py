@@ -22,14 +22,12 @@ SCRUB_DELETE = SCRUB_SYMBOLS + SCRUB_LETTERS + " "
 # Sentinel date given to feed rows whose date cannot be read.
 SENTINEL_DATE = _dt.date(2099, 12, 31)
 
-# Decimal types used while money is computed row by row: text is parsed with
-# ten places before rounding; prices keep ten places so that a quantity times
-# a price is exact before it is rounded.
-PARSE = "decimal(38,10)"
+# Prices keep ten places so that a quantity times a price is exact before it
+# is rounded.
 PRICE = "decimal(18,10)"
 
-_AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 _DAY_FIRST_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # Trailing white space in Python's sense: Java's Unicode white space plus the
 # four information separators U+001C..U+001F.
@@ -50,8 +48,7 @@ def scrub_numeric(col: Column | str, delete: str = SCRUB_DELETE) -> Column:
 def clean_amount(col: Column | str, scale: int = 5, delete: str = SCRUB_DELETE) -> Column:
     """Accounting text to a decimal rounded half up to ``scale`` places; 0 when unreadable."""
     s = scrub_numeric(col, delete)
-    rounded = F.round(s.try_cast(PARSE), scale).try_cast(f"decimal(28,{scale})")
-    parsed = F.when(s.rlike(_AMOUNT_TEXT), rounded)
+    parsed = F.when(s.rlike(_AMOUNT_TEXT), s.try_cast(f"decimal(28,{scale})"))
     return F.coalesce(parsed, F.lit(0).cast(f"decimal(28,{scale})"))
 
 

@@ -25,7 +25,6 @@ from ledger_recon.functions.cleansing import (
 )
 from ledger_recon.functions.keys import composite_key, normalize_depot, normalize_moveorder, normalize_sku
 from ledger_recon.operators.filters import exclude_prefix
-from ledger_recon.operators.lookups import BROADCAST_ROW_LIMIT, HOT_KEY_ROWS
 from ledger_recon.operators.matching import (
     dispatch_sales_match,
     enrich_depots,
@@ -53,16 +52,12 @@ LEDGER_COLUMNS = (
 
 @dataclass(frozen=True)
 class LedgerOptions:
-    """Exclusion rules of the ledger job (``None`` switches a rule off), and join sizing."""
+    """Exclusion rules of the ledger job (``None`` switches a rule off)."""
 
     exclude_moveorder_prefix: str | None = "SS"
     exclude_depot_prefix: str | None = "CSL"
     invoice_category_prefix: str | None = "Non-NFSI"
     drop_unknown_depots: bool = True
-    # Largest look-up broadcast to every task, and the row count that makes
-    # a sales-order join key hot (see ``lookup_left_join``).
-    broadcast_rows: int = BROADCAST_ROW_LIMIT
-    hot_key_rows: int = HOT_KEY_ROWS
 
 
 ALL_ROWS = LedgerOptions(None, None, None, drop_unknown_depots=False)
@@ -102,10 +97,8 @@ def dispatch_stage(dispatches: DataFrame, sales_orders: DataFrame, price_list: D
         d = exclude_prefix(d, spec.depot, options.exclude_depot_prefix)
     keyed = d.withColumn("sku_moveorder",
                          composite_key(normalize_sku(spec), normalize_moveorder(spec)))
-    matched = dispatch_sales_match(keyed, sales_orders, hot_key_rows=options.hot_key_rows,
-                                   broadcast_limit=options.broadcast_rows)
-    priced = enrich_prices(matched, price_list, sku_col=spec.sku,
-                           broadcast_limit=options.broadcast_rows)
+    matched = dispatch_sales_match(keyed, sales_orders)
+    priced = enrich_prices(matched, price_list, sku_col=spec.sku)
     return _staged(priced, spec, order=F.col("order_id"), unit=F.col("unit_price"),
                    case=F.col("case_price"))
 
@@ -121,8 +114,7 @@ def receipt_stage(fresh: DataFrame, frozen: DataFrame, sales_orders: DataFrame,
             "source_file"]
     both = (fresh.select(*cols, F.lit(RECEIPTS_FRESH.source_type).alias("_type"))
             .unionByName(frozen.select(*cols, F.lit(RECEIPTS_FROZEN.source_type).alias("_type"))))
-    matched = receipt_sales_match(both, sales_orders, hot_key_rows=options.hot_key_rows,
-                                  broadcast_limit=options.broadcast_rows)
+    matched = receipt_sales_match(both, sales_orders)
     return _staged(matched, RECEIPTS_FRESH, source_type=F.col("_type"),
                    moveorder=F.col("moveorder_short"))
 
@@ -218,7 +210,7 @@ def stage_feeds(feeds: Feeds, options: LedgerOptions = LedgerOptions()) -> DataF
               .unionByName(receipt_stage(feeds.receipts_fresh, feeds.receipts_frozen,
                                          feeds.sales_orders, options))
               .unionByName(invoice_stage(feeds.invoices)))
-    with_depots = enrich_depots(staged, feeds.depots, broadcast_limit=options.broadcast_rows)
+    with_depots = enrich_depots(staged, feeds.depots)
     with_depots = with_depots.withColumn("depot_known", F.col("depot_category").isNotNull()
                                          | F.col("depot_name").isNotNull())
     if options.invoice_category_prefix:

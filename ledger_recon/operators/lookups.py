@@ -14,16 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest look-up, in rows, that is broadcast to every task.  Larger ones
-# are joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 500_000
-# A join key carrying at least this many rows of the probing side is "hot":
-# its look-up row is broadcast instead of sending all its rows to one task.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are handled by broadcast (their look-up rows are
-# then a proven-small table); any further hot keys keep the shuffle path.
-MAX_HOT_KEYS = 10_000
-
 _PICK = "_pick"
 _HIT = "_hit"
 
@@ -46,60 +36,14 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return picked.select(*keys, *[F.col(f"{_PICK}.{v}").alias(v) for v in values])
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark a look-up for broadcast only when its size is checked to be bounded.
-
-    ``bounded_by`` is a table the look-up is derived from with at most one
-    row per source row (a reduction per key); counting it is a cheap upper
-    bound (Parquet row counts come from file footers) and spares running the
-    look-up's own aggregation just to size it.  Larger look-ups are joined
-    with a shuffle instead.
-    """
-    source = df if bounded_by is None else bounded_by
-    return F.broadcast(df) if is_small(source, max_rows) else df
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """The heaviest keys of ``df`` with at least ``min_rows`` rows each, at most ``max_keys``.
-
-    One partial aggregation over the key column; only the few qualifying
-    keys reach the driver.
-    """
-    counts = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= min_rows).orderBy(F.desc("_n")).limit(max_keys))
-    return [r[0] for r in counts.collect()]
-
-
-def lookup_left_join(left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str, *,
-                     bounded_by: DataFrame | None = None,
-                     broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                     hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def lookup_left_join(left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str) -> DataFrame:
     """Left join of ``left`` to a look-up holding one row per ``lookup_key``.
 
-    A look-up proven small is broadcast.  Otherwise the join shuffles, and
-    keys that carry ``hot_key_rows`` or more rows of ``left`` (a blank order
-    number, say) are split off first: those rows are joined to a broadcast of
-    just their look-up rows, so no task receives a hot key's rows; the rest
-    take the shuffle join.  Every left row appears exactly once.
+    Spark broadcasts the look-up when it is small.  Otherwise the join shuffles,
+    and adaptive execution splits the rows of a hot key (a blank order number,
+    say) over many tasks.  Every left row appears exactly once.
     """
-    cond = F.col(left_key) == F.col(lookup_key)
-    if is_small(lookup if bounded_by is None else bounded_by, broadcast_limit):
-        return left.join(F.broadcast(lookup), cond, "left")
-    hot = hot_keys(left, left_key, hot_key_rows)
-    if not hot:
-        return left.join(lookup, cond, "left")
-    is_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
-    hot_lookup = F.broadcast(lookup.where(F.col(lookup_key).isin(hot)))
-    hot_rows = left.where(is_hot).join(hot_lookup, cond, "left")
-    cold_rows = left.where(~is_hot).join(lookup, cond, "left")
-    return hot_rows.unionByName(cold_rows)
+    return left.join(lookup, F.col(left_key) == F.col(lookup_key), "left")
 
 
 def lookup_last_wins(reference: DataFrame, key: str, columns: Sequence[str],
@@ -111,7 +55,7 @@ def lookup_last_wins(reference: DataFrame, key: str, columns: Sequence[str],
 def first_match_left_join(left: DataFrame, right: DataFrame, left_key: Column | str,
                           right_key: Column | str, columns: Sequence[str],
                           order: Sequence[Column | str] | None = None,
-                          *, null_matches: bool = True, broadcast_limit: int | None = None,
+                          *, null_matches: bool = True,
                           match_flag: str | None = "join_match") -> DataFrame:
     """Left join that keeps every left row exactly once.
 
@@ -125,8 +69,6 @@ def first_match_left_join(left: DataFrame, right: DataFrame, left_key: Column |
     slim = right.select(_as_col(right_key).alias(rkey), *order_cols_and_values(order, columns))
     reduced = pick_per_key(slim, [rkey], [F.col(f"_ord{i}") for i in range(len(order))],
                            list(columns)).withColumn(_HIT, F.lit(True))
-    if broadcast_limit is not None:
-        reduced = broadcast_if_small(reduced, broadcast_limit)
     renamed = reduced.select(rkey, _HIT, *[F.col(c).alias(f"_r_{c}") for c in columns])
     lk = _as_col(left_key)
     cond = lk.eqNullSafe(renamed[rkey]) if null_matches else lk == renamed[rkey]

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from ledger_recon.functions.cleansing import parse_iso_date, text
 from ledger_recon.functions.keys import MISSING_MO, composite_key, short_moveorder
 from ledger_recon.operators.lookups import (
-    BROADCAST_ROW_LIMIT,
-    HOT_KEY_ROWS,
-    broadcast_if_small,
     lookup_last_wins,
     lookup_left_join,
     pick_per_key,
@@ -31,10 +28,9 @@ def depot_lookup(depots: DataFrame) -> DataFrame:
     return lookup_last_wins(depots, "depot_id", DEPOT_COLUMNS)
 
 
-def enrich_depots(rows: DataFrame, depots: DataFrame, depot_col: str = "depot_id",
-                  broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def enrich_depots(rows: DataFrame, depots: DataFrame, depot_col: str = "depot_id") -> DataFrame:
     """Add depot name and category by exact depot id; unknown depots get nulls."""
-    lookup = broadcast_if_small(depot_lookup(depots), broadcast_limit, bounded_by=depots)
+    lookup = depot_lookup(depots)
     lookup = lookup.withColumnRenamed("depot_id", "_depot_key")
     joined = rows.join(lookup, rows[depot_col] == lookup["_depot_key"], "left")
     return joined.drop("_depot_key")
@@ -55,11 +51,9 @@ def price_lookup(price_list: DataFrame) -> DataFrame:
                         ["unit_price", "case_price"], last=True)
 
 
-def enrich_prices(dispatches: DataFrame, price_list: DataFrame, sku_col: str = "item_no",
-                  broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def enrich_prices(dispatches: DataFrame, price_list: DataFrame, sku_col: str = "item_no") -> DataFrame:
     """Attach ``unit_price`` and ``case_price`` text to each dispatch by exact item code."""
-    lookup = broadcast_if_small(price_lookup(price_list), broadcast_limit,
-                                bounded_by=price_list)
+    lookup = price_lookup(price_list)
     joined = dispatches.join(lookup, dispatches[sku_col] == lookup["price_sku"], "left")
     return joined.drop("price_sku")
 
@@ -76,18 +70,13 @@ def sales_order_by_sku_moveorder(sales_orders: DataFrame) -> DataFrame:
 
 
 def dispatch_sales_match(dispatches: DataFrame, sales_orders: DataFrame,
-                         key_col: str = "sku_moveorder",
-                         hot_key_rows: int = HOT_KEY_ROWS,
-                         broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                         key_col: str = "sku_moveorder") -> DataFrame:
     """Add ``order_id`` and a 0/1 ``join_match`` to dispatch rows keyed by ``key_col``.
 
-    The sales side is reduced to one row per key before the join; the join
-    broadcasts it when small and otherwise shuffles, splitting off hot keys.
+    The sales side is reduced to one row per key before the join.
     """
     lookup = sales_order_by_sku_moveorder(sales_orders).withColumn("_hit", F.lit(True))
-    joined = lookup_left_join(dispatches, lookup, key_col, "_sales_key",
-                              bounded_by=sales_orders, broadcast_limit=broadcast_limit,
-                              hot_key_rows=hot_key_rows)
+    joined = lookup_left_join(dispatches, lookup, key_col, "_sales_key")
     return (joined
             .withColumn("order_id", F.col("sms_order_number"))
             .withColumn("join_match", F.col("_hit").isNotNull().cast("int"))
@@ -105,18 +94,14 @@ def sales_moveorder_by_order(sales_orders: DataFrame) -> DataFrame:
 
 
 def receipt_sales_match(receipts: DataFrame, sales_orders: DataFrame,
-                        order_col: str = "order_no",
-                        hot_key_rows: int = HOT_KEY_ROWS,
-                        broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                        order_col: str = "order_no") -> DataFrame:
     """Add ``moveorder_short`` (the sales move order, unsplit, or MISSING_MO) and ``join_match``.
 
     Blank order numbers are the likely hot key here; see ``lookup_left_join``.
     """
     lookup = sales_moveorder_by_order(sales_orders).withColumn("_hit", F.lit(True))
     keyed = receipts.withColumn("_receipt_order", text(order_col))
-    joined = lookup_left_join(keyed, lookup, "_receipt_order", "_order_key",
-                              bounded_by=sales_orders, broadcast_limit=broadcast_limit,
-                              hot_key_rows=hot_key_rows)
+    joined = lookup_left_join(keyed, lookup, "_receipt_order", "_order_key")
     joined = joined.drop("_receipt_order")
     hit = F.col("_hit").isNotNull()
     return (joined

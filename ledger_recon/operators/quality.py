@@ -13,7 +13,6 @@ from ledger_recon.functions.cleansing import SENTINEL_DATE, clean_amount, clean_
 from ledger_recon.functions.keys import normalize_depot
 from ledger_recon.functions.money import from_units, units
 from ledger_recon.operators.matching import depot_lookup, price_lookup, receipt_sales_match
-from ledger_recon.operators.lookups import broadcast_if_small
 from ledger_recon.sources.feeds import (
     DISPATCHES,
     INVOICES,
@@ -40,15 +39,14 @@ def unknown_depot_quarantine(feeds: Feeds) -> DataFrame:
     for spec in _DEPOT_FEEDS:
         part = _depot_ids(feeds.of(spec), spec)
         rows = part if rows is None else rows.unionByName(part)
-    known = broadcast_if_small(feeds.depots.select("depot_id").distinct(), bounded_by=feeds.depots)
+    known = feeds.depots.select("depot_id").distinct()
     unknown = rows.join(known, "depot_id", "left_anti")
     return unknown.groupBy("source_data_type", "depot_id").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def unpriced_dispatch_skus(dispatches: DataFrame, price_list: DataFrame) -> DataFrame:
     """Dispatched item codes with no price row, with rows, quantity and value dispatched."""
-    priced = broadcast_if_small(price_lookup(price_list).select("price_sku"),
-                                bounded_by=price_list)
+    priced = price_lookup(price_list).select("price_sku")
     unpriced = dispatches.join(priced, dispatches["item_no"] == priced["price_sku"], "left_anti")
     return (unpriced.groupBy(text("item_no").alias("item_no"))
             .agg(F.count(F.lit(1)).alias("dispatch_rows"),
@@ -83,7 +81,7 @@ def cross_category_receipts(feeds: Feeds) -> DataFrame:
         parts.append(df.select(F.lit(spec.source_type).alias("source_data_type"),
                                normalize_depot(spec).alias("depot_id"),
                                clean_quantity("packs_received").alias("_q")))
-    lookup = broadcast_if_small(depot_lookup(feeds.depots), bounded_by=feeds.depots)
+    lookup = depot_lookup(feeds.depots)
     rows = parts[0].unionByName(parts[1]).join(lookup, "depot_id", "inner")
     return (rows.where(F.col("depot_category") != F.col("source_data_type"))
             .groupBy("source_data_type", "depot_id", "depot_category")

@@ -21,7 +21,8 @@ def write_csv(rows: DataFrame, folder: str, prefix: str, day: dt.date, *,
     """
     path = f"{folder.rstrip('/')}/{dated_name(prefix, day)}"
     out = rows.repartition(1) if single_file else rows
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 

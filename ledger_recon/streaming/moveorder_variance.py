@@ -31,7 +31,6 @@ from ledger_recon.functions.cleansing import PRICE, clean_amount, clean_quantity
 from ledger_recon.functions.keys import MISSING_MO, composite_key, normalize_depot, short_moveorder
 from ledger_recon.functions.money import units
 from ledger_recon.operators.filters import exclude_prefix
-from ledger_recon.operators.lookups import broadcast_if_small
 from ledger_recon.operators.matching import depot_lookup, price_lookup
 from ledger_recon.operators.variance import (
     FRESH_MOVEORDER,
@@ -95,10 +94,9 @@ def start_moveorder_variance_streams(spark: SparkSession, landing: dict[str, str
     # The reference look-ups are checkpointed once: each micro-batch then
     # joins the same materialised rows instead of re-reading the files.
     shared_folder(spark)
-    fresh_depots = broadcast_if_small(
-        depot_lookup(depots).where(F.col("depot_category") == FRESH)
-        .select("depot_id", "depot_category").checkpoint(), bounded_by=depots)
-    prices = broadcast_if_small(price_lookup(price_list).checkpoint(), bounded_by=price_list)
+    fresh_depots = (depot_lookup(depots).where(F.col("depot_category") == FRESH)
+                    .select("depot_id", "depot_category").checkpoint())
+    prices = price_lookup(price_list).checkpoint()
 
     d = spark.readStream.schema(schemas["dispatches"]).parquet(landing["dispatches"])
     d = exclude_prefix(exclude_prefix(d, DISPATCHES.moveorder, "SS"), DISPATCHES.depot, "CSL")

@@ -32,7 +32,6 @@ from ledger_recon.functions.cleansing import (
 from ledger_recon.functions.keys import normalize_depot, short_moveorder
 from ledger_recon.functions.money import units
 from ledger_recon.operators.filters import exclude_prefix
-from ledger_recon.operators.lookups import broadcast_if_small
 from ledger_recon.operators.matching import depot_lookup, price_lookup
 from ledger_recon.operators.summary import summary_from_groups
 from ledger_recon.operators.variance import FROZEN_DEPOT_DATE, NON_NFSI_MOVEORDER
@@ -86,8 +85,8 @@ def start_summary_streams(spark: SparkSession, landing: dict[str, str], schemas:
     queries = start_moveorder_variance_streams(spark, landing, schemas, depots, price_list, state,
                                                available_now=available_now)
     shared_folder(spark)
-    lookup = broadcast_if_small(depot_lookup(depots).checkpoint(), bounded_by=depots)
-    prices = broadcast_if_small(price_lookup(price_list).checkpoint(), bounded_by=price_list)
+    lookup = depot_lookup(depots).checkpoint()
+    prices = price_lookup(price_list).checkpoint()
 
     d = spark.readStream.schema(schemas["dispatches"]).parquet(landing["dispatches"])
     d = exclude_prefix(exclude_prefix(d, DISPATCHES.moveorder, "SS"), DISPATCHES.depot, "CSL")

@@ -84,3 +84,9 @@ def test_composite_keys(spark):
 def test_price_value_reads_plain_numbers_first(spark):
     got = _one(spark, ["1e-3", "4.56", "£1.23", "", None], lambda c: C.price_value(c).cast("double"))
     assert got == [0.001, 4.56, 1.23, 0.0, None]
+
+
+def test_amounts_round_once_and_take_no_line_end(spark):
+    rows = spark.createDataFrame([("1.00000499999999",), ("1.000005",), ("12\n",)], "v string")
+    found = rows.select(C.clean_amount("v").cast("string"), C.clean_quantity("v")).collect()
+    assert [tuple(r) for r in found] == [("1.00000", 1), ("1.00001", 1), ("0.00000", 0)]

@@ -98,7 +98,7 @@ def test_price_change_log_intervals(spark):
     assert got == [(1, 2, 5.0), (3, 3, 6.0), (4, None, 5.0)]
 
 
-def test_hot_keys_are_split_off_without_changing_the_result(spark):
+def test_hot_key_keeps_every_row_once(spark):
     # Made-up probe rows: key "" is hot (many rows), the rest are cold.
     left = spark.createDataFrame([("", i) for i in range(30)] + [(f"k{i}", i) for i in range(10)]
                                  + [(None, 99)], "key string, n int")
@@ -106,10 +106,13 @@ def test_hot_keys_are_split_off_without_changing_the_result(spark):
                                    "lkey string, v string")
     plain = sorted(map(tuple, left.join(lookup, left["key"] == lookup["lkey"], "left").collect()),
                    key=repr)
-    split = lookups.lookup_left_join(left, lookup, "key", "lkey", broadcast_limit=0,
-                                     hot_key_rows=5)
-    assert sorted(map(tuple, split.collect()), key=repr) == plain
-    assert lookups.hot_keys(left, "key", 5) == [""]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large look-up
+    try:
+        shuffled = lookups.lookup_left_join(left, lookup, "key", "lkey").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, shuffled), key=repr) == plain
 
 
 def test_pivot_takes_the_last_duplicate(spark):

@@ -92,13 +92,12 @@ def test_ledger_survives_repartitioning(spark):
     assert a == b
 
 
-def test_shuffle_and_hot_key_path_gives_the_same_ledger(spark, small_dir):
-    from collections import Counter
-
-    from ledger_recon.operators.ledger import LedgerOptions
+def test_building_a_ledger_starts_no_job(spark, small_dir):
     from ledger_recon.sources.feeds import read_feeds
 
     f = read_feeds(spark, small_dir)
-    default = build_ledger(f).ledger
-    forced = build_ledger(f, LedgerOptions(broadcast_rows=0, hot_key_rows=2)).ledger
-    assert Counter(map(tuple, forced.collect())) == Counter(map(tuple, default.collect()))
+    spark.sparkContext.setJobGroup("build", "building only")
+    build_ledger(f)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("build")
+    spark.sparkContext.setJobGroup("rest", "other tests")
+

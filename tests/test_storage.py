@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ledger_recon.operators import versions
 from ledger_recon.plans import run_jobs
-from ledger_recon.sinks import tables
+from ledger_recon.sinks import csv_export, tables
 
 UTC = dt.timezone.utc
 
@@ -140,3 +140,9 @@ def test_export_reads_back_as_the_stored_rows(spark, data_root):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, as_text.collect()))
     files = [f for f in os.listdir(f"{out}/report-totals-20260615.csv") if f.endswith(".csv")]
     assert len(files) == 1, "a report is written as one file"
+
+
+def test_csv_export_keeps_spaces_at_the_edges(spark, tmp_path):
+    rows = spark.createDataFrame([(" NFSI Frozen ", "a")], "category string, note string")
+    path = csv_export.write_csv(rows, str(tmp_path), "edges", dt.date(2026, 6, 15))
+    assert csv_export.read_csv(spark, path).collect() == rows.collect()
