@@ -24,7 +24,8 @@ SENTINEL_DATE = _dt.date(2099, 12, 31)
 
 # Prices keep ten places so that a quantity times a price is exact before it
 # is rounded.
-PRICE = "decimal(18,10)"
+PRICE = "decimal(28,10)"
+AMOUNT = "decimal(28,5)"
 
 _AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -88,7 +89,7 @@ def plain_number(col: Column | str) -> Column:
     """Text read as a plain number ('1e-3' is 0.001), else null."""
     c = F.col(col) if isinstance(col, str) else col
     d = c.try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(1e8)), d.try_cast(PRICE))
+    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(1e18)), d.try_cast(PRICE))
 
 
 def price_value(col: Column | str) -> Column:
@@ -97,6 +98,18 @@ def price_value(col: Column | str) -> Column:
     return F.when(c.isNotNull(), F.coalesce(plain_number(c), clean_amount(c).try_cast(PRICE)))
 
 
+def transfer_value(quantity: Column, price: Column) -> Column:
+    """A whole ``quantity`` times a ``PRICE``, rounded half up to 5 places; 0 past the largest amount.
+
+    Whole pounds and the rest are multiplied apart: together they could need
+    more digits than a decimal has.
+    """
+    pounds = F.when(price < 0, F.ceil(price)).otherwise(F.floor(price)).cast("decimal(18,0)")
+    n = quantity.cast("decimal(19,0)")
+    rest = F.round(n * (price - pounds).cast("decimal(10,10)"), 5)
+    return F.coalesce(F.try_add(n * pounds, rest).try_cast(AMOUNT), F.lit(0).cast(AMOUNT))
+
+
 def nullif_blank(col: Column | str) -> Column:
     """Null for null or '' text, the text otherwise."""
     c = F.col(col) if isinstance(col, str) else col

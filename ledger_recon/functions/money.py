@@ -3,8 +3,8 @@
 Stored money has at most five decimal places.  Summing it as doubles would
 make totals depend on the order rows are added in, and the goods-in-transit
 tests compare totals with exactly zero.  So money is summed as whole
-hundred-thousandths in a ``long`` (fast, exact, partial-aggregation friendly)
-and turned back into a double only for output.
+hundred-thousandths in a decimal, which no total outgrows, and turned back
+into a double only for output.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ UNITS_PER_POUND = 100_000
 def units(col: Column | str) -> Column:
     """Money (double or decimal, at most five places) as a whole number of 1e-5 units."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c * F.lit(UNITS_PER_POUND)).cast("long")
+    return F.round(c * F.lit(UNITS_PER_POUND)).cast("decimal(28,0)")
 
 
 def from_units(col: Column | str) -> Column:

@@ -126,15 +126,16 @@ def _unit_random(seed: int, identity: list[Column]) -> Column:
 
 
 def audit_sample_by_depot(dispatches: DataFrame, k: int, seed: int,
-                          identity: list[str] | None = None, store_col: str = "store",
-                          max_rounds: int = 6) -> DataFrame:
+                          identity: list[str] | None = None,
+                          store_col: str = "store") -> DataFrame:
     """A uniform sample of ``min(k, n)`` rows per store, without replacement.
 
     Each row gets a seeded random number.  Rather than ranking a whole store
     in one task, a per-store threshold is set from the store's row count so
     that comfortably more than ``k`` rows fall below it; only those
     candidates are ranked.  A store left short is retried with a wider
-    margin, so every store ends with exactly ``min(k, n)`` rows.
+    margin, in the end with all its rows, so every store ends with exactly
+    ``min(k, n)`` rows.
     """
     ident = [F.col(c) for c in (identity or [])] or None
     r = _unit_random(seed, ident) if ident else F.rand(seed)
@@ -143,10 +144,10 @@ def audit_sample_by_depot(dispatches: DataFrame, k: int, seed: int,
     margin = 10.0
     picked = None
     pending = counts
-    for _ in range(max_rounds):
+    while True:
         bound = (F.lit(float(k)) + F.lit(margin) * F.sqrt(F.lit(float(k))) + F.lit(margin))
         thresholds = pending.select("_store", "_n", F.least(F.lit(1.0), bound / F.col("_n")).alias("_t"))
-        candidates = rows.join(thresholds, "_store").where(F.col("_r") < F.col("_t"))
+        candidates = rows.join(thresholds, "_store").where((F.col("_r") < F.col("_t")) | (F.col("_t") == 1))
         ranked = candidates.withColumn(
             "_rank", F.row_number().over(Window.partitionBy("_store").orderBy("_r", *rows.columns)))
         got = ranked.where(F.col("_rank") <= k)
@@ -162,13 +163,13 @@ def audit_sample_by_depot(dispatches: DataFrame, k: int, seed: int,
     return picked.select(*dispatches.columns)
 
 
-def moveorder_order_groups(spark: SparkSession, sales_orders: DataFrame,
-                           max_rounds: int = 200) -> DataFrame:
+def moveorder_order_groups(spark: SparkSession, sales_orders: DataFrame) -> DataFrame:
     """Connected components of the move-order / order-number graph of the sales orders.
 
     Label propagation over the bipartite edge list: every move order starts
     labelled with itself; each round an order takes the smallest label of
-    its move orders, a move order the smallest label of its orders, and then
+    its move orders and a move order the smallest label of its orders.  A move
+    order whose label fell also lowers the one it was labelled with, and then
     a label jumps to its own label's label (path halving), so long chains
     collapse in few rounds.  It stops when no label changes.  Each round is
     a few aggregations and joins on the edge list, and its result is
@@ -183,21 +184,23 @@ def moveorder_order_groups(spark: SparkSession, sales_orders: DataFrame,
              .distinct()
              .checkpoint())
     labels = edges.select("mo").distinct().withColumn("label", F.col("mo"))
-    for _ in range(max_rounds):
+    while True:
         order_labels = edges.join(labels, "mo").groupBy("ord").agg(F.min("label").alias("ol"))
         via_orders = (edges.join(order_labels, "ord").groupBy("mo").agg(F.min("ol").alias("nl")))
         stepped = labels.join(via_orders, "mo").select(
             "mo", F.col("label").alias("old"), F.least("label", "nl").alias("label"))
-        target = stepped.select(F.col("mo").alias("_t"), F.col("label").alias("_tl"))
-        jumped = (stepped.join(target, stepped["label"] == target["_t"], "left")
+        fallen = (stepped.where(F.col("label") < F.col("old")).groupBy(F.col("old").alias("mo"))
+                  .agg(F.min("label").alias("fl")))
+        lowered = stepped.join(fallen, "mo", "left").select(
+            "mo", "old", F.least("label", "fl").alias("label"))
+        target = lowered.select(F.col("mo").alias("_t"), F.col("label").alias("_tl"))
+        jumped = (lowered.join(target, lowered["label"] == target["_t"], "left")
                   .select("mo", "old", F.least("label", F.coalesce("_tl", "label")).alias("label"))
                   .checkpoint())
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("mo", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"move-order groups did not settle in {max_rounds} rounds")
     mo_groups = labels.withColumnRenamed("label", "group_id")
     orders = edges.join(mo_groups, "mo").select("ord", "group_id").distinct()
     sizes_mo = mo_groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_moveorders"))

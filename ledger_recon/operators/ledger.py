@@ -22,6 +22,7 @@ from ledger_recon.functions.cleansing import (
     clean_quantity,
     price_value,
     text,
+    transfer_value,
 )
 from ledger_recon.functions.keys import composite_key, normalize_depot, normalize_moveorder, normalize_sku
 from ledger_recon.operators.filters import exclude_prefix
@@ -50,6 +51,12 @@ LEDGER_COLUMNS = (
     "fingerprint",
 )
 
+QUARANTINE_COLUMNS = (
+    "source_data_type", "source_file", "record_date", "sku", "moveorder_short", "lot_number",
+    "depot_id", "order_id", "quantity_text", "value_text",
+)
+
+
 @dataclass(frozen=True)
 class LedgerOptions:
     """Exclusion rules of the ledger job (``None`` switches a rule off)."""
@@ -82,6 +89,9 @@ def _staged(df: DataFrame, spec: FeedSpec, *, source_type: Column | None = None,
         (none if case is None else case).alias("case_price"),
         F.col(spec.quantity).alias("quantity_text"),
         F.col(spec.value).alias("value_text"),
+        F.col(spec.date).alias("date_text"),
+        F.col(spec.sku).alias("item_text"),
+        F.col(spec.depot).alias("depot_text"),
         (F.col("source_file") if "source_file" in df.columns else none).alias("source_file"),
     )
 
@@ -146,13 +156,13 @@ def _sides(parsed: DataFrame) -> DataFrame:
     d = F.col("_dispatch")
     zero_amount = F.lit(0).cast("decimal(28,5)")
     zero_qty = F.lit(0).cast("long")
-    tp = F.round(F.col("_qty").cast("decimal(19,0)") * F.col("_case"), 5).try_cast("decimal(28,5)")
+    tp = transfer_value(F.col("_qty"), F.col("_case"))
     keep = [c for c in parsed.columns if not c.startswith("_")]
     return parsed.select(
         *keep, "_unit", "_case",
         F.when(d, F.col("_qty")).otherwise(zero_qty).alias("pkrd_quantity"),
         F.when(d, F.col("_val")).otherwise(zero_amount).alias("_pkrd_value"),
-        F.when(d, F.coalesce(tp, zero_amount)).otherwise(zero_amount).alias("_pkrd_value_tp"),
+        F.when(d, tp).otherwise(zero_amount).alias("_pkrd_value_tp"),
         F.when(d, zero_qty).otherwise(F.col("_qty")).alias("nfsi_quantity"),
         F.when(d, zero_amount).otherwise(F.col("_val")).alias("_nfsi_value"),
     )
@@ -228,9 +238,7 @@ def build_ledger(feeds: Feeds, options: LedgerOptions = LedgerOptions()) -> Ledg
         ledger = finish_ledger(staged.where(F.col("depot_known")))
     else:
         ledger = finish_ledger(staged)
-    quarantine = staged.where(~F.col("depot_known")).select(
-        "source_data_type", "source_file", "record_date", "sku", "moveorder_short",
-        "lot_number", "depot_id", "order_id", "quantity_text", "value_text")
+    quarantine = staged.where(~F.col("depot_known")).select(*QUARANTINE_COLUMNS)
     return LedgerBuild(ledger=ledger, quarantine=quarantine)
 
 

@@ -5,12 +5,11 @@ transfer-value variance (median and median absolute deviation, both robust
 to the very outliers it looks for) from a training period and flags the
 depot-days of a scoring period that fall outside it.
 
-``transit_clearance_model`` estimates, per depot, how often a shipment's
-first receipt arrives within two weeks of its first dispatch, from move
-orders that have cleared in past history, and scores the move orders still
-in transit.  Rates are smoothed towards the category's rate so a depot with
-little history borrows strength from its category.  Held-out accuracy is
-reported with the predictions so the model can be judged.
+``transit_clearance_model`` estimates how often a shipment that has already
+been in transit for some days arrives within the next two weeks, from the move
+orders of past history.  Rates are smoothed: a depot with little history leans
+on its category, a category on all shipments of that age.  Accuracy on held-out
+move orders is reported beside that of always guessing the commoner outcome.
 
 Both are aggregations and joins over Spark DataFrames; the per-depot
 statistics use ``percentile_approx``, so no depot's history is gathered in
@@ -21,15 +20,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_recon.functions.cleansing import SENTINEL_DATE
+from ledger_recon.functions.keys import short_moveorder
 from ledger_recon.functions.money import from_units, units
 from ledger_recon.sources.feeds import PKRD
 
 # Normal-consistent scale of the median absolute deviation.
 MAD_SCALE = 1.4826
+# Shipments are compared by the days they have been in transit, from each of these on.
+TRANSIT_AGES = (0, 3, 7, 14, 28, 56)
 
 
 def daily_depot_variance(ledger_range: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ def variance_anomaly_model(ledger_range: DataFrame, train_end: dt.date,
     Days up to ``train_end`` train the model; later days are scored.  The
     robust z-score is ``(x - median) / (1.4826 * MAD)``; a day is an anomaly
     when its magnitude exceeds ``threshold``.  A depot with no spread (MAD 0)
-    flags any day that differs from its median.
+    flags any day that differs from its median.  A depot without training
+    days can't be judged: training_days is 0, and is_anomaly is null.
     """
     daily = daily_depot_variance(ledger_range)
     train = daily.where(F.col("record_date") <= F.lit(train_end))
@@ -59,13 +62,13 @@ def variance_anomaly_model(ledger_range: DataFrame, train_end: dt.date,
            .agg(F.percentile_approx(F.abs(F.col("daily_variance") - F.col("median")), 0.5,
                                     accuracy).alias("mad")))
     model = med.join(dev, "depot_id")
-    scored = daily.where(F.col("record_date") > F.lit(train_end)).join(model, "depot_id", "inner")
+    scored = daily.where(F.col("record_date") > F.lit(train_end)).join(model, "depot_id", "left")
     spread = F.col("mad") * F.lit(MAD_SCALE)
     z = F.when(spread > 0, (F.col("daily_variance") - F.col("median")) / spread)
     is_anomaly = F.when(spread > 0, F.abs(z) > F.lit(threshold)).otherwise(
         F.col("daily_variance") != F.col("median"))
     return scored.select("depot_id", "record_date", "daily_variance", "median", "mad",
-                         "training_days", F.round(z, 6).alias("robust_z"),
+                         F.coalesce("training_days", F.lit(0)).alias("training_days"), F.round(z, 6).alias("robust_z"),
                          is_anomaly.alias("is_anomaly"))
 
 
@@ -73,7 +76,8 @@ def moveorder_timeline(ledger_range: DataFrame) -> DataFrame:
     """Per move order: depot, category, first dispatch and first receipt dates, quantities."""
     rows = ledger_range.where(F.col("record_date") != F.lit(SENTINEL_DATE))
     is_dispatch = F.col("source_data_type") == PKRD
-    return rows.groupBy("moveorder_short").agg(
+    # Receipts may carry a line number after the move order.
+    return rows.groupBy(short_moveorder(F.col("moveorder_short")).alias("moveorder_short")).agg(
         F.min(F.when(is_dispatch, F.struct("record_date", "depot_id", "depot_category")))
         .alias("_d"),
         F.min(F.when(~is_dispatch, F.col("record_date"))).alias("first_receipt_date"),
@@ -85,52 +89,64 @@ def moveorder_timeline(ledger_range: DataFrame) -> DataFrame:
         "dispatched_quantity")
 
 
+def _transit_age(days: Column) -> Column:
+    """The age in ``TRANSIT_AGES`` that ``days`` in transit have reached."""
+    return F.greatest(*(F.when(days >= a, a).otherwise(0) for a in TRANSIT_AGES))
+
+
+def clearance_examples(history: DataFrame, as_of: dt.date, horizon_days: int) -> DataFrame:
+    """Each past move order at every age at which it was still in transit, and whether it then ``cleared``.
+
+    Only ages whose following ``horizon_days`` lie within the history count.
+    """
+    last = history.where(F.col("record_date") < F.lit(SENTINEL_DATE)).agg(F.max("record_date")).first()[0]
+    known_to = min(as_of, last or as_of)
+    seen = moveorder_timeline(history).withColumn(
+        "age", F.explode(F.array(*map(F.lit, TRANSIT_AGES))))
+    lag = F.datediff("first_receipt_date", "first_dispatch_date")
+    return seen.where((F.datediff(F.lit(known_to), "first_dispatch_date") >= F.col("age") + horizon_days)
+                      & (lag.isNull() | (lag > F.col("age")))).select(
+        "moveorder_short", "depot_id", "depot_category", "age",
+        F.coalesce(lag <= F.col("age") + horizon_days, F.lit(False)).cast("double").alias("cleared"))
+
+
+def with_clearance(rows: DataFrame, examples: DataFrame, prior_weight: float) -> DataFrame:
+    """``rows`` with ``p_clear``, the smoothed share of ``examples`` of their depot and age that cleared."""
+    p, keys = F.lit(0.5), ["age"]
+    for key in (None, "depot_category", "depot_id"):
+        keys = keys + [key] if key else keys
+        counted = examples.groupBy(*keys).agg(F.sum("cleared").alias("_hits"), F.count("*").alias("_n"))
+        rows = rows.join(counted, keys, "left").withColumn(
+            "p_clear", (F.coalesce("_hits", F.lit(0.0)) + prior_weight * p)
+            / (F.coalesce("_n", F.lit(0)) + prior_weight)).drop("_hits", "_n")
+        p = F.col("p_clear")
+    return rows
+
+
 def transit_clearance_model(history: DataFrame, current: DataFrame, as_of: dt.date,
                             horizon_days: int = 14, prior_weight: float = 5.0,
                             holdout_fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Predict for each move order in transit whether its receipt arrives within ``horizon_days``.
-
-    Training examples are move orders of ``history`` dispatched at least
-    ``horizon_days`` before ``as_of`` (so their outcome is known); the label
-    is a first receipt within the horizon.  A deterministic hash split holds
-    out ``holdout_fraction`` of them; the held-out accuracy is returned on
-    every row.  In-transit move orders of ``current`` (dispatched, nothing
-    received) are scored with the smoothed depot rate.
+    """Predict for each move order in transit whether its receipt arrives within the next ``horizon_days``.
+
+    It learns from ``history`` how shipments that had been in transit as long
+    went on.  A fixed ``holdout_fraction`` of the move orders is kept out of
+    a first fit; every row carries the accuracy on those and, beside it, the
+    accuracy of always guessing their commoner outcome (both null without any).
     """
-    cutoff = dt.date.fromordinal(as_of.toordinal() - horizon_days)
-    timeline = moveorder_timeline(history).where(F.col("first_dispatch_date") <= F.lit(cutoff))
-    lag = F.datediff("first_receipt_date", "first_dispatch_date")
-    labelled = timeline.select(
-        "moveorder_short", "depot_id", "depot_category",
-        F.coalesce(lag <= horizon_days, F.lit(False)).cast("double").alias("cleared"),
-        ((F.abs(F.xxhash64(F.lit(seed), "moveorder_short")) % 1000)
-         < int(holdout_fraction * 1000)).alias("_holdout"))
-
-    def fit(train: DataFrame) -> DataFrame:
-        cat = train.groupBy("depot_category").agg(F.avg("cleared").alias("_cat_rate"))
-        depot = train.groupBy("depot_id", "depot_category").agg(
-            F.sum("cleared").alias("_hits"), F.count(F.lit(1)).alias("_n"))
-        return depot.join(cat, "depot_category").select(
-            "depot_id", "depot_category",
-            ((F.col("_hits") + F.lit(prior_weight) * F.col("_cat_rate"))
-             / (F.col("_n") + F.lit(prior_weight))).alias("p_clear"))
-
-    def score(rows: DataFrame, model: DataFrame) -> DataFrame:
-        return rows.join(model.select("depot_id", "depot_category", "p_clear"),
-                         ["depot_id", "depot_category"], "left")
-
-    holdout_model = fit(labelled.where(~F.col("_holdout")))
-    held = score(labelled.where(F.col("_holdout")), holdout_model)
-    # One number: the share of held-out move orders predicted correctly.
-    accuracy = held.agg(F.avg(((F.coalesce("p_clear", F.lit(0.5)) >= 0.5).cast("double")
-                               == F.col("cleared")).cast("double"))).first()[0]
-    model = fit(labelled)
-    now = moveorder_timeline(current)
-    in_transit = now.where(F.col("first_receipt_date").isNull())
-    scored = score(in_transit, model)
-    return scored.select(
+    examples = clearance_examples(history, as_of, horizon_days)
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "moveorder_short"), F.lit(1000)) < int(holdout_fraction * 1000)
+    tried = with_clearance(examples.where(held_out), examples.where(~held_out), prior_weight)
+    right = ((F.col("p_clear") >= 0.5).cast("double") == F.col("cleared")).cast("double")
+    accuracy, share = tried.agg(F.avg(right), F.avg("cleared")).first()
+    commoner = None if share is None else max(share, 1 - share)
+
+    days = F.datediff(F.lit(as_of), "first_dispatch_date")
+    in_transit = moveorder_timeline(current).where(F.col("first_receipt_date").isNull()).select(
         "moveorder_short", "depot_id", "depot_category", "first_dispatch_date",
-        F.datediff(F.lit(as_of), "first_dispatch_date").alias("days_in_transit"),
-        F.round(F.coalesce("p_clear", F.lit(0.5)), 6).alias("p_clear_within_horizon"),
-        (F.coalesce("p_clear", F.lit(0.5)) >= 0.5).alias("predicted_clear"),
-        F.round(F.lit(accuracy).cast("double"), 6).alias("holdout_accuracy"))
+        days.alias("days_in_transit"), _transit_age(days).alias("age"))
+    return with_clearance(in_transit, examples, prior_weight).select(
+        "moveorder_short", "depot_id", "depot_category", "first_dispatch_date", "days_in_transit",
+        F.round("p_clear", 6).alias("p_clear_within_horizon"),
+        (F.col("p_clear") >= 0.5).alias("predicted_clear"),
+        F.lit(accuracy).cast("double").alias("holdout_accuracy"),
+        F.lit(commoner).cast("double").alias("commoner_outcome_accuracy"))

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_recon.functions.cleansing import (
+    PRICE,
     clean_amount,
     clean_date,
     clean_description,
     clean_quantity,
     price_value,
+    transfer_value,
     text,
 )
 from ledger_recon.functions.keys import (
@@ -146,15 +148,15 @@ def transfer_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = read_table(spark, tables_dir, "dispatches").select("move_order", "item_no", "qty")
     p = read_table(spark, tables_dir, "price_list")
     priced = matching.enrich_prices(d, p)
-    unit = F.coalesce(price_value("unit_price"), F.lit(0).cast("decimal(18,10)"))
-    case = F.coalesce(price_value("case_price"), F.lit(0).cast("decimal(18,10)"))
+    unit = F.coalesce(price_value("unit_price"), F.lit(0).cast(PRICE))
+    case = F.coalesce(price_value("case_price"), F.lit(0).cast(PRICE))
     qty = clean_quantity("qty")
     return priced.select(
         "move_order", "item_no",
         unit.cast("double").alias("pkrd_unit_price"),
         case.cast("double").alias("pkrd_case_price"),
         qty.alias("pkrd_quantity"),
-        F.round(qty.cast("decimal(19,0)") * case, 5).cast("double").alias("pkrd_value_tp"),
+        transfer_value(qty, case).cast("double").alias("pkrd_value_tp"),
     )
 
 

@@ -21,13 +21,19 @@ from pyspark.sql import types as T
 
 from ledger_recon.operators import pricing, summary, variance, versions
 from ledger_recon.operators.filters import resolve_window
-from ledger_recon.operators.ledger import LedgerOptions, finish_ledger, stage_feeds
+from ledger_recon.operators.ledger import (
+    QUARANTINE_COLUMNS,
+    LedgerOptions,
+    finish_ledger,
+    stage_feeds,
+)
 from ledger_recon.operators.stamping import RunContext, audit_stamp
 from ledger_recon.plans.settings import STANDING, ReportSettings
 from ledger_recon.session import new_work_folder
 from ledger_recon.sinks.csv_export import read_csv, write_csv
 from ledger_recon.sinks.tables import (
     StoredTable,
+    append_rows,
     create_table,
     read_stored,
     read_stored_between,
@@ -49,16 +55,16 @@ class StoreLayout:
     @property
     def ledger(self) -> StoredTable:
         return self._t("ledger", "record_date",
-                       ("depot_category", "depot_id", "moveorder_short", "sku"))
+                       ("depot_category", "depot_id", "moveorder_short", "sku", "fingerprint"))
 
     @property
     def ledger_history(self) -> StoredTable:
         return self._t("ledger_history", "record_date",
-                       ("depot_category", "depot_id", "moveorder_short", "sku"))
+                       ("depot_category", "depot_id", "moveorder_short", "sku", "fingerprint"))
 
     @property
     def variance(self) -> StoredTable:
-        return self._t("variance", "effective_date", ("variance_type", "depot_category"))
+        return self._t("variance", "effective_date", ("variance_type", "depot_category", "depot_id", "record_date", "moveorder_short", "sku"))
 
     @property
     def summary(self) -> StoredTable:
@@ -110,8 +116,7 @@ def run_reconciliation(spark: SparkSession, feeds: Feeds, layout: StoreLayout, r
             write_run(spark, layout.ledger, audit_stamp(ledger, run))
         if "quarantine" in steps:
             held = staged.where(~F.col("depot_known")).select(
-                "source_data_type", "source_file", "record_date", "sku", "moveorder_short",
-                "lot_number", "depot_id", "order_id", "quantity_text", "value_text")
+                *QUARANTINE_COLUMNS, "date_text", "item_text", "depot_text")
             write_run(spark, layout.quarantine, audit_stamp(held, run))
     if "variance" in steps:
         # The run's ledger as written: its partitions are found by run id, so
@@ -172,6 +177,18 @@ def report_window_of(settings: ReportSettings) -> tuple[dt.date, dt.date]:
     return resolve_window(settings.window_start, settings.window_end, settings.today)
 
 
+def reconciliation_ledger(spark: SparkSession, tables_dir: str,
+                          settings: ReportSettings = STANDING) -> DataFrame:
+    """The ledger of the feeds, stamped and stored, unknown depots quarantined; read back."""
+    layout = StoreLayout(new_work_folder(spark, "reconciliation-ledger"))
+    create_store(spark, layout)
+    run = RunContext.pinned(settings.clock)
+    run_reconciliation(spark, read_feeds(spark, tables_dir), layout, run,
+                       report_window_of(settings), steps=("ledger", "quarantine"))
+    return (read_stored(spark, layout.ledger).where(F.col("correlation_id") == run.run_id)
+            .select(*versions.LEDGER_COLUMNS))
+
+
 def reconciliation_run(spark: SparkSession, tables_dir: str,
                        settings: ReportSettings = STANDING) -> DataFrame:
     """A whole run of the feeds into a fresh store; returns the period summary."""
@@ -246,10 +263,10 @@ def archive_closed_months(spark: SparkSession, layout: StoreLayout, clock: dt.da
     """Move ledger lines that left the current view at the month turn into the history table.
 
     The history rows are written with ``write_run`` (so a retry replaces its
-    own rows, never duplicates them), and the cutoff is then recorded in the
-    archive log.  The store's current rows are those valid from the latest
-    recorded cutoff on (``current_store``); no stored file is deleted.  A
-    rerun with the same clock finds nothing left to move.
+    own rows, never duplicates them), and the moved runs are then recorded in
+    the archive log.  The store's current rows are those of all other runs
+    (``current_store``), so a run written late is seen, and moved next time; no
+    stored file is deleted.  A rerun with the same clock finds nothing to move.
     """
     cutoff = versions.month_start(clock)
     store = current_store(spark, layout, ledger_columns)
@@ -258,31 +275,26 @@ def archive_closed_months(spark: SparkSession, layout: StoreLayout, clock: dt.da
     moving.write.parquet(folder)
     moved = spark.read.parquet(folder).select(*ledger_columns)
     write_run(spark, layout.ledger_history, moved)
-    log = spark.createDataFrame(
-        [(cutoff.date(), cutoff, "archive-" + cutoff.strftime("%Y%m"))],
-        "cutoff_date date, cutoff timestamp, correlation_id string")
+    log = moved.select(F.lit(cutoff.date()).alias("cutoff_date"), "valid_from", "correlation_id").distinct()
     create_table(spark, layout.archive_log, log.schema)
-    write_run(spark, layout.archive_log, log)
+    append_rows(spark, layout.archive_log, log)
     return moved
 
 
-def last_cutoff(spark: SparkSession, layout: StoreLayout) -> dt.datetime | None:
-    """The latest month-turn cutoff the store has been archived to, if any."""
-    schema = stored_schema(spark, layout.archive_log)
-    if not schema or not schema.fields:
-        return None
-    row = read_stored(spark, layout.archive_log).agg(F.max("cutoff")).first()
-    return row[0] if row else None
+def _without_archived(spark: SparkSession, layout: StoreLayout, store: DataFrame) -> DataFrame:
+    """Stored ledger rows of runs that the archive log doesn't list."""
+    if stored_schema(spark, layout.archive_log) is None:
+        return store
+    log = read_stored(spark, layout.archive_log).select(
+        F.col("correlation_id").alias("_run"), F.col("valid_from").alias("_from")).distinct()
+    return store.join(log, store["correlation_id"].eqNullSafe(log["_run"])
+                      & (store["valid_from"] == log["_from"]), "left_anti")
 
 
 def current_store(spark: SparkSession, layout: StoreLayout,
                   columns: Sequence[str] = versions.STORED_LEDGER_COLUMNS) -> DataFrame:
     """The stored ledger without the lines already archived to history."""
-    store = read_stored(spark, layout.ledger, columns)
-    cutoff = last_cutoff(spark, layout)
-    if cutoff is not None:
-        store = store.where(F.col("valid_from") >= F.lit(cutoff))
-    return store
+    return _without_archived(spark, layout, read_stored(spark, layout.ledger, columns))
 
 
 def stored_ledger_for_dates(spark: SparkSession, layout: StoreLayout, clock: dt.datetime,
@@ -294,9 +306,7 @@ def stored_ledger_for_dates(spark: SparkSession, layout: StoreLayout, clock: dt.
     because a line's key includes its date.
     """
     store = read_stored_between(spark, layout.ledger, start, end, versions.STORED_LEDGER_COLUMNS)
-    cutoff = last_cutoff(spark, layout)
-    if cutoff is not None:
-        store = store.where(F.col("valid_from") >= F.lit(cutoff))
+    store = _without_archived(spark, layout, store)
     history = read_stored_between(spark, layout.ledger_history, start, end,
                                   versions.STORED_LEDGER_COLUMNS)
     return versions.ledger_for_dates(versions.current_ledger(store, clock), history, start, end)

@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# Holds an empty file with the table's columns; scans of the table skip it.
+SCHEMA_FOLDER = "_schema"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """Where a stored table lives and how it is laid out."""
@@ -59,8 +63,15 @@ def _comparable(schema: StructType, drop: Sequence[str] = ()) -> list[tuple[str,
 def stored_schema(spark: SparkSession, table: StoredTable) -> StructType | None:
     """The table's schema as stored (partition columns as text), or None when it does not exist.
 
-    An existing table without data files gives an empty schema.
+    A table created with its layout columns alone gives an empty schema until
+    its first write.
     """
+    try:
+        declared = spark.read.parquet(f"{table.path}/{SCHEMA_FOLDER}").schema
+        return StructType([*declared.fields, StructField(table.month, StringType())])
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in (err.getCondition() or ""):
+            raise
     try:
         inferred = spark.read.parquet(table.path).schema
         return StructType([StructField(f.name, StringType()) if f.name in table.partition_columns
@@ -75,9 +86,15 @@ def stored_schema(spark: SparkSession, table: StoredTable) -> StructType | None:
 
 
 def create_table(spark: SparkSession, table: StoredTable, schema: StructType) -> None:
-    """Create an empty table folder (like a ``CREATE TABLE``); an existing table is left alone."""
+    """Create an empty table folder (like a ``CREATE TABLE``); an existing table is left alone.
+
+    ``schema`` is stored with the table, which then takes no other columns.
+    With the date column and ``correlation_id`` alone, the first write sets the rest.
+    """
     if stored_schema(spark, table) is not None:
         return
+    if set(schema.names) - {table.date_column, "correlation_id"}:
+        spark.createDataFrame([], schema).write.parquet(f"{table.path}/{SCHEMA_FOLDER}")
     empty = spark.createDataFrame([], schema)
     _with_layout(empty, table).write.mode("append").partitionBy(
         *table.partition_columns).parquet(table.path)
@@ -100,15 +117,13 @@ def _with_layout(rows: DataFrame, table: StoredTable) -> DataFrame:
 
 
 def _clustered(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Rows hash-distributed on month, run and clustering keys, then sorted within each task.
+    """Rows in ranges of month, run and clustering keys, sorted within each task.
 
-    Hashing on the clustering keys as well as the month keeps a busy month
-    spread over many tasks; sorting within tasks gives each Parquet row group
-    a narrow key range for min/max skipping.  (A range partitioner would
-    need an extra sampling pass over the input.)
+    A busy month is spread over many tasks, a quiet one lies in few files, and
+    each Parquet row group has a narrow key range for min/max skipping.
     """
     keys = [table.month, "correlation_id", *[c for c in table.cluster_by if c in rows.columns]]
-    return rows.repartition(*keys).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def check_batch(spark: SparkSession, table: StoredTable, batch: DataFrame) -> None:

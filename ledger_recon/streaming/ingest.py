@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledger_recon.operators.ledger import build_ledger
-from ledger_recon.sources.csv_lines import landing_rows
+from ledger_recon.sources.csv_lines import landing_rows, landing_schema
 from ledger_recon.sources.feeds import Feeds
 
 STREAMED_FEEDS = ("dispatches", "receipts_fresh", "receipts_frozen", "invoices", "sales_orders")
@@ -126,3 +126,9 @@ def start_landing_stream(spark: SparkSession, landing: str, schema, table_path:
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime="15 minutes"))
     return writer.start()
+
+
+def streamed_landing(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landing rows loaded by the stream so far; none where every file was refused."""
+    rows = spark.read.schema(f"{landing_schema()}, batch_id int").parquet(table_path)
+    return rows.drop("batch_id")

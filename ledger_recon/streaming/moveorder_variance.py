@@ -27,7 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_recon.functions.cleansing import PRICE, clean_amount, clean_quantity, price_value, text
+from ledger_recon.functions.cleansing import (
+    PRICE,
+    clean_amount,
+    clean_quantity,
+    price_value,
+    text,
+    transfer_value,
+)
 from ledger_recon.functions.keys import MISSING_MO, composite_key, normalize_depot, short_moveorder
 from ledger_recon.functions.money import units
 from ledger_recon.operators.filters import exclude_prefix
@@ -107,8 +114,7 @@ def start_moveorder_variance_streams(spark: SparkSession, landing: dict[str, str
          .join(prices, F.col("_sku") == F.col("price_sku"), "left")
          .join(fresh_depots, "depot_id"))
     case = F.coalesce(price_value("case_price"), F.lit(0).cast(PRICE))
-    tp = F.coalesce(F.round(F.col("_qty").cast("decimal(19,0)") * case, 5)
-                    .try_cast("decimal(28,5)"), F.lit(0).cast("decimal(28,5)"))
+    tp = transfer_value(F.col("_qty"), case)
     dispatch_sums = (d.select("depot_category", "moveorder_short", "_qty", tp.alias("_tp"))
                      .groupBy("depot_category", "moveorder_short")
                      .agg(F.sum("_qty").alias("pkrd_quantity"), _money("_tp").alias("pkrd_value_tp"),
@@ -138,9 +144,9 @@ def start_moveorder_variance_streams(spark: SparkSession, landing: dict[str, str
 # Schemas of the kept aggregates as written (batch_id is the partition column).
 KEPT_SCHEMAS = {
     "dispatch_sums": "depot_category string, moveorder_short string, pkrd_quantity bigint, "
-                     "pkrd_value_tp bigint, variance_tp bigint, batch_id bigint",
+                     "pkrd_value_tp decimal(38,0), variance_tp decimal(38,0), batch_id bigint",
     "receipt_sums": "depot_category string, order_key string, nfsi_quantity bigint, "
-                    "nfsi_value bigint, variance_tp bigint, batch_id bigint",
+                    "nfsi_value decimal(38,0), variance_tp decimal(38,0), batch_id bigint",
     "sales_pick": "order_key string, _pick struct<_k:string,sordno_itm1:string>, batch_id bigint",
 }
 

@@ -27,6 +27,7 @@ from ledger_recon.functions.cleansing import (
     clean_date,
     clean_quantity,
     price_value,
+    transfer_value,
     text,
 )
 from ledger_recon.functions.keys import normalize_depot, short_moveorder
@@ -47,8 +48,8 @@ from ledger_recon.streaming.moveorder_variance import (
 )
 
 # Schemas of the two further kept aggregates (batch_id is the partition column).
-SIDE_SUMS = ("pkrd_quantity bigint, pkrd_value_tp bigint, nfsi_quantity bigint, "
-             "nfsi_value bigint, variance_tp bigint, batch_id bigint")
+SIDE_SUMS = ("pkrd_quantity bigint, pkrd_value_tp decimal(38,0), nfsi_quantity bigint, "
+             "nfsi_value decimal(38,0), variance_tp decimal(38,0), batch_id bigint")
 SUMMARY_KEPT = {
     "non_nfsi_sums": "depot_category string, moveorder_short string, " + SIDE_SUMS,
     "frozen_sums": "depot_category string, depot_id string, depot_name string, "
@@ -97,8 +98,7 @@ def start_summary_streams(spark: SparkSession, landing: dict[str, str], schemas:
          .join(prices, F.col("_sku") == F.col("price_sku"), "left")
          .join(lookup, "depot_id"))
     case = F.coalesce(price_value("case_price"), F.lit(0).cast(PRICE))
-    tp = F.coalesce(F.round(F.col("_qty").cast("decimal(19,0)") * case, 5)
-                    .try_cast("decimal(28,5)"), F.lit(0).cast("decimal(28,5)"))
+    tp = transfer_value(F.col("_qty"), case)
 
     mo_keys = ["depot_category", "moveorder_short"]
     inv = spark.readStream.schema(schemas["invoices"]).parquet(landing["invoices"])

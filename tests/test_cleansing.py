@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_recon.functions import cleansing as C
 from ledger_recon.functions import keys as K
+from ledger_recon.functions.money import exact_sum
 from ledger_recon.sources import feeds as S
 
 
@@ -90,3 +91,15 @@ def test_amounts_round_once_and_take_no_line_end(spark):
     rows = spark.createDataFrame([("1.00000499999999",), ("1.000005",), ("12\n",)], "v string")
     found = rows.select(C.clean_amount("v").cast("string"), C.clean_quantity("v")).collect()
     assert [tuple(r) for r in found] == [("1.00000", 1), ("1.00001", 1), ("0.00000", 0)]
+
+
+def test_large_prices_are_valued_exactly(spark):
+    rows = spark.createDataFrame([("123456789.5", 3), ("100000000", -2), ("4.56", -123), ("-0.000005", 1), ("1e-3", 5)],
+                                 "price string, quantity long")
+    got = rows.select(C.transfer_value(F.col("quantity"), C.price_value("price")).cast("double")).collect()
+    assert [r[0] for r in got] == [370370368.5, -200000000.0, -560.88, -0.00001, 0.005]
+
+
+def test_totals_have_no_ceiling(spark):
+    rows = spark.createDataFrame([(5e13,)] * 4, "amount double")
+    assert rows.agg(exact_sum("amount")).first()[0] == 2e14

@@ -44,6 +44,8 @@ def test_quantiles_rank_within_one_percent(spark, folder):
             share = sum(v <= row[col] for v in values) / len(values)
             assert row[col] in values
             assert share >= target - 0.01 - 1.0 / len(values)
+            below = sum(v < row[col] for v in values) / len(values)
+            assert below <= target + 0.01 + 1.0 / len(values)
 
 
 def test_audit_sample_sizes_and_repeatability(spark, folder):
@@ -98,3 +100,12 @@ def test_chain_of_links_forms_one_group(spark):
     sales = spark.createDataFrame(rows, "sordno_itm1 string, sms_order_number string")
     got = {r[0]: r[1] for r in insights.moveorder_order_groups(spark, sales).collect()}
     assert set(got.values()) == {"M1"} and len(got) == 9
+
+
+def test_long_chain_with_its_smallest_name_at_one_end(spark):
+    # Made-up links: names fall along the chain, but the smallest stands at its start.
+    names = ["M000"] + [f"M{i:03}" for i in range(300, 0, -1)]
+    rows = [(m, f"O{i}") for i, pair in enumerate(zip(names, names[1:])) for m in pair]
+    sales = spark.createDataFrame(rows, "sordno_itm1 string, sms_order_number string")
+    got = insights.moveorder_order_groups(spark, sales).select("group_id", "group_moveorders").distinct().collect()
+    assert [tuple(r) for r in got] == [("M000", 301)]

@@ -81,6 +81,32 @@ def test_archive_moves_once(spark):
     assert run_jobs.current_store(spark, layout, cols).count() == 5
 
 
+def test_run_written_after_archiving_is_not_lost(spark, tmp_path):
+    layout = run_jobs.StoreLayout(str(tmp_path))
+    for t in (layout.ledger, layout.ledger_history):
+        tables.create_table(spark, t, _layout_only(t))
+    cols = ["created_ts", "correlation_id", "record_status", "valid_from", "record_date", "fingerprint"]
+    clock = dt.datetime(2026, 6, 15, 12, tzinfo=UTC)
+    tables.write_run(spark, layout.ledger, _rows(spark, 12, "may", dt.datetime(2026, 5, 30, tzinfo=UTC)))
+    assert run_jobs.archive_closed_months(spark, layout, clock, cols).count() == 12
+    tables.write_run(spark, layout.ledger, _rows(spark, 7, "late", dt.datetime(2026, 5, 31, tzinfo=UTC)))
+    assert run_jobs.current_store(spark, layout, cols).count() == 7
+    assert run_jobs.archive_closed_months(spark, layout, clock, cols).count() == 7
+    assert run_jobs.current_store(spark, layout, cols).count() == 0
+    assert tables.read_stored(spark, layout.ledger_history).count() == 19
+
+
+def test_empty_table_refuses_other_columns(spark, tmp_path):
+    t = _table(str(tmp_path))
+    batch = _rows(spark, 5, "a", dt.datetime(2026, 6, 2, tzinfo=UTC))
+    tables.create_table(spark, t, batch.schema)
+    with pytest.raises(tables.SchemaMismatch):
+        tables.append_rows(spark, t, batch.withColumn("extra", F.lit(1)))
+    assert tables.read_stored(spark, t).count() == 0
+    tables.append_rows(spark, t, batch)
+    assert tables.read_stored(spark, t).count() == 5
+
+
 def test_dated_reads_prune_month_folders(spark):
     import io
     from contextlib import redirect_stdout
