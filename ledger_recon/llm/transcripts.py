@@ -14,6 +14,7 @@ solved by itself.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -92,9 +93,9 @@ class SpeakerModel:
             best = (best[:, :, None] + step).max(1) + now
         return best
 
-    def speakers(self, lines: pd.DataFrame, before: int, last: int) -> list[int]:
-        """The likeliest speakers of a span, given the one before it (-1: none) and its last."""
-        steps, seen, back = self.steps(lines), self.emissions(lines), []
+    def speakers(self, steps: np.ndarray, seen: np.ndarray, before: int, last: int) -> list[int]:
+        """The likeliest speakers of a span, given the one before it and its last (-1: none)."""
+        back = []
         best = self.tables["start"][0] + seen[0] if before < 0 else steps[0][before] + seen[0]
         for step, now in zip(steps[1:], seen[1:]):
             moves = best[:, None] + step
@@ -124,6 +125,12 @@ def _ordered(lines: pd.DataFrame) -> pd.DataFrame:
     return lines.sort_values(["turn", "tie", "line"], na_position="first", kind="stable").reset_index(drop=True)
 
 
+def _span_starts(lines: pd.DataFrame) -> np.ndarray:
+    """Where each span starts among lines sorted by conversation and span."""
+    name, span = lines["conversation"].to_numpy(), lines["span"].to_numpy()
+    return np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (span[1:] != span[:-1])))
+
+
 def canonical_turns(conversations: DataFrame) -> DataFrame:
     """The turns of all conversations: conv_id, turn, part, role, text, rendered.
 
@@ -153,16 +160,34 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
         last.reverse()
         return pd.DataFrame({"conversation": spans["conversation"], "span": spans["span"], "before": [-1, *last[:-1]], "last": last})
 
-    def turns(span: pd.DataFrame) -> pd.DataFrame:
-        span = _ordered(span)
-        one = span["spans"].iloc[0] == 1
-        role = np.array(model.speakers(span, span["before"].iloc[0], -1 if one else span["last"].iloc[0]))
-        new = np.append(True, (role[1:] != role[:-1]) | (span["line"].to_numpy()[1:] == 0))
-        span["role"], span["group"] = [ROLES[r] for r in role], np.cumsum(new)
-        found = span.groupby("group").agg(conv_id=("conv_id", "first"), turn=("turn", "first"), row=("tie", "first"),
-                                          role=("role", "first"), text=("text", "\n".join))
-        found["part"] = found.groupby(["turn", "row"], dropna=False).cumcount()
-        return found[["conv_id", "turn", "part", "role", "text"]].astype({"conv_id": "Int64", "turn": "Int64"})
+    def turns(lines: pd.DataFrame) -> pd.DataFrame:
+        """The turns of whole spans, from their lines in order."""
+        starts = _span_starts(lines)
+        steps, seen = model.steps(lines), model.emissions(lines)
+        before = lines["before"].to_numpy()
+        last = np.where(lines["spans"] == 1, -1, lines["last"])
+        role = np.concatenate([model.speakers(steps[i:j], seen[i:j], before[i], last[i])
+                               for i, j in zip(starts, np.append(starts[1:], len(lines)))])
+        first = lines["line"].to_numpy() == 0
+        new = np.flatnonzero(first | np.append(True, role[1:] != role[:-1]))
+        text, place = lines["text"].tolist(), np.arange(len(new))
+        return pd.DataFrame({
+            "conv_id": lines["conv_id"].to_numpy()[new], "turn": lines["turn"].to_numpy()[new],
+            "part": place - np.maximum.accumulate(np.where(first[new], place, 0)), "role": [ROLES[r] for r in role[new]],
+            "text": ["\n".join(text[i:j]) for i, j in zip(new, np.append(new[1:], len(lines)))],
+        }).astype({"conv_id": "Int64", "turn": "Int64"})
+
+    def in_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            if len(batch):
+                batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+                whole = _span_starts(batch)[-1]  # the last span may go on
+                rest = batch.iloc[whole:]
+                if whole:
+                    yield turns(batch.iloc[:whole])
+        if rest is not None:
+            yield turns(rest)
 
     # Only conversations of several spans need their cuts worked out.
     whole = Window.partitionBy("conversation")
@@ -172,5 +197,6 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
     tables = long.groupBy(*key).applyInPandas(table, "conversation string, span long, table array<double>")
     fixed = tables.groupBy("conversation").applyInPandas(cuts, "conversation string, span long, before int, last int")
     ready = lines.join(spans, key).join(fixed, key, "left").fillna(-1, ["before", "last"])
-    found = ready.groupBy(*key).applyInPandas(turns, "conv_id long, turn long, part int, role string, text string")
+    ordered = ready.repartition(*key).sortWithinPartitions(*key, "turn", "tie", "line")
+    found = ordered.mapInPandas(in_spans, "conv_id long, turn long, part int, role string, text string")
     return found.withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>\n")))
