@@ -2,27 +2,28 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 The words around each find are then weighed over the whole corpus: normalised
-pointwise mutual information says how strongly a word reveals the very value
-it stands beside (1: the two never occur apart).  Words above a threshold, a
-name beside its owner's address for instance, count as personal data there too.
+pointwise mutual information says how strongly a word reveals the value it
+stands beside (1: the two never occur apart).  Words above a threshold, a name
+beside its owner's address for instance, count as personal data near
+such values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_recon.llm.contamination import count_terms
 from ledger_recon.llm.shards import number_rows
-from ledger_recon.llm.staging import staged
+from ledger_recon.llm.staging import BROADCAST_BYTES, small_blocks, staged
 
 DISCLOSURE = 0.9
-MIN_DOCUMENTS = 3
 # Words are weighed in this many characters before and after a value.
 NEAR_CHARACTERS = 48
 CONTEXT_WORD = r"[\p{L}\p{M}]{3,}+"
+NAME = r"^\p{Lu}.*\p{Ll}"
 SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
@@ -65,12 +66,13 @@ def _luhn(digits: Column) -> Column:
                        F.lit(0), lambda a, x: a + F.coalesce(x, F.lit(0)))
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
+def matches(text: Column, pattern: str | Column, kind: str) -> Column:
     """Leftmost non-overlapping matches in order, as structs (start, end, kind, value); code points, end exclusive.
 
     A match starts after all earlier matches and the text between them.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
     return F.aggregate(
@@ -93,68 +95,91 @@ def personal_data(text: Column) -> Column:
 
 
 def _words_near(text: Column, span: Column) -> Column:
-    """Whole words close to ``span``, with their places in the text."""
+    """Whole words close to ``span``, as written."""
     first = F.greatest(F.lit(0), span.start - NEAR_CHARACTERS)
-    before, after = F.substr(text, first + 1, span.start - first), F.substr(text, span.end + 1, F.lit(NEAR_CHARACTERS))
+    # A word that the window may cut is left out.
+    before = F.substr(text, first + 1, span.start - first)
+    after = F.substr(text, span.end + 1, F.lit(NEAR_CHARACTERS))
+    return F.array_distinct(F.concat(
+        F.regexp_extract_all(before, F.lit(rf"(?<=[^\p{{L}}\p{{M}}]){CONTEXT_WORD}"), F.lit(0)),
+        F.regexp_extract_all(after, F.lit(rf"{CONTEXT_WORD}(?=[^\p{{L}}\p{{M}}])"), F.lit(0))))
 
-    def placed(side: Column, pattern: str, at: Column) -> Column:
-        return F.transform(matches(side, pattern, "term"), lambda w: F.struct(
-            F.lower(w.value).alias("term"), (w.start + at).alias("start"), (w.end + at).alias("end")))
 
-    # A word that the window may cut is left out.
-    return F.concat(placed(before, rf"(?<=[^\p{{L}}\p{{M}}]){CONTEXT_WORD}", first),
-                    placed(after, rf"{CONTEXT_WORD}(?=[^\p{{L}}\p{{M}}])", span.end))
+def _entities(span: Column) -> Column:
+    """What a find stands for: the value however it is written and, for an address, its owner at any host."""
+    value = F.lower(span.value)
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return F.when(span.kind == "email", F.array(value, F.concat(F.substring_index(value, "@", 1), F.lit("@")))).otherwise(
+        F.array(F.when(span.kind == "ip", value).otherwise(digits)))
 
 
 def disclosed(with_term: Column, total: int) -> Column:
-    """Normalised pointwise mutual information of a word and a value, from the documents that hold one or both.
+    """Normalised pointwise mutual information of a word and an entity, from the documents that hold one or both.
 
-    Reads the columns together and with_value; 1 means that the two never occur apart.
+    Reads the columns together and with_entity; 1 means that the two never occur
+    apart.  One more document that holds both is assumed, which steadies the
+    estimate where there are few.
     """
-    chance = F.col("together") / F.lit(float(max(total, 1)))
-    shared = F.log(F.col("together") * F.lit(float(total)) / (with_term * F.col("with_value")))
+    together = F.col("together") + 1
+    chance = together / F.lit(float(max(total, 1)))
+    shared = F.log(together * F.lit(float(total)) / ((with_term + 1) * (F.col("with_entity") + 1)))
     return F.when(chance >= 1, 0.0).otherwise(shared / -F.log(chance))
 
 
 def revealing_terms(numbered: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
-    """Per row_number, the places of words that reveal a value beside them: ``terms`` (start, end, kind, value).
+    """The words (term) that reveal a value which they stand beside somewhere.
 
-    Counts cover all documents.  A pair must occur in at least three documents
-    and in more than one wording around the value, so copies alone prove nothing.
+    Counts cover all documents.  Rare words stand beside a value by chance, so a
+    word must do so in more than one wording, be written like a name, or be part
+    of the owner's address.
     """
     found = numbered.withColumn("spans", personal_data(F.col("text"))).where(F.size("spans") > 0)
     near = staged(found.select("row_number", F.explode("spans").alias("span"), "text").select(
-        "row_number", "span.value", _words_near(F.col("text"), F.col("span")).alias("words"),
+        "row_number", F.explode(_entities(F.col("span"))).alias("entity"), _words_near(F.col("text"), F.col("span")).alias("words"),
         F.xxhash64(F.substr("text", F.greatest(F.lit(1), F.col("span.start") + 1 - NEAR_CHARACTERS), F.least(F.lit(NEAR_CHARACTERS), "span.start")),
                    F.substr("text", F.col("span.end") + 1, F.lit(NEAR_CHARACTERS))).alias("wording")), "near-personal-data")
-    pairs = near.select("row_number", "value", "wording",
-                        F.explode("words").alias("word")).select("row_number", "value", "wording", "word.*")
-    together = (pairs.groupBy("term", "value", "row_number").agg(F.min("wording").alias("low"), F.max("wording").alias("high"))
-                .groupBy("term", "value").agg(F.count("*").alias("together"), F.min("low").alias("low"), F.max("high").alias("high"))
-                .where((F.col("together") >= MIN_DOCUMENTS) & (F.col("low") != F.col("high"))))
-    values = near.select("value", "row_number").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    beside = pairs.select("term", "row_number").distinct().groupBy("term").agg(F.count("*").alias("beside"))
-    total = numbered.count()
-    # A word is at least as common as it is beside any value, which rules out most words before the corpus is counted.
-    candidates = staged(together.join(values, "value").join(beside, "term").where(
-        disclosed(F.col("beside"), total) >= threshold).select("term", "value", "together", "with_value"), "revealing-candidates")
-    words = numbered.select(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("words"))
-    terms = count_terms(words, candidates.select("term").distinct())
-    revealing = candidates.join(terms, "term").where(disclosed(F.col("count"), total) >= threshold).select("term", "value")
-    return pairs.join(revealing, ["term", "value"]).groupBy("row_number").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"), F.col("term").alias("value")))).cast(SPAN).alias("terms"))
+    pairs = near.select("row_number", "entity", "wording", F.explode("words").alias("word")).withColumn("term", F.lower("word"))
+    named = F.col("word").rlike(NAME) | (F.col("entity").contains("@") & F.substring_index("entity", "@", 1).contains(F.col("term")))
+    together = (pairs.groupBy("term", "entity", "row_number").agg(
+        F.min("wording").alias("low"), F.max("wording").alias("high"), F.max(named).alias("named"))
+        .groupBy("term", "entity").agg(F.count("*").alias("together"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("named").alias("named"))
+        .where(F.col("named") | (F.col("low") != F.col("high"))))
+    entities = near.select("entity", "row_number").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    candidates = staged(together.join(entities, "entity").select("term", "together", "with_entity"), "revealing-candidates")
+    counts = numbered.select(F.explode(_distinct_words(F.col("text"))).alias("term")).groupBy("term").count()
+    return candidates.join(counts, "term").where(disclosed(F.col("count"), numbered.count()) >= threshold).select("term").distinct()
+
+
+def _distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+"))
+
+
+def _rows_with(numbered: DataFrame, terms: DataFrame) -> DataFrame:
+    """(row_number, found): which of ``terms`` each document holds, for those that hold any."""
+    words = numbered.select("row_number", F.explode(_distinct_words(F.col("text"))).alias("term"))
+    return reduce(DataFrame.unionByName, (words.join(F.broadcast(part), "term") for part in small_blocks(terms, "term"))).groupBy(
+        "row_number").agg(F.array_sort(F.collect_set("term")).alias("found"))
 
 
 def with_personal_data(documents: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """``documents`` with ``spans``: pattern finds by kind and place, then revealing words by place.
 
-    Null and empty texts have no spans.  Documents are told apart by row, so
-    null and repeated ids are fine.  An input column named spans is replaced.
+    A revealing word is marked near personal data.  Null and empty texts have no
+    spans.  Documents are told apart by row, so null and repeated ids are fine.
+    An input column named spans is replaced.
     """
     numbered, _ = number_rows(documents.drop("spans"), "__row")
-    terms = staged(revealing_terms(numbered.select(F.col("__row").alias("row_number"), "text"), threshold), "revealing-terms")
-    return numbered.join(terms.withColumnRenamed("row_number", "__row"), "__row", "left").withColumn(
-        "spans", F.concat(personal_data(F.coalesce("text", F.lit(""))), F.coalesce("terms", F.array().cast(SPAN)))).drop("__row", "terms")
+    texts = numbered.select(F.col("__row").alias("row_number"), "text")
+    terms = staged(revealing_terms(texts, threshold), "revealing-terms")
+    found = staged(_rows_with(texts, terms).select(F.col("row_number").alias("__row"), F.col("found").alias("__found")), "revealed-rows")
+    size = found.agg(F.sum(F.octet_length(F.concat_ws(" ", "__found")) + 64)).first()[0] or 0
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])(?:"), F.concat_ws("|", "__found"), F.lit(r")(?![\p{L}\p{M}])"))
+    apart = lambda word: ~F.exists("spans", lambda s: (s.start < word.end) & (word.start < s.end)) & F.exists(
+        "spans", lambda s: (s.start - NEAR_CHARACTERS <= word.start) & (word.end <= s.end + NEAR_CHARACTERS))
+    words = F.when(F.col("__found").isNotNull(), F.filter(matches(F.col("text"), pattern, "term"), apart))
+    return (numbered.join(F.broadcast(found) if size <= BROADCAST_BYTES else found, "__row", "left")
+            .withColumn("spans", personal_data(F.coalesce("text", F.lit(""))))
+            .withColumn("spans", F.concat("spans", F.coalesce(words, F.array().cast(SPAN)))).drop("__row", "__found"))
 
 
 def disclosure_report(documents: DataFrame) -> DataFrame:
