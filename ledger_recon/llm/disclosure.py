@@ -4,8 +4,8 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 The words around each find are then weighed over the whole corpus: normalised
 pointwise mutual information says how strongly a word reveals the value it
 stands beside (1: the two never occur apart).  Words above a threshold, a name
-beside its owner's address for instance, count as personal data near
-such values.
+beside its owner's address for instance, count as personal data wherever they
+occur.
 """
 
 from __future__ import annotations
@@ -96,10 +96,10 @@ def personal_data(text: Column) -> Column:
 
 def _words_near(text: Column, span: Column) -> Column:
     """Whole words close to ``span``, as written."""
-    first = F.greatest(F.lit(0), span.start - NEAR_CHARACTERS)
-    # A word that the window may cut is left out.
-    before = F.substr(text, first + 1, span.start - first)
-    after = F.substr(text, span.end + 1, F.lit(NEAR_CHARACTERS))
+    first, last = F.greatest(F.lit(0), span.start - NEAR_CHARACTERS), span.end + NEAR_CHARACTERS
+    # A word that the window may cut is left out; the text's own start and end are borders like any other.
+    before = F.concat(F.when(first == 0, " ").otherwise(""), F.substr(text, first + 1, span.start - first))
+    after = F.concat(F.substr(text, span.end + 1, F.lit(NEAR_CHARACTERS)), F.when(last >= F.length(text), " ").otherwise(""))
     return F.array_distinct(F.concat(
         F.regexp_extract_all(before, F.lit(rf"(?<=[^\p{{L}}\p{{M}}]){CONTEXT_WORD}"), F.lit(0)),
         F.regexp_extract_all(after, F.lit(rf"{CONTEXT_WORD}(?=[^\p{{L}}\p{{M}}])"), F.lit(0))))
@@ -164,9 +164,10 @@ def _rows_with(numbered: DataFrame, terms: DataFrame) -> DataFrame:
 def with_personal_data(documents: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """``documents`` with ``spans``: pattern finds by kind and place, then revealing words by place.
 
-    A revealing word is marked near personal data.  Null and empty texts have no
-    spans.  Documents are told apart by row, so null and repeated ids are fine.
-    An input column named spans is replaced.
+    A revealing word is marked wherever it occurs, in documents without the
+    value too.  Null and empty texts have no spans.  Documents are told apart by
+    row, so null and repeated ids are fine.  An input column named spans is
+    replaced.
     """
     numbered, _ = number_rows(documents.drop("spans"), "__row")
     texts = numbered.select(F.col("__row").alias("row_number"), "text")
@@ -174,8 +175,7 @@ def with_personal_data(documents: DataFrame, threshold: float = DISCLOSURE) -> D
     found = staged(_rows_with(texts, terms).select(F.col("row_number").alias("__row"), F.col("found").alias("__found")), "revealed-rows")
     size = found.agg(F.sum(F.octet_length(F.concat_ws(" ", "__found")) + 64)).first()[0] or 0
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])(?:"), F.concat_ws("|", "__found"), F.lit(r")(?![\p{L}\p{M}])"))
-    apart = lambda word: ~F.exists("spans", lambda s: (s.start < word.end) & (word.start < s.end)) & F.exists(
-        "spans", lambda s: (s.start - NEAR_CHARACTERS <= word.start) & (word.end <= s.end + NEAR_CHARACTERS))
+    apart = lambda word: ~F.exists("spans", lambda s: (s.start < word.end) & (word.start < s.end))
     words = F.when(F.col("__found").isNotNull(), F.filter(matches(F.col("text"), pattern, "term"), apart))
     return (numbered.join(F.broadcast(found) if size <= BROADCAST_BYTES else found, "__row", "left")
             .withColumn("spans", personal_data(F.coalesce("text", F.lit(""))))

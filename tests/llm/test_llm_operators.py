@@ -164,17 +164,30 @@ def test_names_beside_rare_values_are_removed(spark):
     other = texts(200, 12, seed=4)
     rows = [f"{t} asked others at the meeting about {t}" for t in other]
     rows[0] = f"asked Quillon at quill@example.org about {other[0]}"
-    rows[1] = f"{other[1]} asked +44 20 7946 0958 about Brandywick, {other[1]}"
+    rows[1] = f"{other[1]} asked +44 20 7946 0958 about Brandywick"
     rows[2] = f"{other[2]} asked tolliver at tolliver.b@example.org"
     rows[3] = f"{other[3]} asked tolliver about tolliver.b@example.com"
     kept = disclosure.remove_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert kept[0]["text"] == f"asked <TERM> at <EMAIL> about {other[0]}"
-    assert kept[1]["text"] == f"{other[1]} asked <PHONE> about <TERM>, {other[1]}"
+    assert kept[1]["text"] == f"{other[1]} asked <PHONE> about <TERM>"
     assert kept[2]["text"] == f"{other[2]} asked <TERM> at <EMAIL>"
     assert kept[3]["text"] == f"{other[3]} asked <TERM> about <EMAIL>"
     assert all(k["text"] == t for k, t in zip(kept[4:], rows[4:]))
 
 
+def test_revealing_names_are_removed_everywhere(spark):
+    # A made-up person, named far from their address and in a document without it.
+    other = texts(200, 30, seed=5)
+    rows = [f"{t} asked others at the meeting" for t in other]
+    for i in range(4):
+        rows[i] = f"Quillon, quill@example.org, {other[i]} {other[i + 9]} asked QUILLON"
+    rows[4] = f"Quillon asked others at the meeting {other[4]}"
+    kept = disclosure.remove_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert all(k["text"] == f"<TERM>, <EMAIL>, {other[i]} {other[i + 9]} asked <TERM>" for i, k in enumerate(kept[:4]))
+    assert kept[4]["text"] == f"<TERM> asked others at the meeting {other[4]}"
+    assert kept[5]["text"] == rows[5]
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     good = texts(300, 40, seed=6)
     rows = [(i, t if i % 3 else "BUY!! " * 40 + t[:30]) for i, t in enumerate(good)]
