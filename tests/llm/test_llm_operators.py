@@ -232,6 +232,13 @@ def test_shared_passages_are_found_through_edits(spark):
     assert found[0]["start"] <= 1 and 88 <= found[0]["end"] <= 92 and found[0]["first_start"] in (150, 151)
 
 
+def test_a_long_chain_out_of_reach_hides_no_near_one():
+    first, second = np.arange(0, 150, 3), np.concatenate([np.arange(250, 290, 3), np.arange(291, 330, 3)])
+    place = np.concatenate([first, second])
+    other = np.concatenate([first, second + (second > 290)])  # one word more in the second passage
+    assert sorted(len(c) for c in passages.best_chains(place, other)) == [len(second), len(first)]
+
+
 def test_piece_ids_equal_the_library_and_decode_exactly(spark):
     from sentencepiece import SentencePieceProcessor
 
