@@ -239,6 +239,19 @@ def test_a_long_chain_out_of_reach_hides_no_near_one():
     assert sorted(len(c) for c in passages.best_chains(place, other)) == [len(second), len(first)]
 
 
+def test_edited_passages_are_found(spark):
+    pick, rows = random.Random(12), []
+    own = texts(240, 40, seed=13)
+    for i, passage in enumerate(texts(120, 60, seed=14)):
+        edited = passage.split()
+        for at in pick.sample(range(1, 59), (3, 6, 9)[i % 3]):
+            edited[at] = f"new{pick.randrange(10**6)}"
+        rows += [f"{own[2 * i]} {passage}", f"{' '.join(edited)} {own[2 * i + 1]}"]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_doc_id"]) for r in found} <= {(i + 1, i) for i in range(0, 240, 2)}
+    assert len({r["doc_id"] for r in found}) >= 114
+
+
 def test_piece_ids_equal_the_library_and_decode_exactly(spark):
     from sentencepiece import SentencePieceProcessor
 
