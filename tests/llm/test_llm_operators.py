@@ -232,6 +232,13 @@ def test_shared_passages_are_found_through_edits(spark):
     assert found[0]["start"] <= 1 and 88 <= found[0]["end"] <= 92 and found[0]["first_start"] in (150, 151)
 
 
+def test_passages_meet_a_document_that_holds_all_of_them(spark):
+    own, passage = texts(4, 60, seed=10), texts(1, 60, seed=11)[0].split()
+    rows = [f"{own[0]} {' '.join(passage[:45])}", f"{' '.join(passage[15:])} {own[1]}", f"{own[2]} {' '.join(passage)}", f"{' '.join(passage)} {own[3]}"]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["start"], r["end"], r["first_doc_id"], r["first_start"]) for r in found] == [(3, 0, 60, 2, 60)]
+
+
 def test_a_long_chain_out_of_reach_hides_no_near_one():
     first, second = np.arange(0, 150, 3), np.concatenate([np.arange(250, 290, 3), np.arange(291, 330, 3)])
     place = np.concatenate([first, second])
