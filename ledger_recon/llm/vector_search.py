@@ -21,8 +21,6 @@ SCALE = 256
 # Cells keep this many leading bits of the largest component in their block.
 CELL_BITS = 5
 BLOCK_ROWS = 8_192
-# Scaled components beyond this are held at it, which keeps scores inside 64 bits.
-LARGEST = 1 << 26
 BLOCK_FIELDS = ("block long, dims int, shift int, ids binary, cells binary, exact binary, "
                 "query_places binary, queries binary")
 FOUND_FIELDS = "query_block long, query_place int, query_id long, vec_id long, score long"
@@ -38,7 +36,10 @@ def pack_blocks(vectors: DataFrame) -> DataFrame:
         def block(dims: int) -> pd.DataFrame:
             nonlocal made
             ids, parts, asks = zip(*waiting.pop(dims))
-            exact = np.clip(np.floor(np.stack(parts) * SCALE), -LARGEST, LARGEST).astype(np.int32)
+            scaled = np.floor(np.stack(parts) * SCALE)
+            if np.abs(scaled).max() >= 2.0**63:
+                raise OverflowError("a vector's component does not fit into 64 bits")
+            exact = scaled.astype(np.int64)
             shift = max(0, int(np.abs(exact).max()).bit_length() - CELL_BITS)
             asked = np.flatnonzero(asks).astype(np.int32)
             made += 1
@@ -58,6 +59,16 @@ def pack_blocks(vectors: DataFrame) -> DataFrame:
     return vectors.mapInPandas(pack, BLOCK_FIELDS)
 
 
+def scores_of(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of 64-bit integers; fails if one does not fit into 64 bits."""
+    scores = vectors @ query
+    for i in np.flatnonzero(np.abs(vectors.astype(np.float64)) @ np.abs(query.astype(np.float64)) >= 2.0**62):
+        score = sum(int(x) * int(y) for x, y in zip(vectors[i], query))
+        if not -(2**63) <= score < 2**63:
+            raise OverflowError("a score does not fit into 64 bits")
+    return scores
+
+
 def best_in_block(queries: np.ndarray, cells: np.ndarray, shift: int, exact: np.ndarray,
                   ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, the places and scores of its best ``k`` vectors (ties: smaller id).
@@ -67,9 +78,9 @@ def best_in_block(queries: np.ndarray, cells: np.ndarray, shift: int, exact: np.
     q, width = queries.astype(np.float64), 1 << shift
     low = width * (q @ cells.T.astype(np.float64)) + (width - 1) * np.minimum(q, 0).sum(1)[:, None]
     spread = (width - 1) * np.abs(q).sum(1)
-    slack = 1e-12 * np.abs(low).max(initial=0)  # rounding of very large sums
+    slack = 2.0**-50 * (q.shape[1] + 8) * np.abs(q).sum(1) * (width << CELL_BITS)  # rounding of very large sums
     for n in range(len(q)):
-        bound = low[n] + spread[n] + slack
+        bound = low[n] + spread[n] + slack[n]
         left = len(bound)
         if own[n] >= 0:
             bound[own[n]], left = -np.inf, left - 1
@@ -80,7 +91,7 @@ def best_in_block(queries: np.ndarray, cells: np.ndarray, shift: int, exact: np.
             chunk = min(chunk, left)
             take = np.argpartition(-bound, chunk - 1)[:chunk]
             places = np.append(places, take)
-            scores = np.append(scores, exact[take].astype(np.int64) @ queries[n].astype(np.int64))
+            scores = np.append(scores, scores_of(exact[take], queries[n]))
             best = np.lexsort((ids[places], -scores))[:k]
             places, scores = places[best], scores[best]
             bound[take] = -np.inf
@@ -96,7 +107,8 @@ def top_k(vectors: DataFrame, k: int, is_query: Column, id_column: str = "vec_id
     candidate, rows with the same id or the same vector included; ties go to
     the smaller id.  Null and empty vectors, vectors with a null or non-finite
     component and rows without an id take no part, and vectors of different
-    lengths are never compared.  An empty table gives an empty result.
+    lengths are never compared.  An empty table gives an empty result.  A score
+    that doesn't fit into 64 bits is an error.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -115,7 +127,7 @@ def top_k(vectors: DataFrame, k: int, is_query: Column, id_column: str = "vec_id
             for p in batch.itertuples():
                 ids, places = np.frombuffer(p.ids, np.int64), np.frombuffer(p.query_places, np.int32)
                 asked = np.frombuffer(p.query_ids, np.int64)[places]
-                exact, queries = (np.frombuffer(x, np.int32).reshape(-1, p.dims) for x in (p.exact, p.queries))
+                exact, queries = (np.frombuffer(x, np.int64).reshape(-1, p.dims) for x in (p.exact, p.queries))
                 cells = np.frombuffer(p.cells, np.int8).reshape(-1, p.dims)
                 own = places if p.block == p.query_block else np.full(len(places), -1)
                 for n, (at, scores) in enumerate(best_in_block(queries, cells, p.shift, exact, ids, own, k)):

@@ -125,6 +125,16 @@ def test_top_k_matches_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_large_components_are_ranked_exactly(spark):
+    rows = [(0, [1e6, 1.0]), (1, [3e5, 0.0]), (2, [4e5, 0.0]), (3, [5e5, -2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.top_k(table, 3, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [
+        (3, 65536 * (5 * 10**11 - 2)), (2, 65536 * 4 * 10**11), (1, 65536 * 3 * 10**11)]
+    with pytest.raises(OverflowError):
+        vector_search.scores_of(np.array([[2**40, 0]]), np.array([2**40, 1]))
+
+
 def test_benchmark_phrases_are_found_in_place(spark):
     item = "Alpha bravo charlie delta echo foxtrot golf hotel india juliet kilo lima"
     documents = spark.createDataFrame([
