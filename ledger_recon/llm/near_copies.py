@@ -219,7 +219,7 @@ def near_copy_report(documents: DataFrame) -> DataFrame:
 
 def keep_first_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with only the first row of each group of near copies."""
-    later = staged(near_copy_groups(documents).withColumn(
-        "first", F.min("row").over(Window.partitionBy("component"))).where("row != first").select("row"), "later-copies")
+    # A group's component is its smallest row.
+    later = staged(near_copy_groups(documents).where("row != component").select("row"), "later-copies")
     name = "__row"
     return number_rows(documents, name)[0].join(later.withColumnRenamed("row", name), name, "left_anti").drop(name)

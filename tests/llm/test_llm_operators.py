@@ -135,6 +135,21 @@ def test_large_components_are_ranked_exactly(spark):
         vector_search.scores_of(np.array([[2**40, 0]]), np.array([2**40, 1]))
 
 
+def test_first_copies_stay_without_gathering_groups(spark, monkeypatch):
+    plans, write = {}, near_copies.staged
+
+    def noted(table, job):
+        plans[job] = table._jdf.queryExecution().optimizedPlan().toString()
+        return write(table, job)
+
+    monkeypatch.setattr(near_copies, "staged", noted)
+    base = texts(3, 60, seed=15)
+    rows = [(i, base[i % 3] + (f" end{i}" if i > 5 else "")) for i in range(12)]
+    kept = near_copies.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+    assert "windowspecdefinition(component" not in plans["later-copies"]
+
+
 def test_benchmark_phrases_are_found_in_place(spark):
     item = "Alpha bravo charlie delta echo foxtrot golf hotel india juliet kilo lima"
     documents = spark.createDataFrame([
