@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledger_recon.llm import (
     contamination,
     disclosure,
+    infilling,
+    main_text,
     near_copies,
     packing,
     passages,
@@ -17,6 +19,7 @@ from ledger_recon.llm import (
     quality,
     shards,
     transcripts,
+    vector_codes,
     vector_search,
 )
 
@@ -79,3 +82,23 @@ def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
 def packed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as packed rows of byte-level token ids."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four one-byte codes, with its error."""
+    return vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def infilling_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rewritten for infilling, with digests of the output and of the text restored from it."""
+    rewritten = infilling.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return rewritten.select(
+        "doc_id", F.col("n_units").alias("n"), "form",
+        F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
