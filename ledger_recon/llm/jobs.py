@@ -74,9 +74,10 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """SentencePiece ids of every document; the model lies in ``tokenizer_dir``, or else TOKENIZER_DIR."""
+    """SentencePiece ids of every document, decoded again as a check; the model lies in ``tokenizer_dir``, or else TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pieces.with_piece_ids(_table(spark, tables_dir, "documents"), pieces.PieceModel.load(os.path.join(folder, PIECE_MODEL)))
+    model = pieces.PieceModel.load(os.path.join(folder, PIECE_MODEL))
+    return pieces.with_piece_ids(_table(spark, tables_dir, "documents"), model)
 
 
 def packed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

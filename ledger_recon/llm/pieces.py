@@ -16,12 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_recon.llm.batches import small_slices
+
 SPACE = "▁"
-# Texts encoded together: more share more words, and take more memory.
-BATCH_TEXTS = 4_000
+# Bytes of text encoded together: more share more words, and take more memory.
+BATCH_BYTES = 2 << 20
+# Longer words are cut where no piece can join two characters.
+LONG_WORD = 24
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNITS = re.compile(" +[^ ]*")
 
@@ -65,6 +70,24 @@ def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (hashes * np.uint64(0xBF58476D1CE4E5B9) + _spread(codes + 1)) ^ (hashes >> np.uint64(29))
 
 
+class SeenWords:
+    """The ids of words encoded so far; it starts anew once it has grown large."""
+
+    MOST_IDS = 1 << 20
+
+    def __init__(self):
+        self.number: dict[str, int] = {}
+        self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, words: list[str], ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.starts, self.sizes = np.append(self.starts, starts + len(self.ids)), np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, ids)
+
+    def trimmed(self) -> SeenWords:
+        return self if len(self.ids) < self.MOST_IDS else SeenWords()
+
+
 class PieceModel:
     """A SentencePiece vocabulary: ``pieces`` and ``scores`` by id, with byte pieces such as <0x0A>."""
 
@@ -83,6 +106,8 @@ class PieceModel:
         self.merges = all(s == int(s) for s in ranked) and len(set(ranked)) == len(ranked)
         if self.merges:
             self._learn_merges(usable)
+        joined = {p[i:i + 2] for p in usable for i in range(len(p) - 1)}
+        self.joinable = np.array(sorted(ord(a) << 32 | ord(b) for a, b in joined), np.int64)
         self.text = [bytes([int(p[3:5], 16)]) if i in set(self.bytes) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
 
     @classmethod
@@ -150,6 +175,24 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the bounds of each; a word has a space mark at its start only."""
+        if not any(len(w) > LONG_WORD for w in words):
+            return self._encode_parts(words)
+        parts, bounds = [], [0]
+        for word in words:
+            parts += self.parts(word) if len(word) > LONG_WORD else [word]
+            bounds.append(len(parts))
+        ids, at = self._encode_parts(parts)
+        return ids, at[bounds]
+
+    def parts(self, word: str) -> list[str]:
+        """A word cut between characters that stand side by side in no piece; its encoding is that of the parts in a row."""
+        codes = np.frombuffer(word.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+        pairs = codes[:-1] << 32 | codes[1:]
+        at = np.minimum(np.searchsorted(self.joinable, pairs), len(self.joinable) - 1)
+        cuts = (np.flatnonzero(self.joinable[at] != pairs) + 1).tolist() if len(self.joinable) else range(1, len(word))
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+
+    def _encode_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(w) for w in words], np.int64)
         order = np.argsort(lengths, kind="stable")
         ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
@@ -236,25 +279,29 @@ class PieceModel:
                 i += 1
         return [self.space_runs[r] for r in [most] * (count // most) + runs]
 
-    def encode_all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_all(self, texts: list[str | None], seen: SeenWords | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each; they are those of the model's own library.
 
         A null text has no ids.  A space mark in the text itself (U+2581) is
         spelled out in bytes, so that decoding gives back exactly the same text.
+        Words in ``seen`` aren't encoded again; new ones are added to it.
         """
+        seen = SeenWords() if seen is None else seen
         units = [_UNITS.findall(" " + t) if t else [] for t in texts]
         every = [u for text in units for u in text]
-        known = {u: i for i, u in enumerate(dict.fromkeys(every))}
-        ids, bounds = self.encode_words([SPACE + u.lstrip(" ").replace(SPACE, "") for u in known])
+        new = [u for u in dict.fromkeys(every) if u not in seen.number]
+        ids, bounds = self.encode_words([SPACE + u.lstrip(" ").replace(SPACE, "") for u in new])
         starts, sizes = bounds[:-1].copy(), np.diff(bounds)
         extra, size = [ids], len(ids)
-        for u in [u for u in known if u[1:2] == " " or SPACE in u]:
-            own = self._spelled(u, ids[starts[known[u]]:][:sizes[known[u]]])
-            starts[known[u]], sizes[known[u]] = size, len(own)
-            extra.append(own)
-            size += len(own)
-        which = np.fromiter(map(known.__getitem__, every), np.int64, len(every))
-        flat, at = _gathered(np.concatenate(extra), starts[which], sizes[which])
+        for i, u in enumerate(new):
+            if u[1:2] == " " or SPACE in u:
+                own = self._spelled(u, ids[bounds[i]:bounds[i + 1]])
+                starts[i], sizes[i] = size, len(own)
+                extra.append(own)
+                size += len(own)
+        seen.add(new, np.concatenate(extra), starts, sizes)
+        which = np.fromiter(map(seen.number.__getitem__, every), np.int64, len(every))
+        flat, at = _gathered(seen.ids, seen.starts[which], seen.sizes[which])
         return flat, at[np.cumsum([0, *map(len, units)])]
 
     def _spelled(self, unit: str, ids: np.ndarray) -> np.ndarray:
@@ -280,23 +327,29 @@ class PieceModel:
         """The text of ``ids``, without the space mark that every text starts with."""
         return b"".join([self.text[i] for i in ids])[1:].decode("utf-8", "replace")
 
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The UTF-8 texts of many lists of ids; null for null."""
+        spelled = pa.ListArray.from_arrays(ids.offsets, pa.array(self.text, pa.binary()).take(ids.values), mask=ids.is_null())
+        return pc.binary_replace_slice(pc.binary_join(spelled, b""), 0, 1, b"")
+
 
-def with_piece_ids(documents: DataFrame, model: PieceModel, name: str = "ids") -> DataFrame:
-    """Per document: doc_id, ``name`` (its piece ids), n_ids, and whether they decode to the very text.
+def with_piece_ids(documents: DataFrame, model: PieceModel, name: str = "ids", *, checked: bool = True) -> DataFrame:
+    """Per document: doc_id, ``name`` (its piece ids) and n_ids; if ``checked``, also whether they decode to the very text.
 
     A null text has null ids; an empty one has none.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(start, BATCH_TEXTS) for b in batches for start in range(0, len(b), BATCH_TEXTS)):
-            texts = batch["text"].to_pylist()
-            ids, bounds = model.encode_all(texts)
-            exact = [None if t is None else model.decode(ids[a:b]) == t for t, a, b in zip(texts, bounds, bounds[1:])]
-            missing = np.array([t is None for t in texts], bool)
+        seen = SeenWords()
+        for batch in small_slices(batches, "text", BATCH_BYTES):
+            texts, seen = batch["text"], seen.trimmed()
+            ids, bounds = model.encode_all(texts.to_pylist(), seen)
+            missing = texts.is_null().to_numpy(zero_copy_only=False)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32(), mask=np.append(missing, False)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], lists, pa.array(np.diff(bounds), pa.int64(), mask=missing), pa.array(exact, pa.bool_())],
-                ["doc_id", name, "n_ids", "decodes"])
+            columns = {"doc_id": batch["doc_id"], name: lists, "n_ids": pa.array(np.diff(bounds), pa.int64(), mask=missing)}
+            if checked:
+                columns["decodes"] = pc.equal(model.decode_all(lists), texts.cast(pa.binary()))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encode, f"doc_id long, `{name}` array<int>, n_ids long, decodes boolean")
+        encode, f"doc_id long, `{name}` array<int>, n_ids long" + ", decodes boolean" * checked)
