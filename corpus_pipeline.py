@@ -38,7 +38,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document becomes its SentencePiece ids; the model lies in the folder TOKENIZER_DIR."""
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return pieces.with_piece_ids(docs, model)
+    return pieces.with_piece_ids(docs, model, checked=False)
 
 
 STAGES = [
