@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _PICK = "_pick"
 _HIT = "_hit"
+_BLANK, _OWN, _DEALT = "_blank", "_own_key", "_dealt_key"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -36,13 +37,41 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return picked.select(*keys, *[F.col(f"{_PICK}.{v}").alias(v) for v in values])
 
 
-def lookup_left_join(left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str) -> DataFrame:
+def _join_blanks_apart(left: DataFrame, left_key: Column, lookup: DataFrame, lookup_key: str,
+                       *, null_matches: bool) -> DataFrame:
+    """Left join to a look-up with one row per key; blank keys don't meet in one task.
+
+    Feeds leave many order numbers blank.  Such rows take the look-up's one
+    blank row (one for '' and one for null) from a broadcast.  In the join of
+    all other keys they carry made-up keys that match nothing and are dealt
+    evenly over the tasks by the rows' own content.
+    """
+    def same(a: Column, b: Column) -> Column:
+        return a.eqNullSafe(b) if null_matches else a == b
+
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blank = F.coalesce(left_key, F.lit("")) == ""
+    dealt = F.concat(F.lit("\0"), F.pmod(F.xxhash64(*left.columns), F.lit(tasks)).cast("string"))
+    keyed = left.withColumns({_BLANK: blank, _OWN: left_key, _DEALT: F.when(blank, dealt).otherwise(left_key)})
+    few = lookup.where(F.coalesce(F.col(lookup_key), F.lit("")) == "")
+    few = F.broadcast(few.select(*[F.col(c).alias(f"_blank{c}") for c in few.columns]))
+    joined = (keyed.join(lookup, keyed[_DEALT] == lookup[lookup_key], "left")
+              .join(few, keyed[_BLANK] & same(keyed[_OWN], F.col(f"_blank{lookup_key}")), "left"))
+    return joined.select(*[left[c] for c in left.columns],
+                         *[F.when(F.col(_BLANK), F.col(f"_blank{c}")).otherwise(lookup[c]).alias(c)
+                           for c in lookup.columns])
+
+
+def lookup_left_join(left: DataFrame, lookup: DataFrame, left_key: str, lookup_key: str,
+                     *, often_blank: bool = False) -> DataFrame:
     """Left join of ``left`` to a look-up holding one row per ``lookup_key``.
 
-    Spark broadcasts the look-up when it is small.  Otherwise the join shuffles,
-    and adaptive execution splits the rows of a hot key (a blank order number,
-    say) over many tasks.  Every left row appears exactly once.
+    Spark broadcasts the look-up when it is small and shuffles both sides
+    otherwise.  Say ``often_blank`` where the key is missing from many rows.
+    Every left row appears exactly once.
     """
+    if often_blank:
+        return _join_blanks_apart(left, F.col(left_key), lookup, lookup_key, null_matches=False)
     return left.join(lookup, F.col(left_key) == F.col(lookup_key), "left")
 
 
@@ -70,16 +99,14 @@ def first_match_left_join(left: DataFrame, right: DataFrame, left_key: Column |
     reduced = pick_per_key(slim, [rkey], [F.col(f"_ord{i}") for i in range(len(order))],
                            list(columns)).withColumn(_HIT, F.lit(True))
     renamed = reduced.select(rkey, _HIT, *[F.col(c).alias(f"_r_{c}") for c in columns])
-    lk = _as_col(left_key)
-    cond = lk.eqNullSafe(renamed[rkey]) if null_matches else lk == renamed[rkey]
-    joined = left.join(renamed, cond, "left")
+    joined = _join_blanks_apart(left, _as_col(left_key), renamed, rkey, null_matches=null_matches)
     hit = F.col(_HIT).isNotNull()
     out = []
     for c in left.columns:
         if c in columns:
-            out.append(F.when(hit, F.col(f"_r_{c}")).otherwise(left[c]).alias(c))
+            out.append(F.when(hit, F.col(f"_r_{c}")).otherwise(F.col(c)).alias(c))
         else:
-            out.append(left[c])
+            out.append(F.col(c))
     out += [F.col(f"_r_{c}").alias(c) for c in columns if c not in left.columns]
     if match_flag:
         out.append(hit.cast("int").alias(match_flag))

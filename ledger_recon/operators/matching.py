@@ -97,11 +97,11 @@ def receipt_sales_match(receipts: DataFrame, sales_orders: DataFrame,
                         order_col: str = "order_no") -> DataFrame:
     """Add ``moveorder_short`` (the sales move order, unsplit, or MISSING_MO) and ``join_match``.
 
-    Blank order numbers are the likely hot key here; see ``lookup_left_join``.
+    Many receipts have no order number; see ``lookup_left_join``.
     """
     lookup = sales_moveorder_by_order(sales_orders).withColumn("_hit", F.lit(True))
     keyed = receipts.withColumn("_receipt_order", text(order_col))
-    joined = lookup_left_join(keyed, lookup, "_receipt_order", "_order_key")
+    joined = lookup_left_join(keyed, lookup, "_receipt_order", "_order_key", often_blank=True)
     joined = joined.drop("_receipt_order")
     hit = F.col("_hit").isNotNull()
     return (joined

@@ -81,13 +81,11 @@ def current_prices(store: DataFrame, clock: dt.datetime, *, across_runs: bool =
     return latest_rows(store, keys, eligible).select(*CURRENT_PRICE_COLUMNS)
 
 
-def prices_for_date(current: DataFrame, history: DataFrame | None, day: dt.date) -> DataFrame:
-    """Price rows of exactly one pricing date from current prices plus history; not as-of."""
-    out = current.where(F.col("pricing_date") == F.lit(day)).select(*CURRENT_PRICE_COLUMNS)
-    if history is not None:
-        out = out.unionByName(
-            history.where(F.col("pricing_date") == F.lit(day)).select(*CURRENT_PRICE_COLUMNS))
-    return out
+def prices_for_date(current: DataFrame, history: DataFrame, *days: dt.date) -> DataFrame:
+    """Price rows of exactly the given pricing dates, from current prices plus history; not as-of."""
+    asked = F.col("pricing_date").isin(*days)
+    return (current.where(asked).select(*CURRENT_PRICE_COLUMNS)
+            .unionByName(history.where(asked).select(*CURRENT_PRICE_COLUMNS)))
 
 
 NESTED_ATTRIBUTES = ("min", "pin", "long_desc", "room", "room_two", "trading_category",

@@ -480,7 +480,10 @@ SELECT {cols} FROM price_store s JOIN latest l ON {on} AND s.created_ts = l.ts
 
 CURRENT_PRICES = _current_prices(["pricing_date", "sku", "correlation_id"])
 CURRENT_PRICES_ACROSS_RUNS = _current_prices(["pricing_date", "sku"])
-PRICES_ON_DATE = f"SELECT * FROM ({CURRENT_PRICES}) WHERE pricing_date = DATE '2026-05-04'"
+PRICES_ON_DATES = f"""
+SELECT * FROM (SELECT * FROM ({CURRENT_PRICES}) UNION ALL SELECT {_PRICE_COLS} FROM price_archive)
+WHERE pricing_date IN (DATE '2026-04-29', DATE '2026-05-27')
+"""
 
 
 def _strict(keys: list[str], category: str, order: str) -> str:

@@ -142,9 +142,9 @@ def current_prices_across_runs(spark: SparkSession, tables_dir: str,
 
 def prices_for_date(spark: SparkSession, tables_dir: str,
                     settings: ReportSettings = STANDING) -> DataFrame:
-    """Price rows of the configured pricing date (no price history table is kept here)."""
-    current = current_prices(spark, tables_dir, settings)
-    return versions.prices_for_date(current, None, settings.price_date)
+    """Price rows of the configured pricing dates, from current prices and price history."""
+    return versions.prices_for_date(current_prices(spark, tables_dir, settings),
+                                    read_table(spark, tables_dir, "price_archive"), *settings.price_dates)
 
 
 def nested_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ class ReportSettings:
     # Date range of the analyst reports.
     report_start: dt.date = dt.date(2026, 5, 1)
     report_end: dt.date = dt.date(2026, 6, 14)
-    # Pricing date of the single-date price query.
-    price_date: dt.date = dt.date(2026, 5, 4)
+    # Pricing dates whose price rows are asked for.
+    price_dates: tuple[dt.date, ...] = (dt.date(2026, 4, 29), dt.date(2026, 5, 27))
     # The two stored runs compared line by line.
     diff_earlier: dt.date = dt.date(2026, 6, 2)
     diff_later: dt.date = dt.date(2026, 6, 9)

@@ -111,6 +111,8 @@ ON s.pricing_date = l.pricing_date AND s.sku = l.sku AND s.correlation_id = l.co
 CREATE OR REPLACE TEMPORARY FUNCTION prices_for_date(price_date DATE)
 RETURNS TABLE RETURN
 SELECT {price_cols} FROM current_prices() WHERE pricing_date = price_date
+UNION ALL
+SELECT {price_cols} FROM price_archive WHERE pricing_date = price_date
 """,
         _strict_report("report_moveorder_variance", ["depot_category", "moveorder_short"],
                        ["moveorder_short"]),
@@ -195,7 +197,7 @@ FROM weekly w LEFT JOIN weekly p ON p.depot_id = w.depot_id AND date_add(p.week,
 
 def register_sql_functions(spark: SparkSession, ledger_store: DataFrame,
                            ledger_archive: DataFrame, price_store: DataFrame,
-                           clock: dt.datetime | None = None) -> None:
+                           price_archive: DataFrame, clock: dt.datetime | None = None) -> None:
     """Register the stored tables as temporary views and create the table functions.
 
     ``clock`` pins "now" for the current-version views; by default they use
@@ -204,6 +206,7 @@ def register_sql_functions(spark: SparkSession, ledger_store: DataFrame,
     ledger_store.createOrReplaceTempView("ledger_store")
     ledger_archive.createOrReplaceTempView("ledger_archive")
     price_store.createOrReplaceTempView("price_store")
+    price_archive.createOrReplaceTempView("price_archive")
     for statement in function_statements(clock):
         spark.sql(statement)
 
@@ -213,6 +216,7 @@ def sql_table_functions(spark: SparkSession, tables_dir: str,
     """Register the SQL functions over the stored tables and call the category summary."""
     register_sql_functions(spark, read_table(spark, tables_dir, "ledger_store"),
                            read_table(spark, tables_dir, "ledger_archive"),
-                           read_table(spark, tables_dir, "price_store"), settings.clock)
+                           read_table(spark, tables_dir, "price_store"),
+                           read_table(spark, tables_dir, "price_archive"), settings.clock)
     return spark.sql("SELECT * FROM report_category_summary(:start_date, :end_date)",
                      args={"start_date": settings.report_start, "end_date": settings.report_end})

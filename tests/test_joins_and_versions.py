@@ -109,12 +109,38 @@ def test_hot_key_keeps_every_row_once(spark):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large look-up
     try:
-        shuffled = lookups.lookup_left_join(left, lookup, "key", "lkey").collect()
+        shuffled = lookups.lookup_left_join(left, lookup, "key", "lkey", often_blank=True).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert sorted(map(tuple, shuffled), key=repr) == plain
 
 
+def test_blank_order_numbers_are_spread_over_all_tasks(spark):
+    # Made-up receipts, nine in ten without an order number.
+    receipts = spark.range(4000).select(
+        F.when(F.col("id") % 10 > 0, "").otherwise(F.col("id").cast("string")).alias("order_no"),
+        F.col("id").cast("string").alias("lpc"))
+    sales = spark.range(3000).select(
+        F.when(F.col("id") < 5, "").otherwise(F.col("id").cast("string")).alias("sms_order_number"),
+        F.lit("60000001").alias("partno"), F.concat(F.lit("MM"), F.col("id")).alias("sordno_itm1"))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1",  # as with a large sales table
+               "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        matched = matching.receipt_sales_match(receipts, sales)
+        tasks = matched.groupBy(F.spark_partition_id()).count().collect()
+        got = {r["order_no"]: r["moveorder_short"] for r in matched.collect()}
+        first = lookups.first_match_left_join(receipts, sales, "order_no", "sms_order_number", ["sordno_itm1"])
+        most = max(r["count"] for r in first.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(r["count"] for r in tasks) < 1000 and most < 1000
+    assert got[""] == "MM0" and got["10"] == "MM10" and got["3990"] == "MISSING_MO"
+
+
 def test_pivot_takes_the_last_duplicate(spark):
     from ledger_recon.operators import stamping
 

@@ -15,14 +15,14 @@ from ledger_recon.operators.ledger import reconciliation_ledger
 
 
 def _rows(df):
-    return sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect())
+    return sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
 
 
 def test_sql_functions_agree_with_dataframe_reports(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     sql_functions.register_sql_functions(
         spark, read_table(spark, folder, "ledger_store"), read_table(spark, folder, "ledger_archive"),
-        read_table(spark, folder, "price_store"), STANDING.clock)
+        read_table(spark, folder, "price_store"), read_table(spark, folder, "price_archive"), STANDING.clock)
     args = {"s": STANDING.report_start, "e": STANDING.report_end}
     pairs = [
         ("SELECT * FROM report_category_summary(:s, :e)", report_jobs.report_category_summary),
@@ -36,6 +36,9 @@ def test_sql_functions_agree_with_dataframe_reports(spark, data_root):
     assert _rows(trend) == _rows(report_jobs.depot_variance_trend(spark, folder))
     for sql, job in pairs:
         assert _rows(spark.sql(sql, args=args)) == _rows(job(spark, folder)), sql
+    prices = [r for day in STANDING.price_dates
+              for r in _rows(spark.sql("SELECT * FROM prices_for_date(:day)", args={"day": day}))]
+    assert prices and sorted(prices, key=repr) == sorted(_rows(report_jobs.prices_for_date(spark, folder)), key=repr)
     current = spark.sql("SELECT * FROM current_ledger()")
     assert _rows(current) == _rows(report_jobs.current_ledger(spark, folder))
 
