@@ -175,6 +175,13 @@ def ledger_run_diff(store: DataFrame, earlier: dt.date, later: dt.date) -> DataF
     return per_line.select("record_date", "fingerprint", status.alias("status"))
 
 
+def runs_created_on(store: DataFrame, day: dt.date) -> DataFrame:
+    """The ids of all runs stored on a UTC day."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    created = F.col("created_ts")
+    return store.where((created >= F.lit(start)) & (created < F.lit(start + dt.timedelta(days=1)))).select("correlation_id").distinct()
+
+
 def closed_month_rows(store: DataFrame, clock: dt.datetime) -> DataFrame:
     """Stored ledger rows that left the current view at the month turn (valid before this month)."""
     return store.where(F.col("valid_from") < F.lit(month_start(clock)))

@@ -40,7 +40,8 @@ from ledger_recon.sinks.tables import (
     stored_schema,
     write_run,
 )
-from ledger_recon.sources.feeds import Feeds, read_feeds
+from ledger_recon.sources import submissions
+from ledger_recon.sources.feeds import Feeds, read_feeds, read_table
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,18 @@ class StoreLayout:
     def archive_log(self) -> StoredTable:
         return self._t("archive_log", "cutoff_date", ())
 
+    @property
+    def withdrawals(self) -> StoredTable:
+        return self._t("withdrawals", "withdrawn_on", ())
+
+    @property
+    def submissions(self) -> StoredTable:
+        return self._t("submissions", "submission_datetime", ("sku",))
+
+    @property
+    def refused_submissions(self) -> StoredTable:
+        return self._t("refused_submissions", "submission_datetime", ("file_name",))
+
     @property
     def work(self) -> str:
         return f"{self.root.rstrip('/')}/_work"
@@ -291,10 +304,36 @@ def _without_archived(spark: SparkSession, layout: StoreLayout, store: DataFrame
                       & (store["valid_from"] == log["_from"]), "left_anti")
 
 
+def withdraw_runs(spark: SparkSession, layout: StoreLayout, runs: DataFrame, on: dt.date) -> None:
+    """Withdraw faulty runs, given by ``correlation_id``: from now on all their stored rows read as INACTIVE.
+
+    The runs are entered in a log that every read of the stored ledger applies,
+    so each row stays as it was written.  A run already in the log isn't entered
+    again, and one that the store doesn't hold changes nothing.
+    """
+    create_table(spark, layout.withdrawals, T.StructType([
+        T.StructField("withdrawn_on", T.DateType()), T.StructField("correlation_id", T.StringType())]))
+    new = runs.select("correlation_id").where("correlation_id is not null").distinct()
+    if stored_schema(spark, layout.withdrawals).fields:
+        new = new.join(read_stored(spark, layout.withdrawals, ["correlation_id"]), "correlation_id", "left_anti")
+    append_rows(spark, layout.withdrawals, new.select(F.lit(on).alias("withdrawn_on"), "correlation_id"))
+
+
+def _with_withdrawals(spark: SparkSession, layout: StoreLayout, store: DataFrame) -> DataFrame:
+    """Stored ledger rows with the status INACTIVE where their run has been withdrawn."""
+    if not (schema := stored_schema(spark, layout.withdrawals)) or not schema.fields:
+        return store
+    log = read_stored(spark, layout.withdrawals, ["correlation_id"]).distinct().select(F.col("correlation_id").alias("_withdrawn"))
+    status = F.when(F.col("_withdrawn").isNotNull(), "INACTIVE").otherwise(F.col("record_status"))
+    return (store.join(log, F.col("correlation_id") == F.col("_withdrawn"), "left")
+            .withColumn("record_status", status).select(*store.columns))
+
+
 def current_store(spark: SparkSession, layout: StoreLayout,
                   columns: Sequence[str] = versions.STORED_LEDGER_COLUMNS) -> DataFrame:
-    """The stored ledger without the lines already archived to history."""
-    return _without_archived(spark, layout, read_stored(spark, layout.ledger, columns))
+    """The stored ledger as it stands: without lines archived to history, withdrawn runs INACTIVE."""
+    store = _without_archived(spark, layout, read_stored(spark, layout.ledger, columns))
+    return _with_withdrawals(spark, layout, store)
 
 
 def stored_ledger_for_dates(spark: SparkSession, layout: StoreLayout, clock: dt.datetime,
@@ -306,7 +345,36 @@ def stored_ledger_for_dates(spark: SparkSession, layout: StoreLayout, clock: dt.
     because a line's key includes its date.
     """
     store = read_stored_between(spark, layout.ledger, start, end, versions.STORED_LEDGER_COLUMNS)
-    store = _without_archived(spark, layout, store)
-    history = read_stored_between(spark, layout.ledger_history, start, end,
-                                  versions.STORED_LEDGER_COLUMNS)
+    store = _with_withdrawals(spark, layout, _without_archived(spark, layout, store))
+    history = _with_withdrawals(spark, layout, read_stored_between(
+        spark, layout.ledger_history, start, end, versions.STORED_LEDGER_COLUMNS))
     return versions.ledger_for_dates(versions.current_ledger(store, clock), history, start, end)
+
+
+SUBMISSION_COLUMNS = ("sku", "pricing_date", "room", "total", "total_case")
+
+
+def load_submissions(spark: SparkSession, files: DataFrame, layout: StoreLayout, run: RunContext,
+                     names: Sequence[str] = SUBMISSION_COLUMNS) -> DataFrame:
+    """Load delivered JSON files into the submissions table; files that don't fit are listed with the reason.
+
+    Loading again under the same run replaces that run's rows.  Returns the
+    run's rows as stored: ``names`` and the time of the run.
+    """
+    folder = f"{layout.work}/{run.run_id}/{uuid.uuid4().hex}/submissions"
+    submissions.read_submissions(files, names).write.parquet(folder)
+    read = spark.read.parquet(folder)
+    stamp = [F.lit(run.run_time).cast("timestamp").alias("submission_datetime"), F.lit(run.run_id).alias("correlation_id")]
+    rows = submissions.submission_rows(read, names).select(*names, *stamp)
+    refused = read.where("fault is not null").select("file_name", "fault", *stamp)
+    for table, written in ((layout.submissions, rows), (layout.refused_submissions, refused)):
+        create_table(spark, table, written.schema)
+        write_run(spark, table, written)
+    return (read_stored(spark, layout.submissions).where(F.col("correlation_id") == run.run_id)
+            .select(*names, "submission_datetime"))
+
+
+def json_submission_load(spark: SparkSession, tables_dir: str, settings: ReportSettings = STANDING) -> DataFrame:
+    """Load the delivered JSON price files into a fresh store."""
+    layout = StoreLayout(new_work_folder(spark, "json-submissions"))
+    return load_submissions(spark, read_table(spark, tables_dir, "json_docs"), layout, RunContext.pinned(settings.clock))
