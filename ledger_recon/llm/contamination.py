@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_recon.llm.shards import number_rows
+from ledger_recon.llm.shards import number_rows, with_fixed_rows
 from ledger_recon.llm.staging import small_blocks, staged
 
 PHRASE_WORDS = 10
@@ -117,5 +117,6 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark passage."""
-    found = staged(benchmark_matches(documents, benchmark).where("n_hit > 0").select("row_number"), "contaminated")
-    return number_rows(documents)[0].join(found, "row_number", "left_anti").drop("row_number")
+    documents, name = with_fixed_rows(documents, "decontaminated-documents"), "__row"
+    found = staged(benchmark_matches(documents, benchmark).where("n_hit > 0").select(F.col("row_number").alias(name)), "contaminated")
+    return number_rows(documents, name)[0].join(found, name, "left_anti").drop(name)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_recon.llm.components import components
-from ledger_recon.llm.shards import number_rows
+from ledger_recon.llm.shards import number_rows, with_fixed_rows
 from ledger_recon.llm.staging import BROADCAST_BYTES, staged
 from ledger_recon.llm.word_hashes import shingle_sets
 
@@ -219,6 +219,7 @@ def near_copy_report(documents: DataFrame) -> DataFrame:
 
 def keep_first_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with only the first row of each group of near copies."""
+    documents = with_fixed_rows(documents, "near-copy-documents")
     # A group's component is its smallest row.
     later = staged(near_copy_groups(documents).where("row != component").select("row"), "later-copies")
     name = "__row"

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledger_recon.llm.staging import staged
+
 ROUNDS = 6
 # Widths tried for the network's left half, to leave few numbers past n - 1.
 WIDTHS_TRIED = 1000
@@ -29,13 +31,8 @@ def number_rows(table: DataFrame, name: str = "row_number") -> tuple[DataFrame,
     checkpointed first, and its numbers follow the checkpoint's partitions.
     Only one row for each file or partition is shuffled.
     """
-    try:
-        placed = table.withColumns({"__part": F.col("_metadata.file_path"),
-                                    "__place": F.col("_metadata.row_index")})
-        whole = _part_sizes(placed).where("rows != last + 1").isEmpty()
-    except AnalysisException:  # not a scan of files
-        whole = False
-    if not whole:
+    placed = _in_files(table)
+    if placed is None:
         placed = table.checkpoint().withColumns({
             "__part": F.spark_partition_id(),
             "__place": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
@@ -47,6 +44,21 @@ def number_rows(table: DataFrame, name: str = "row_number") -> tuple[DataFrame,
     return numbered.drop("__part", "__place", "__start"), total
 
 
+def _in_files(table: DataFrame) -> DataFrame | None:
+    """``table`` with every row's file and place in it, or None where it isn't a scan of whole files."""
+    try:
+        placed = table.withColumns({"__part": F.col("_metadata.file_path"),
+                                    "__place": F.col("_metadata.row_index")})
+        return placed if _part_sizes(placed).where("rows != last + 1").isEmpty() else None
+    except AnalysisException:  # not a scan of files
+        return None
+
+
+def with_fixed_rows(table: DataFrame, job: str) -> DataFrame:
+    """The same rows in an order that lasts: numbering them again, with any columns, gives the same numbers."""
+    return staged(table, job) if _in_files(table) is None else table
+
+
 def _part_sizes(placed: DataFrame) -> DataFrame:
     return placed.groupBy("__part").agg(F.count("*").alias("rows"), F.max("__place").alias("last"))
 
