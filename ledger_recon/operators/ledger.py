@@ -224,7 +224,8 @@ def stage_feeds(feeds: Feeds, options: LedgerOptions = LedgerOptions()) -> DataF
     with_depots = with_depots.withColumn("depot_known", F.col("depot_category").isNotNull()
                                          | F.col("depot_name").isNotNull())
     if options.invoice_category_prefix:
-        keep = ((F.col("source_data_type") != NON_NFSI)
+        # An invoice of an unknown depot has no category yet: it is quarantined like any other row.
+        keep = ((F.col("source_data_type") != NON_NFSI) | ~F.col("depot_known")
                 | F.coalesce(F.col("depot_category").startswith(options.invoice_category_prefix),
                              F.lit(False)))
         with_depots = with_depots.where(keep)

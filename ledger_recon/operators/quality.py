@@ -6,7 +6,9 @@ their counts, so it stays small however large the feeds are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_recon.functions.cleansing import SENTINEL_DATE, clean_amount, clean_date, clean_quantity, text
@@ -120,3 +122,24 @@ def depot_category_conflicts(depots: DataFrame) -> DataFrame:
     )
     return (grouped.where((F.col("row_count") > 1) | (F.col("_odd") == 1))
             .select("depot_id", "row_count", "names", "categories"))
+
+
+def feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, delivered file and column: rows, blank cells, different values, values no other file has, and lengths.
+
+    Each file's cells are counted by value first, so a value is compared across
+    files once per file, however often it occurs.
+    """
+    cells = None
+    for feed, rows in feeds.items():
+        columns = [c for c in rows.columns if c != "source_file"]
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.nullif(F.col(c), F.lit("")).alias("value")) for c in columns])
+        own = rows.select(F.lit(feed).alias("feed"), "source_file", F.inline(pairs))
+        cells = own if cells is None else cells.unionByName(own)
+    by_value = cells.groupBy("feed", "column_name", "value", "source_file").agg(F.count("*").alias("cells"))
+    files = F.count("*").over(Window.partitionBy("feed", "column_name", "value"))
+    filled = F.col("value").isNotNull()
+    return (by_value.withColumn("files", files).groupBy("feed", "source_file", "column_name").agg(
+        F.sum("cells").alias("total_rows"), F.sum(F.when(filled, 0).otherwise(F.col("cells"))).alias("blank_cells"),
+        F.count("value").alias("distinct_values"), F.count(F.when(filled & (F.col("files") == 1), 1)).alias("new_values"),
+        F.min(F.char_length("value")).alias("min_length"), F.max(F.char_length("value")).alias("max_length")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_recon.operators import controls, restatement, revaluation, suggestions
+from ledger_recon.operators import controls, pricing, quality, restatement, revaluation, settlement, suggestions, versions
 from ledger_recon.plans import report_jobs, run_jobs
 from ledger_recon.plans.settings import STANDING, ReportSettings
 from ledger_recon.sources.feeds import read_feeds, read_table
@@ -40,3 +42,28 @@ def sales_dispatch_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
 def variance_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity and price effect of every ordered product's variance."""
     return controls.variance_attribution(report_jobs.built_ledger(spark, tables_dir))
+
+
+def fifo_settlement(spark: SparkSession, tables_dir: str, settings: ReportSettings = STANDING) -> DataFrame:
+    """Dispatched cases settled by received ones, first in, first out."""
+    return settlement.fifo_settlement(report_jobs.built_ledger(spark, tables_dir))
+
+
+def month_end_transit(spark: SparkSession, tables_dir: str, settings: ReportSettings = STANDING,
+                      first: dt.date = dt.date(2025, 1, 31), last: dt.date = dt.date(2026, 5, 31)) -> DataFrame:
+    """Goods in transit at every closed month end."""
+    return settlement.month_end_transit(run_jobs.reconciliation_ledger(spark, tables_dir, settings), first, last)
+
+
+def price_change_impact(spark: SparkSession, tables_dir: str, settings: ReportSettings = STANDING,
+                        new_date: dt.date = dt.date(2026, 5, 27)) -> DataFrame:
+    """What the latest price run changes in the cost of the year of dispatches before it."""
+    ledger = versions.ledger_for_dates(report_jobs.current_ledger(spark, tables_dir, settings), read_table(spark, tables_dir, "ledger_archive"),
+                                       versions.one_year_before(new_date), new_date - dt.timedelta(days=1))
+    return pricing.price_change_impact(report_jobs.current_prices_across_runs(spark, tables_dir, settings), ledger, new_date)
+
+
+def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every column of every delivered file."""
+    names = ("dispatches", "receipts_fresh", "receipts_frozen", "invoices", "sales_orders")
+    return quality.feed_profile({name: read_table(spark, tables_dir, name) for name in names})

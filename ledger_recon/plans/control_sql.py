@@ -129,3 +129,76 @@ SELECT sku, order_id, dq AS dispatched_quantity, CAST(dv AS DOUBLE) AS dispatche
        WHEN dq + rq < 0 THEN 'short' WHEN dq + rq > 0 THEN 'over' ELSE 'quantity_agrees' END AS cause
 FROM parts
 """
+
+FIFO_SETTLEMENT = f"""
+WITH daily AS (
+  SELECT depot_id, sku, source_data_type = 'PKRD' AS sent, record_date AS day,
+    sum(CASE WHEN source_data_type = 'PKRD' THEN -pkrd_quantity ELSE nfsi_quantity END) AS cases
+  FROM ({base.RECONCILIATION_LEDGER}) WHERE record_date <> DATE '2099-12-31'
+    AND CASE WHEN source_data_type = 'PKRD' THEN -pkrd_quantity ELSE nfsi_quantity END > 0 GROUP BY ALL),
+numbered AS (SELECT *, sum(cases) OVER (PARTITION BY depot_id, sku, sent ORDER BY day) AS b,
+               sum(cases) OVER (PARTITION BY depot_id, sku, sent) AS total FROM daily),
+d AS (SELECT depot_id, sku, day, b - cases AS a, b, total FROM numbered WHERE sent),
+r AS (SELECT depot_id, sku, day, b - cases AS a, b, total FROM numbered WHERE NOT sent),
+settled AS (SELECT d.depot_id, d.sku, d.day AS dispatch_date, r.day AS receipt_date, least(d.b, r.b) - greatest(d.a, r.a) AS cases
+            FROM d JOIN r ON d.depot_id = r.depot_id AND d.sku = r.sku AND d.a < r.b AND r.a < d.b),
+left_d AS (SELECT d.depot_id, d.sku, d.day, NULL, d.b - greatest(d.a, coalesce(t.total, 0)) AS cases
+           FROM d LEFT JOIN (SELECT DISTINCT depot_id, sku, total FROM r) t ON d.depot_id = t.depot_id AND d.sku = t.sku),
+left_r AS (SELECT r.depot_id, r.sku, NULL, r.day, r.b - greatest(r.a, coalesce(t.total, 0)) AS cases
+           FROM r LEFT JOIN (SELECT DISTINCT depot_id, sku, total FROM d) t ON r.depot_id = t.depot_id AND r.sku = t.sku)
+SELECT depot_id, sku, dispatch_date, receipt_date, CAST(cases AS BIGINT) AS cases
+FROM (FROM settled UNION ALL FROM left_d UNION ALL FROM left_r) WHERE cases > 0
+"""
+
+MONTH_END_TRANSIT = f"""
+WITH ledger AS ({base.RECONCILIATION_LEDGER}),
+ends AS (SELECT last_day(CAST(m AS DATE)) AS month_end FROM generate_series(DATE '2025-01-01', DATE '2026-05-01', INTERVAL 1 MONTH) t(m)),
+received AS (SELECT sku, order_id, min(record_date) AS received FROM ledger
+             WHERE source_data_type <> 'PKRD' AND coalesce(order_id, '') <> '' GROUP BY ALL)
+SELECT month_end, depot_id, CASE WHEN coalesce(d.order_id, '') = '' THEN 'no_order' WHEN received IS NULL THEN 'not_received'
+    ELSE 'received_later' END AS outcome,
+  count(*) AS dispatch_rows, CAST(sum(pkrd_quantity) AS BIGINT) AS quantity, CAST(sum(CAST(pkrd_value_tp AS DECIMAL(28,5))) AS DOUBLE) AS value
+FROM ends JOIN ledger d ON d.source_data_type = 'PKRD' AND d.record_date <= month_end
+LEFT JOIN received r ON r.sku = d.sku AND r.order_id = d.order_id
+WHERE received IS NULL OR received > month_end GROUP BY ALL
+"""
+
+_COMPONENTS = ("rm", "pack", "lab", "dist", "oh", "depot_loss", "total")
+PRICE_CHANGE_IMPACT = f"""
+WITH chosen AS (
+  SELECT * FROM ({base.CURRENT_PRICES_ACROSS_RUNS}) QUALIFY row_number() OVER (PARTITION BY sku, pricing_date ORDER BY correlation_id DESC,
+    {", ".join(f"{c}_case DESC" for c in _COMPONENTS)}, trading_category DESC) = 1),
+n AS (SELECT * FROM chosen WHERE pricing_date = DATE '2026-05-27'),
+o AS (SELECT * FROM chosen WHERE pricing_date < DATE '2026-05-27' QUALIFY row_number() OVER (PARTITION BY sku ORDER BY pricing_date DESC) = 1),
+sent AS (SELECT sku, -sum(pkrd_quantity) AS cases FROM ({base._ledger_range("2025-05-27", "2026-05-26")})
+         WHERE source_data_type = 'PKRD' GROUP BY sku),
+parts AS ({" UNION ALL ".join(f"""
+  SELECT n.trading_category, '{c}' AS component, coalesce(cases, 0) AS cases, coalesce(cases, 0) * CAST(o.{c}_case AS DECIMAL(18,8)) AS a,
+    coalesce(cases, 0) * CAST(n.{c}_case AS DECIMAL(18,8)) AS b FROM n JOIN o ON n.sku = o.sku LEFT JOIN sent s ON s.sku = n.sku""" for c in _COMPONENTS)})
+SELECT trading_category, component, count(*) AS skus, CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(a) AS DOUBLE) AS old_cost,
+  CAST(sum(b) AS DOUBLE) AS new_cost, CAST(sum(b) - sum(a) AS DOUBLE) AS cost_change
+FROM parts GROUP BY ALL
+"""
+
+
+def _profile(feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, source_file, name AS column_name, count(*) AS total_rows, count(*) FILTER (value = '') AS blank_cells,
+  count(DISTINCT value) FILTER (value <> '') AS distinct_values, count(DISTINCT value) FILTER (value <> '' AND files = 1) AS new_values,
+  CAST(min(length(value)) FILTER (value <> '') AS INTEGER) AS min_length, CAST(max(length(value)) FILTER (value <> '') AS INTEGER) AS max_length
+FROM (SELECT c.*, files FROM cells_{feed} c JOIN (SELECT name, value, count(DISTINCT source_file) AS files FROM cells_{feed} GROUP BY ALL) f
+      ON c.name = f.name AND c.value = f.value) GROUP BY ALL"""
+
+
+_PROFILED = ("dispatches", "receipts_fresh", "receipts_frozen", "invoices", "sales_orders")
+FEED_PROFILE = "WITH " + ", ".join(f"""
+cells_{f} AS (UNPIVOT (SELECT source_file, coalesce(COLUMNS(* EXCLUDE source_file), '') FROM {f}) ON * EXCLUDE source_file INTO NAME name VALUE value)"""
+                                   for f in _PROFILED) + " UNION ALL ".join(map(_profile, _PROFILED))
+
+_NEW_DEPOTS = """(SELECT depot_id, depot_name, depot_category FROM depots UNION ALL
+  SELECT x, 'Depot ' || x, CASE WHEN x IN (SELECT coalesce(customer_no, '') FROM invoices) THEN 'Non-NFSI' ELSE 'NFSI Fresh' END FROM (
+    SELECT coalesce(store, '') AS x FROM dispatches UNION SELECT right(coalesce(depot, ''), 3) FROM receipts_fresh
+    UNION SELECT right(coalesce(depot, ''), 3) FROM receipts_frozen UNION SELECT coalesce(customer_no, '') FROM invoices)
+  WHERE x NOT IN (SELECT depot_id FROM depots))"""
+RELEASED_LEDGER_ROWS = (base.RECONCILIATION_LEDGER.replace("FROM depots)", f"FROM {_NEW_DEPOTS})")
+                        .join(("SELECT * FROM (", ") WHERE depot_id NOT IN (SELECT depot_id FROM depots)")))

@@ -974,8 +974,7 @@ QUARANTINED_ROWS = "WITH " + _staged_feeds(True) + """
 SELECT source_data_type, source_file, record_date, sku, moveorder_short, lot_number, depot_id,
        order_id, qty_text AS quantity_text, value_text
 FROM sided
-WHERE NOT known AND (source_data_type <> 'Non-NFSI'
-                     OR starts_with(coalesce(depot_category, ''), 'Non-NFSI'))
+WHERE NOT known
 """
 
 DEPOT_WEEKLY_TREND = f"""

@@ -13,12 +13,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledger_recon.functions.keys import normalize_depot
 from ledger_recon.operators import pricing, summary, variance, versions
 from ledger_recon.operators.filters import resolve_window
 from ledger_recon.operators.ledger import (
@@ -41,7 +42,7 @@ from ledger_recon.sinks.tables import (
     write_run,
 )
 from ledger_recon.sources import submissions
-from ledger_recon.sources.feeds import Feeds, read_feeds, read_table
+from ledger_recon.sources.feeds import LEDGER_FEEDS, Feeds, FeedSpec, read_feeds, read_table
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,10 @@ class StoreLayout:
     def archive_log(self) -> StoredTable:
         return self._t("archive_log", "cutoff_date", ())
 
+    @property
+    def releases(self) -> StoredTable:
+        return self._t("releases", "released_on", ())
+
     @property
     def withdrawals(self) -> StoredTable:
         return self._t("withdrawals", "withdrawn_on", ())
@@ -185,6 +190,37 @@ def create_store(spark: SparkSession, layout: StoreLayout) -> None:
         create_table(spark, table, layout_only)
 
 
+def release_quarantine(spark: SparkSession, feeds: Feeds, layout: StoreLayout, run: RunContext,
+                       options: LedgerOptions = LedgerOptions()) -> DataFrame:
+    """Load feed rows that were held back, now that ``feeds.depots`` has their depots; the rows loaded.
+
+    They join the stored ledger under this run, and the depots released are
+    entered in a log beside the quarantine.  Running it again after a stop
+    replaces this run's own rows; a later run finds nothing left to release.
+    """
+    create_table(spark, layout.releases, T.StructType([
+        T.StructField("depot_id", T.StringType()), T.StructField("released_on", T.DateType()), T.StructField("correlation_id", T.StringType())]))
+    released = read_stored(spark, layout.releases).where(F.col("correlation_id") != run.run_id)
+    held = read_stored(spark, layout.quarantine, ["depot_id"]).distinct()
+    ready = (held.join(feeds.depots.select("depot_id").distinct(), "depot_id", "left_semi")
+             .join(released.select("depot_id"), "depot_id", "left_anti"))
+    folder = f"{layout.work}/{run.run_id}/{uuid.uuid4().hex}/released-depots"
+    ready.write.parquet(folder)
+    ready = spark.read.parquet(folder)
+
+    def of_ready_depots(spec: FeedSpec) -> DataFrame:
+        rows = feeds.of(spec)
+        return rows.join(ready, normalize_depot(spec) == ready["depot_id"], "left_semi")
+
+    own = replace(feeds, **{spec.table: of_ready_depots(spec) for spec in LEDGER_FEEDS})
+    staged = _stage(spark, own, layout, run, options)
+    write_run(spark, layout.ledger, audit_stamp(finish_ledger(staged.where(F.col("depot_known"))), run))
+    write_run(spark, layout.releases, ready.select(
+        "depot_id", F.lit(run.run_date).alias("released_on"), F.lit(run.run_id).alias("correlation_id")))
+    return (read_stored(spark, layout.ledger).where(F.col("correlation_id") == run.run_id)
+            .select(*versions.LEDGER_COLUMNS))
+
+
 def report_window_of(settings: ReportSettings) -> tuple[dt.date, dt.date]:
     """The resolved reporting window of a settings object."""
     return resolve_window(settings.window_start, settings.window_end, settings.today)

@@ -25,7 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_recon.operators.ledger import build_ledger
+from ledger_recon.operators.ledger import LEDGER_COLUMNS, build_ledger
+from ledger_recon.operators.stamping import RunContext
+from ledger_recon.plans.run_jobs import StoreLayout, create_store, run_reconciliation
+from ledger_recon.sinks.tables import read_stored
 from ledger_recon.sources.csv_lines import landing_rows, landing_schema
 from ledger_recon.sources.feeds import Feeds
 
@@ -97,10 +100,18 @@ def streamed_ledger(spark: SparkSession, folders: StreamFolders, schemas: dict,
     return build_ledger(bronze_feeds(spark, folders, schemas, depots, price_list)).ledger
 
 
-def streamed_quarantine(spark: SparkSession, folders: StreamFolders, schemas: dict,
-                        depots: DataFrame, price_list: DataFrame) -> DataFrame:
-    """Ingested rows held back because their depot is unknown."""
-    return build_ledger(bronze_feeds(spark, folders, schemas, depots, price_list)).quarantine
+def refresh_ledger(spark: SparkSession, folders: StreamFolders, schemas: dict, depots: DataFrame,
+                   price_list: DataFrame, layout: StoreLayout, run: RunContext) -> DataFrame:
+    """Store the ledger of all rows ingested so far as a run of its own, and quarantine rows of unknown depots.
+
+    Called after each trigger.  A refresh that stopped can be repeated with the
+    same ``run``: it replaces its own rows.  Returns the run's ledger as stored.
+    """
+    create_store(spark, layout)
+    feeds = bronze_feeds(spark, folders, schemas, depots, price_list)
+    run_reconciliation(spark, feeds, layout, run, (run.run_date, run.run_date), steps=("ledger", "quarantine"))
+    return (read_stored(spark, layout.ledger).where(F.col("correlation_id") == run.run_id)
+            .select(*LEDGER_COLUMNS))
 
 
 def start_landing_stream(spark: SparkSession, landing: str, schema, table_path: str,
