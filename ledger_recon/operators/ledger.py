@@ -65,6 +65,9 @@ class LedgerOptions:
     exclude_depot_prefix: str | None = "CSL"
     invoice_category_prefix: str | None = "Non-NFSI"
     drop_unknown_depots: bool = True
+    # Quarantine invoices of unknown customers too, so that they can be released later.
+    # Otherwise they are left out like invoices of another category.
+    hold_unknown_invoices: bool = False
 
 
 ALL_ROWS = LedgerOptions(None, None, None, drop_unknown_depots=False)
@@ -224,8 +227,8 @@ def stage_feeds(feeds: Feeds, options: LedgerOptions = LedgerOptions()) -> DataF
     with_depots = with_depots.withColumn("depot_known", F.col("depot_category").isNotNull()
                                          | F.col("depot_name").isNotNull())
     if options.invoice_category_prefix:
-        # An invoice of an unknown depot has no category yet: it is quarantined like any other row.
-        keep = ((F.col("source_data_type") != NON_NFSI) | ~F.col("depot_known")
+        keep = ((F.col("source_data_type") != NON_NFSI)
+                | (F.lit(options.hold_unknown_invoices) & ~F.col("depot_known"))
                 | F.coalesce(F.col("depot_category").startswith(options.invoice_category_prefix),
                              F.lit(False)))
         with_depots = with_depots.where(keep)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from ledger_recon.operators.ledger import reconciliation_ledger
+from ledger_recon.operators.ledger import LedgerOptions, reconciliation_ledger
 from ledger_recon.operators.stamping import RunContext
 from ledger_recon.plans import run_jobs
 from ledger_recon.session import new_work_folder
@@ -29,7 +29,8 @@ def test_release_completes_the_ledger_once(spark, monkeypatch):
     layout = run_jobs.StoreLayout(new_work_folder(spark, "test-release"))
     run_jobs.create_store(spark, layout)
     day = NOON.date()
-    run_jobs.run_reconciliation(spark, before, layout, RunContext.pinned(NOON), (day, day), steps=("ledger", "quarantine"))
+    run_jobs.run_reconciliation(spark, before, layout, RunContext.pinned(NOON), (day, day), steps=("ledger", "quarantine"),
+                                options=LedgerOptions(hold_unknown_invoices=True))
     assert read_stored(spark, layout.quarantine).count() == 4
 
     listed = [("236", "Old", "NFSI Fresh"), ("777", "New", "NFSI Fresh"), ("X01", "Customer", "Non-NFSI")]
