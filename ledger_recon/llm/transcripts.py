@@ -41,18 +41,22 @@ def transcript_lines(conversations: DataFrame) -> DataFrame:
     """The lines of (conv_id, turn, role, text) with what the model sees of them.
 
     Rows repeated in full count once.  A row without a conv_id is a conversation
-    of its own; a null turn comes first; a null text is one empty line.
+    of its own; a null turn comes first; a null text is one empty line.  Where
+    the row names its speaker (``given``), markers inside its text are just text.
     """
     rows = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").distinct()
     lines = rows.select("*", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "words"))
-    named = F.nullif(F.regexp_extract("words", MARKER, 1), F.lit(""))
-    marker = F.coalesce(_role_number(named), F.when(F.col("line") == 0, _role_number(F.col("role"))), F.lit(-1))
+    named = _role_number(F.nullif(F.regexp_extract("words", MARKER, 1), F.lit("")))
+    known = _role_number(F.col("role"))
+    given = F.coalesce(F.get(F.array(*map(F.lit, ROLES)), known), F.nullif(F.trim("role"), F.lit("")))
+    marker = F.when(given.isNull(), named).otherwise(known)
     text = F.regexp_replace("words", MARKER, "")
     last = F.right(F.rtrim(text), F.lit(1))
     return lines.select(
         F.coalesce(F.col("conv_id").cast("string"), F.concat(F.lit("row "), F.xxhash64("turn", "role", "text").cast("string"))).alias("conversation"),
-        F.floor(F.coalesce("turn", F.lit(0)) / SPAN_TURNS).alias("span"), "conv_id", "turn", "line", text.alias("text"),
-        marker.cast("int").alias("marker"), ((F.col("line") > 0) & _role_number(named).isNull()).alias("goes_on"),
+        F.floor(F.coalesce("turn", F.lit(0)) / SPAN_TURNS).alias("span"), "conv_id", "turn", "line", F.col("words").alias("text"), given.alias("given"),
+        F.coalesce(named, F.lit(-1)).cast("int").alias("named"), F.char_length(F.regexp_extract("words", MARKER, 0)).alias("named_size"),
+        F.coalesce(marker, F.lit(-1)).cast("int").alias("marker"), ((F.col("line") > 0) & (given.isNotNull() | named.isNull())).alias("goes_on"),
         F.least(F.lit(LENGTHS - 1), F.floor(F.log2(F.length(text) + 1))).cast("int").alias("length"),
         F.when(last == "?", 1).when(last.isin(".", "!"), 2).otherwise(0).alias("ending"),
         F.xxhash64("role", "text").alias("tie"))
@@ -135,8 +139,11 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
     """The turns of all conversations: conv_id, turn, part, role, text, rendered.
 
     Lines of one row with the same speaker form a turn, so a row that holds
-    several speakers gives several parts.  ``rendered`` is the turn between
-    role and end tags.  An empty table gives an empty result.
+    several speakers gives several parts.  A row that names its speaker is one
+    turn and keeps that role, also one the model doesn't know, such as ``tool``.
+    A speaker marker is taken off only where a turn of that speaker starts, so
+    no other word is lost.  ``rendered`` is the turn between role and end tags.
+    An empty table gives an empty result.
     """
     lines = transcript_lines(conversations).checkpoint()
     model = fit_speakers(lines)
@@ -168,12 +175,17 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
         last = np.where(lines["spans"] == 1, -1, lines["last"])
         role = np.concatenate([model.speakers(steps[i:j], seen[i:j], before[i], last[i])
                                for i, j in zip(starts, np.append(starts[1:], len(lines)))])
+        names = np.where(lines["given"].notna(), lines["given"], np.array(ROLES, object)[role])
         first = lines["line"].to_numpy() == 0
-        new = np.flatnonzero(first | np.append(True, role[1:] != role[:-1]))
+        new = np.flatnonzero(first | np.append(True, names[1:] != names[:-1]))
         text, place = lines["text"].tolist(), np.arange(len(new))
+        named, size = lines["named"].to_numpy(), lines["named_size"].to_numpy()
+        for i in new[named[new] >= 0]:
+            if ROLES[named[i]] == names[i]:
+                text[i] = text[i][size[i]:]
         return pd.DataFrame({
             "conv_id": lines["conv_id"].to_numpy()[new], "turn": lines["turn"].to_numpy()[new],
-            "part": place - np.maximum.accumulate(np.where(first[new], place, 0)), "role": [ROLES[r] for r in role[new]],
+            "part": place - np.maximum.accumulate(np.where(first[new], place, 0)), "role": names[new],
             "text": ["\n".join(text[i:j]) for i, j in zip(new, np.append(new[1:], len(lines)))],
         }).astype({"conv_id": "Int64", "turn": "Int64"})
 
