@@ -24,7 +24,7 @@ from ledger_recon.llm.batches import small_slices
 
 SPACE = "▁"
 # Bytes of text encoded together: more share more words, and take more memory.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 3 << 20
 # Longer words are cut where no piece can join two characters.
 LONG_WORD = 24
 _STEP = np.uint64(0x9E3779B97F4A7C15)
