@@ -10,6 +10,7 @@ join, so excluded rows are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -137,12 +138,12 @@ def invoice_stage(invoices: DataFrame) -> DataFrame:
     return _staged(invoices, INVOICES)
 
 
-def _parsed(staged: DataFrame) -> DataFrame:
+def _parsed(staged: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Each text cell parsed once: quantity, amount and (dispatches only) the two prices."""
     is_dispatch = F.col("source_data_type") == PKRD
     zero_price = F.lit(0).cast(PRICE)
     return staged.select(
-        "record_date", "source_data_type", "sku", "moveorder_short", "lot_number", "depot_id",
+        *carry, "record_date", "source_data_type", "sku", "moveorder_short", "lot_number", "depot_id",
         "depot_name", "depot_category", "order_id",
         is_dispatch.alias("_dispatch"),
         clean_quantity("quantity_text").alias("_qty"),
@@ -181,14 +182,14 @@ def fingerprint(record_date: Column, source_type: Column, sku_moveorder: Column,
     ), 256)
 
 
-def finish_ledger(staged: DataFrame) -> DataFrame:
-    """Turn staged, depot-enriched rows into the 22 ledger columns."""
-    valued = _sides(_parsed(staged))
+def finish_ledger(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Turn staged, depot-enriched rows into the 22 ledger columns, after the staged columns ``carry``."""
+    valued = _sides(_parsed(staged, carry))
     pv, nv, tp = F.col("_pkrd_value"), F.col("_nfsi_value"), F.col("_pkrd_value_tp")
     sku_mo = composite_key(F.col("sku"), F.col("moveorder_short"))
     sku_order = composite_key(F.col("sku"), F.col("order_id"))
     return valued.select(
-        "record_date", "source_data_type", "sku", "moveorder_short", "lot_number", "depot_id",
+        *carry, "record_date", "source_data_type", "sku", "moveorder_short", "lot_number", "depot_id",
         "depot_name", "depot_category",
         sku_mo.alias("sku_moveorder"),
         "order_id",

@@ -6,7 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_recon.operators import controls, pricing, quality, restatement, revaluation, settlement, suggestions, versions
+from ledger_recon.operators import (
+    controls,
+    pricing,
+    quality,
+    restatement,
+    revaluation,
+    settlement,
+    suggestions,
+    versions,
+    withdrawal,
+)
 from ledger_recon.plans import report_jobs, run_jobs
 from ledger_recon.plans.settings import STANDING, ReportSettings
 from ledger_recon.sources.feeds import read_feeds, read_table
@@ -67,3 +77,8 @@ def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of every column of every delivered file."""
     names = ("dispatches", "receipts_fresh", "receipts_frozen", "invoices", "sales_orders")
     return quality.feed_profile({name: read_table(spark, tables_dir, name) for name in names})
+
+
+def file_withdrawal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the ledger would lose without each delivered file."""
+    return withdrawal.file_withdrawal_impact(read_feeds(spark, tables_dir))

@@ -202,3 +202,48 @@ _NEW_DEPOTS = """(SELECT depot_id, depot_name, depot_category FROM depots UNION
   WHERE x NOT IN (SELECT depot_id FROM depots))"""
 RELEASED_LEDGER_ROWS = (base.RECONCILIATION_LEDGER.replace("FROM depots)", f"FROM {_NEW_DEPOTS})")
                         .join(("SELECT * FROM (", ") WHERE depot_id NOT IN (SELECT depot_id FROM depots)")))
+
+_SALES_KEYS = f"""
+sales AS (SELECT source_file AS f, sms_order_number AS o, sordno_itm1 AS m, coalesce(sms_order_number, '') AS order_key,
+            {base._composite("partno", "split_part(coalesce(sordno_itm1, ''), '/', 1)")} AS sku_mo FROM sales_orders)"""
+
+
+def _without_each_file(key: str, order: str) -> str:
+    """Per key and sales file that has it: the smallest row of all other files."""
+    return f"""(SELECT * FROM (
+  SELECT a.k, a.f, s.f AS other, s.o, s.m, row_number() OVER (PARTITION BY a.k, a.f ORDER BY {order}) AS n
+  FROM (SELECT DISTINCT {key} AS k, f FROM sales) a LEFT JOIN sales s ON s.{key} = a.k AND s.f <> a.f) WHERE n = 1)"""
+
+
+WITHDRAWN_FILES = f"""
+WITH ledger AS ({base.LEDGER_WITH_FILES}), {_SALES_KEYS},
+files AS ({" UNION ALL ".join(f"SELECT '{t}' AS feed, '{s}' AS source, source_file, count(*) AS feed_rows FROM {t} GROUP BY ALL"
+          for t, s in (("dispatches", "PKRD"), ("receipts_fresh", "NFSI Fresh"), ("receipts_frozen", "NFSI Frozen"),
+                       ("invoices", "Non-NFSI"), ("sales_orders", "")))}),
+lost AS (SELECT source_data_type AS source, source_file, count(*) AS lines, sum(quantity_variance) AS q,
+           sum(CAST(value_variance_tp AS DECIMAL(28,5))) AS v FROM ledger GROUP BY ALL),
+changed AS (
+  SELECT f, count(*) AS n FROM (
+    SELECT w.f FROM ledger l JOIN {_without_each_file("sku_mo", "s.o NULLS FIRST, s.m NULLS FIRST")} w
+      ON l.source_data_type = 'PKRD' AND l.sku_moveorder = w.k WHERE l.order_id IS DISTINCT FROM w.o
+    UNION ALL
+    SELECT w.f FROM ledger l JOIN {_without_each_file("order_key", "s.sku_mo, s.m NULLS FIRST")} w
+      ON l.source_data_type IN ('NFSI Fresh', 'NFSI Frozen') AND coalesce(l.order_id, '') = w.k
+    WHERE l.moveorder_short <> CASE WHEN w.other IS NULL THEN 'MISSING_MO' ELSE coalesce(w.m, '') END)
+  GROUP BY f)
+SELECT feed, source_file, feed_rows, coalesce(lines, 0) AS lines_lost, CAST(coalesce(q, 0) AS BIGINT) AS quantity_lost,
+  CAST(coalesce(v, 0) AS DOUBLE) AS value_lost, CASE WHEN feed = 'sales_orders' THEN coalesce(n, 0) ELSE 0 END AS lines_changed
+FROM files LEFT JOIN lost USING (source, source_file) LEFT JOIN changed ON f = source_file
+"""
+
+OVERDUE_CONSIGNMENTS = f"""
+WITH ledger AS (SELECT * FROM ({base.RECONCILIATION_LEDGER}) WHERE coalesce(order_id, '') <> ''),
+sent AS (SELECT sku, order_id, min(record_date) AS dispatch_date, substr(min(CAST(record_date AS VARCHAR) || depot_id), 11) AS depot_id,
+           sum(CAST(pkrd_value_tp AS DECIMAL(28,5))) AS value
+         FROM ledger WHERE source_data_type = 'PKRD' AND record_date <> DATE '2099-12-31' GROUP BY ALL),
+received AS (SELECT sku, order_id, min(record_date) AS receipt_date FROM ledger WHERE source_data_type <> 'PKRD' GROUP BY ALL)
+SELECT sku, order_id, depot_id, dispatch_date, dispatch_date + 14 AS due_date, receipt_date,
+  CASE WHEN receipt_date IS NULL THEN 'open' ELSE 'cleared' END AS status, CAST(value AS DOUBLE) AS value
+FROM sent LEFT JOIN received USING (sku, order_id)
+WHERE dispatch_date + 14 < DATE '2026-06-15' AND (receipt_date IS NULL OR receipt_date > dispatch_date + 14)
+"""

@@ -284,9 +284,9 @@ sided AS (
   FROM valued)"""
 
 
-def _ledger_select(where: str) -> str:
+def _ledger_select(where: str, also: str = "") -> str:
     return f"""
-SELECT record_date, source_data_type, sku, moveorder_short, lot_number, depot_id, depot_name,
+SELECT {also}record_date, source_data_type, sku, moveorder_short, lot_number, depot_id, depot_name,
        depot_category, sku_moveorder, order_id, sku_and_order,
        CAST(unit_p AS DOUBLE) AS pkrd_unit_price, CAST(case_p AS DOUBLE) AS pkrd_case_price,
        pkrd_quantity, CAST(pv AS DOUBLE) AS pkrd_value, CAST(tp AS DOUBLE) AS pkrd_value_tp,
@@ -304,6 +304,7 @@ _LEDGER_WHERE = ("WHERE known AND (source_data_type <> 'Non-NFSI' "
                  "OR starts_with(coalesce(depot_category, ''), 'Non-NFSI'))")
 
 RECONCILIATION_LEDGER = "WITH " + _staged_feeds(True) + _ledger_select(_LEDGER_WHERE)
+LEDGER_WITH_FILES = "WITH " + _staged_feeds(True) + _ledger_select(_LEDGER_WHERE, "source_file, ")
 LEDGER_ROWS = "WITH " + _staged_feeds(False) + _ledger_select("")
 LINE_VARIANCES = f"""
 SELECT source_data_type, pkrd_quantity, pkrd_value, pkrd_value_tp, nfsi_quantity, nfsi_value,

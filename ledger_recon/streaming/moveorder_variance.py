@@ -11,7 +11,7 @@ kept at keys that never change:
 
 Each is a streaming aggregation in update mode whose state lives in the
 state store (restart-safe through the checkpoint); every micro-batch writes
-the updated keys to a table partitioned by batch.  The report is then the
+the updated keys (see ``kept_state``).  The report is then the
 join of the (small) receipt sums with the current sales pick, unioned with
 the dispatch sums and summed per move order, so a late sales row moves a
 whole receipt group to its move order and transit flags flip accordingly.
@@ -20,9 +20,6 @@ No raw row is read twice and nothing is dropped for lateness.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,44 +44,12 @@ from ledger_recon.operators.variance import (
 )
 from ledger_recon.session import shared_folder
 from ledger_recon.sources.feeds import DISPATCHES, FRESH, RECEIPTS_FRESH
+from ledger_recon.streaming.kept_state import VarianceState, read_kept, start_kept_aggregate
 
 SUMS = ("total_pkrd_quantity", "total_pkrd_value_tp", "total_nfsi_quantity", "total_nfsi_value",
         "total_quantity_variance", "total_value_variance_tp")
 
 
-@dataclass(frozen=True)
-class VarianceState:
-    """Where the three kept aggregates are written and checkpointed."""
-
-    root: str
-
-    def table(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/_checkpoints/{name}"
-
-
-def _write_updates(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-    return write
-
-
-def start_kept_aggregate(updates: DataFrame, state: VarianceState, name: str,
-                         available_now: bool) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, writing each micro-batch's updated keys."""
-    writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(_write_updates(state.table(name)))
-              .option("checkpointLocation", state.checkpoint(name))
-              .queryName(f"kept_{name}"))
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime="15 minutes"))
-    return writer.start()
-
-
 def _money(col) -> F.Column:
     return F.sum(units(col))
 
@@ -136,11 +101,16 @@ def start_moveorder_variance_streams(spark: SparkSession, landing: dict[str, str
                               .alias("_k"), F.col("sordno_itm1")).alias("_p"))
             .groupBy("order_key").agg(F.min("_p").alias("_pick")))
 
-    return [start_kept_aggregate(dispatch_sums, state, "dispatch_sums", available_now),
-            start_kept_aggregate(receipt_sums, state, "receipt_sums", available_now),
-            start_kept_aggregate(pick, state, "sales_pick", available_now)]
+    return [start_kept_aggregate(updates, state, name, keys, available_now)
+            for updates, (name, keys) in zip((dispatch_sums, receipt_sums, pick), KEPT_KEYS.items())]
 
 
+# The kept aggregates and their keys.
+KEPT_KEYS = {
+    "dispatch_sums": ["depot_category", "moveorder_short"],
+    "receipt_sums": ["depot_category", "order_key"],
+    "sales_pick": ["order_key"],
+}
 # Schemas of the kept aggregates as written (batch_id is the partition column).
 KEPT_SCHEMAS = {
     "dispatch_sums": "depot_category string, moveorder_short string, pkrd_quantity bigint, "
@@ -151,30 +121,11 @@ KEPT_SCHEMAS = {
 }
 
 
-def _read_kept(spark: SparkSession, state: VarianceState, name: str) -> DataFrame:
-    """A kept aggregate's rows; none yet when no micro-batch has produced any."""
-    schema = KEPT_SCHEMAS[name]
-    try:
-        return spark.read.schema(schema).parquet(state.table(name))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in (err.getCondition() or ""):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's row from the latest micro-batch that updated it."""
-    last = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, [*keys, "batch_id"], "left_semi").drop("batch_id")
-
-
 def fresh_moveorder_groups(spark: SparkSession, state: VarianceState) -> DataFrame:
     """The Fresh move-order report's groups with unit totals and transit flags."""
-    dispatch = latest_per_key(_read_kept(spark, state, "dispatch_sums"),
-                       ["depot_category", "moveorder_short"])
-    receipts = latest_per_key(_read_kept(spark, state, "receipt_sums"), ["depot_category", "order_key"])
-    pick = latest_per_key(_read_kept(spark, state, "sales_pick"), ["order_key"]).withColumn(
-        "_hit", F.lit(True))
+    dispatch, receipts, pick = (read_kept(spark, state, name, KEPT_SCHEMAS[name], keys)
+                                for name, keys in KEPT_KEYS.items())
+    pick = pick.withColumn("_hit", F.lit(True))
     routed = receipts.join(pick, "order_key", "left").select(
         "depot_category",
         F.when(F.col("_hit"), text(F.col("_pick.sordno_itm1"))).otherwise(F.lit(MISSING_MO))

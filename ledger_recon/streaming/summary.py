@@ -16,7 +16,6 @@ then the batch rollup over the three reports' groups.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,12 +37,10 @@ from ledger_recon.operators.summary import summary_from_groups
 from ledger_recon.operators.variance import FROZEN_DEPOT_DATE, NON_NFSI_MOVEORDER
 from ledger_recon.session import shared_folder
 from ledger_recon.sources.feeds import DISPATCHES, FROZEN, NON_NFSI, RECEIPTS_FROZEN
+from ledger_recon.streaming.kept_state import VarianceState, read_kept, start_kept_aggregate
 from ledger_recon.streaming.moveorder_variance import (
-    VarianceState,
     fresh_moveorder_groups,
-    latest_per_key,
     report_groups,
-    start_kept_aggregate,
     start_moveorder_variance_streams,
 )
 
@@ -126,27 +123,17 @@ def start_summary_streams(spark: SparkSession, landing: dict[str, str], schemas:
         .unionByName(fz.select(*_sides(day_keys, F.col("_qty"), F.col("_val"), False))),
         day_keys)
 
-    return queries + [start_kept_aggregate(non_nfsi, state, "non_nfsi_sums", available_now),
-                      start_kept_aggregate(frozen, state, "frozen_sums", available_now)]
-
-
-def _read(spark: SparkSession, state: VarianceState, name: str) -> DataFrame:
-    """A kept aggregate's rows; none yet when no micro-batch has produced any."""
-    try:
-        return spark.read.schema(SUMMARY_KEPT[name]).parquet(state.table(name))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in (err.getCondition() or ""):
-            raise
-        return spark.createDataFrame([], SUMMARY_KEPT[name])
+    return queries + [start_kept_aggregate(non_nfsi, state, "non_nfsi_sums", mo_keys, available_now),
+                      start_kept_aggregate(frozen, state, "frozen_sums", day_keys, available_now)]
 
 
 def current_summary(spark: SparkSession, state: VarianceState) -> DataFrame:
     """The period summary (three category rows and the SUMMARY total) from the kept aggregates."""
     non_nfsi = report_groups(
-        latest_per_key(_read(spark, state, "non_nfsi_sums"), list(NON_NFSI_MOVEORDER.keys)),
+        read_kept(spark, state, "non_nfsi_sums", SUMMARY_KEPT["non_nfsi_sums"], NON_NFSI_MOVEORDER.keys),
         NON_NFSI_MOVEORDER)
     frozen = report_groups(
-        latest_per_key(_read(spark, state, "frozen_sums"), list(FROZEN_DEPOT_DATE.keys)),
+        read_kept(spark, state, "frozen_sums", SUMMARY_KEPT["frozen_sums"], FROZEN_DEPOT_DATE.keys),
         FROZEN_DEPOT_DATE)
     groups = fresh_moveorder_groups(spark, state).unionByName(non_nfsi).unionByName(frozen)
     return summary_from_groups(groups)
