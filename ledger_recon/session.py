@@ -47,7 +47,6 @@ def shared_folder(spark: SparkSession) -> str:
         # warehouse folder, which a cluster keeps on shared storage.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         folder = f"{warehouse}/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", folder)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -16,9 +16,7 @@ def spark() -> SparkSession:
     session = build_session("local[*]", 8)
     if not session.conf.get("spark.checkpoint.dir", None):
         # Unset in a bare test session: give it a folder of its own.
-        folder = tempfile.mkdtemp(prefix="ledger-recon-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledger-recon-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
