@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROW_IDS = 4_096
 BUFFER_IDS = 4_000_000
@@ -75,8 +76,9 @@ def best_fit(sizes: np.ndarray, room: int) -> list[list[int]]:
     return rows
 
 
-def pack(documents: Iterator[tuple[int | None, np.ndarray]], room: int, first_pack: int) -> Iterator[dict]:
-    """Packed rows of ``room`` 16-bit ids from (doc_id, ids)."""
+def pack(documents: Iterator[tuple[int | None, np.ndarray]], room: int, first_pack: int,
+         width: type = np.uint16) -> Iterator[dict]:
+    """Packed rows of ``room`` ids of one ``width`` from (doc_id, ids)."""
     parts: list[tuple[int | None, int, np.ndarray]] = []
     held = 0
 
@@ -85,7 +87,7 @@ def pack(documents: Iterator[tuple[int | None, np.ndarray]], room: int, first_pa
         for row in best_fit(np.array([len(p[2]) for p in parts], np.int64), room):
             chosen = [parts[i] for i in row]
             bounds = np.cumsum([0, *(len(p[2]) for p in chosen)]).tolist()
-            ids = np.full(room, PAD, np.uint16)
+            ids = np.full(room, PAD, width)
             ids[:bounds[-1]] = np.concatenate([p[2] for p in chosen])
             yield {"pack_id": first_pack, "ids": ids.tobytes(), "n_ids": bounds[-1], "cumulative_lengths": bounds,
                    "position_resets": bounds[:-1], "doc_ids": [p[0] for p in chosen], "part_starts": [p[1] for p in chosen]}
@@ -107,27 +109,34 @@ def byte_ids(text: str | None) -> np.ndarray:
     return np.append(data.astype(np.uint16) + FIRST_BYTE, np.uint16(END))
 
 
-def pack_documents(documents: DataFrame, room: int = ROW_IDS) -> DataFrame:
-    """Rows of ``room`` ids from the texts of ``documents``.
+def pack_documents(documents: DataFrame, room: int = ROW_IDS, ids_column: str | None = None) -> DataFrame:
+    """Rows of ``room`` ids from the texts of ``documents``, or from token ids in the array ``ids_column``.
 
     ``ids`` is one row of the id matrix, as little-endian 16-bit numbers, padded
     with 0 after n_ids.  Documents start at ``position_resets``, where positions
     count from 0 again; ``cumulative_lengths`` adds the end.  ``doc_ids`` and
     ``part_starts`` say which document, and from which of its ids on, each part
-    is.  Null and empty texts are packed as a lone end mark.
+    is.  Null and empty texts are packed as a lone end mark.  Given token ids are
+    packed as they are, as 32-bit numbers; documents without any take no room.
     """
+    width = np.uint32 if ids_column else np.uint16
+
+    def ids_of(value: pa.Scalar) -> np.ndarray:
+        if ids_column is None:
+            return byte_ids(value.as_py())
+        return value.values.to_numpy(zero_copy_only=False).astype(width) if value.is_valid else np.empty(0, width)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = ((d.as_py(), byte_ids(t.as_py())) for b in batches for d, t in zip(b["doc_id"], b["text"]))
+        texts = ((d.as_py(), ids_of(c)) for b in batches for d, c in zip(b["doc_id"], b["content"]))
         schema = pa.schema([("pack_id", pa.int64()), ("ids", pa.binary()), ("n_ids", pa.int32()),
                             ("cumulative_lengths", pa.list_(pa.int32())), ("position_resets", pa.list_(pa.int32())),
                             ("doc_ids", pa.list_(pa.int64())), ("part_starts", pa.list_(pa.int64()))])
         waiting = []
-        for row in pack(texts, room, TaskContext.get().partitionId() << 33):
+        for row in pack(texts, room, TaskContext.get().partitionId() << 33, width):
             waiting.append(row)
             if len(waiting) == 512:
                 yield pa.RecordBatch.from_pylist(waiting, schema)
                 waiting = []
         yield pa.RecordBatch.from_pylist(waiting, schema)
 
-    return documents.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(rows, PACKED_FIELDS)
+    return documents.select(F.col("doc_id").cast("long"), F.col(ids_column or "text").alias("content")).mapInArrow(rows, PACKED_FIELDS)

@@ -10,6 +10,7 @@ best k, and the best k of those are the answer.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,11 @@ SCALE = 256
 # Cells keep this many leading bits of the largest component in their block.
 CELL_BITS = 5
 BLOCK_ROWS = 8_192
+QUERIES_AT_ONCE = 512
 BLOCK_FIELDS = ("block long, dims int, shift int, ids binary, cells binary, exact binary, "
-                "query_places binary, queries binary")
+                "query_places binary, query_ids binary, queries binary")
+# Queries of many blocks together; ``homes`` are the blocks they come from.
+QUERY_FIELDS = "dims int, homes binary, query_places binary, query_ids binary, queries binary"
 FOUND_FIELDS = "query_block long, query_place int, query_id long, vec_id long, score long"
 
 
@@ -41,11 +45,11 @@ def pack_blocks(vectors: DataFrame) -> DataFrame:
                 raise OverflowError("a vector's component does not fit into 64 bits")
             exact = scaled.astype(np.int64)
             shift = max(0, int(np.abs(exact).max()).bit_length() - CELL_BITS)
-            asked = np.flatnonzero(asks).astype(np.int32)
+            asked = np.flatnonzero(asks)
             made += 1
             return pd.DataFrame([(made, dims, shift, np.array(ids, np.int64).tobytes(),
                                   (exact >> shift).astype(np.int8).tobytes(), exact.tobytes(),
-                                  asked.tobytes(), exact[asked].tobytes())],
+                                  asked.tobytes(), np.array(ids, np.int64)[asked].tobytes(), exact[asked].tobytes())],
                                 columns=[f.split()[0] for f in BLOCK_FIELDS.split(", ")])
 
         for batch in batches:
@@ -59,6 +63,31 @@ def pack_blocks(vectors: DataFrame) -> DataFrame:
     return vectors.mapInPandas(pack, BLOCK_FIELDS)
 
 
+def pack_queries(blocks: DataFrame) -> DataFrame:
+    """The queries of all blocks in full blocks of their own, so that few pairs of blocks need to meet."""
+    asking = blocks.where(F.length("queries") > 0).select("block", "dims", "query_places", "query_ids", "queries")
+    count = (asking.agg(F.sum(F.length("query_places"))).first()[0] or 0) // 8
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: dict[int, list[tuple[bytes, ...]]] = {}
+
+        def joined(dims: int) -> pd.DataFrame:
+            return pd.DataFrame([(dims, *(b"".join(part) for part in zip(*waiting.pop(dims))))],
+                                columns=[f.split()[0] for f in QUERY_FIELDS.split(", ")])
+
+        for batch in batches:
+            for row in batch.itertuples():
+                home = np.full(len(row.query_places) // 8, row.block, np.int64).tobytes()
+                held = waiting.setdefault(row.dims, [])
+                held.append((home, row.query_places, row.query_ids, row.queries))
+                if sum(len(h[0]) for h in held) >= 8 * BLOCK_ROWS:
+                    yield joined(row.dims)
+        for dims in list(waiting):
+            yield joined(dims)
+
+    return asking.repartition(max(1, ceil(count / BLOCK_ROWS))).mapInPandas(pack, QUERY_FIELDS)
+
+
 def scores_of(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Inner products of 64-bit integers; fails if one does not fit into 64 bits."""
     scores = vectors @ query
@@ -115,24 +144,25 @@ def top_k(vectors: DataFrame, k: int, is_query: Column, id_column: str = "vec_id
     blocks = pack_blocks(vectors.where(F.col(id_column).isNotNull() & (F.size(vector) > 0) & usable).select(
         F.col(id_column).cast("long").alias("id"), vector.alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))).checkpoint()
-    asking = blocks.where(F.length("queries") > 0).select(
-        F.col("block").alias("query_block"), "dims", F.col("ids").alias("query_ids"), "query_places", "queries")
     # The stated query set goes to all rows, block by block.  The broadcast side
     # has two numbers for each block of up to BLOCK_ROWS vectors.
-    pairs = asking.join(F.broadcast(blocks.select("block", "dims")), "dims").drop("dims").join(
-        blocks.drop("query_places", "queries"), "block")
+    pairs = pack_queries(blocks).join(F.broadcast(blocks.select("block", "dims")), "dims").drop("dims").join(
+        blocks.drop("query_places", "query_ids", "queries"), "block")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for p in batch.itertuples():
-                ids, places = np.frombuffer(p.ids, np.int64), np.frombuffer(p.query_places, np.int32)
-                asked = np.frombuffer(p.query_ids, np.int64)[places]
+                ids, homes, places, asked = (np.frombuffer(x, np.int64) for x in (p.ids, p.homes, p.query_places, p.query_ids))
                 exact, queries = (np.frombuffer(x, np.int64).reshape(-1, p.dims) for x in (p.exact, p.queries))
                 cells = np.frombuffer(p.cells, np.int8).reshape(-1, p.dims)
-                own = places if p.block == p.query_block else np.full(len(places), -1)
-                for n, (at, scores) in enumerate(best_in_block(queries, cells, p.shift, exact, ids, own, k)):
-                    yield pd.DataFrame({"query_block": p.query_block, "query_place": places[n],
-                                        "query_id": asked[n], "vec_id": ids[at], "score": scores})
+                own = np.where(homes == p.block, places, -1)
+                for start in range(0, len(own), QUERIES_AT_ONCE):
+                    part = slice(start, start + QUERIES_AT_ONCE)
+                    at, scores = zip(*best_in_block(queries[part], cells, p.shift, exact, ids, own[part], k))
+                    found = [len(a) for a in at]
+                    yield pd.DataFrame({
+                        "query_block": np.repeat(homes[part], found), "query_place": np.repeat(places[part], found),
+                        "query_id": np.repeat(asked[part], found), "vec_id": ids[np.concatenate(at)], "score": np.concatenate(scores)})
 
     best = Window.partitionBy("query_block", "query_place").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInPandas(search, FOUND_FIELDS).withColumn("rank", F.row_number().over(best))

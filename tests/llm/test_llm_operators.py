@@ -297,3 +297,16 @@ def test_piece_ids_equal_the_library_and_decode_exactly(spark):
     found = {r["doc_id"]: r for r in with_piece_ids(table, model).collect()}
     assert all(found[i]["ids"] == library.encode(t) for i, t in enumerate(rows))
     assert found[900]["ids"] is None and all(r["decodes"] for i, r in found.items() if i != 900)
+
+
+def test_given_token_ids_are_packed_without_loss(spark):
+    lists = {1: list(range(70_000, 70_023)), 2: [5], 3: [], 4: None, 5: [9] * 8}
+    rows = packing.pack_documents(spark.createDataFrame(list(lists.items()), "doc_id long, pieces array<int>").coalesce(1), 8, "pieces").collect()
+    parts: dict[int, dict[int, list[int]]] = {}
+    for r in rows:
+        ids = np.frombuffer(r["ids"], np.uint32).tolist()
+        assert len(ids) == 8
+        for doc, start, a, b in zip(r["doc_ids"], r["part_starts"], r["cumulative_lengths"], r["cumulative_lengths"][1:]):
+            parts.setdefault(doc, {})[start] = ids[a:b]
+    assert {d: [i for s in sorted(p) for i in p[s]] for d, p in parts.items()} == {d: ids for d, ids in lists.items() if ids}
+    assert len(rows) == 4
