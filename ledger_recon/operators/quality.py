@@ -7,6 +7,7 @@ their counts, so it stays small however large the feeds are.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,14 +129,12 @@ def feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed, delivered file and column: rows, blank cells, different values, values no other file has, and lengths.
 
     Each file's cells are counted by value first, so a value is compared across
-    files once per file, however often it occurs.
+    files once per file, however often it occurs.  Every column is read on its
+    own, so a task holds the different values of one column, not of all.
     """
-    cells = None
-    for feed, rows in feeds.items():
-        columns = [c for c in rows.columns if c != "source_file"]
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.nullif(F.col(c), F.lit("")).alias("value")) for c in columns])
-        own = rows.select(F.lit(feed).alias("feed"), "source_file", F.inline(pairs))
-        cells = own if cells is None else cells.unionByName(own)
+    cells = [rows.select(F.lit(feed).alias("feed"), "source_file", F.lit(c).alias("column_name"), F.nullif(F.col(c), F.lit("")).alias("value"))
+             for feed, rows in feeds.items() for c in rows.columns if c != "source_file"]
+    cells = reduce(DataFrame.unionByName, cells)
     by_value = cells.groupBy("feed", "column_name", "value", "source_file").agg(F.count("*").alias("cells"))
     files = F.count("*").over(Window.partitionBy("feed", "column_name", "value"))
     filled = F.col("value").isNotNull()

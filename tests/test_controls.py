@@ -157,3 +157,17 @@ def test_control_totals_cover_every_feed_row_and_the_ledger(spark, small_dir):
     ledger = reconciliation_ledger(feeds).groupBy("source_data_type").agg(
         F.count("*"), F.sum(F.col("pkrd_quantity") + F.col("nfsi_quantity")), F.round(F.sum(F.col("pkrd_value") + F.col("nfsi_value")), 2))
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, ledger.collect()))
+
+
+def test_profile_reads_each_column_on_its_own(spark, tmp_path):
+    from ledger_recon.operators.quality import feed_profile
+
+    rows = [("x", "1", "f"), ("x", "", "f"), ("yy", None, "f"), ("x", "22", "g"), (None, "1", None)]
+    spark.createDataFrame(rows, "a string, b string, source_file string").write.parquet(f"{tmp_path}/feed")
+    profile = feed_profile({"feed": spark.read.parquet(f"{tmp_path}/feed")})
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<a:string,source_file:string>" in plan
+    assert "ReadSchema: struct<b:string,source_file:string>" in plan
+    assert {tuple(r) for r in profile.collect()} == {
+        ("feed", "f", "a", 3, 0, 2, 1, 1, 2), ("feed", "f", "b", 3, 2, 1, 0, 1, 1), ("feed", "g", "a", 1, 0, 1, 0, 1, 1),
+        ("feed", "g", "b", 1, 0, 1, 1, 2, 2), ("feed", None, "a", 1, 1, 0, 0, None, None), ("feed", None, "b", 1, 0, 1, 0, 1, 1)}
