@@ -36,6 +36,7 @@ from ledger_recon.sinks.tables import (
     StoredTable,
     append_rows,
     create_table,
+    in_ranges,
     read_stored,
     read_stored_between,
     stored_schema,
@@ -116,6 +117,12 @@ def _stage(spark: SparkSession, feeds: Feeds, layout: StoreLayout, run: RunConte
     return spark.read.parquet(folder)
 
 
+def _write_ledger(spark: SparkSession, layout: StoreLayout, staged: DataFrame, run: RunContext) -> None:
+    """Store the ledger lines of the staged rows whose depot is known, under ``run``."""
+    known = in_ranges(staged.where(F.col("depot_known")), layout.ledger, finer=("record_date", "lot_number", "quantity_text"))
+    write_run(spark, layout.ledger, audit_stamp(finish_ledger(known), run), ranged=True)
+
+
 def run_reconciliation(spark: SparkSession, feeds: Feeds, layout: StoreLayout, run: RunContext,
                        window: tuple[dt.date, dt.date], *, steps: Sequence[str] = RUN_STEPS,
                        options: LedgerOptions = LedgerOptions()) -> DataFrame:
@@ -130,8 +137,7 @@ def run_reconciliation(spark: SparkSession, feeds: Feeds, layout: StoreLayout, r
     if "ledger" in steps or "quarantine" in steps:
         staged = _stage(spark, feeds, layout, run, options)
         if "ledger" in steps:
-            ledger = finish_ledger(staged.where(F.col("depot_known")))
-            write_run(spark, layout.ledger, audit_stamp(ledger, run))
+            _write_ledger(spark, layout, staged, run)
         if "quarantine" in steps:
             held = staged.where(~F.col("depot_known")).select(
                 *QUARANTINE_COLUMNS, "date_text", "item_text", "depot_text")
@@ -214,7 +220,7 @@ def release_quarantine(spark: SparkSession, feeds: Feeds, layout: StoreLayout, r
 
     own = replace(feeds, **{spec.table: of_ready_depots(spec) for spec in LEDGER_FEEDS})
     staged = _stage(spark, own, layout, run, options)
-    write_run(spark, layout.ledger, audit_stamp(finish_ledger(staged.where(F.col("depot_known"))), run))
+    _write_ledger(spark, layout, staged, run)
     write_run(spark, layout.releases, ready.select(
         "depot_id", F.lit(run.run_date).alias("released_on"), F.lit(run.run_id).alias("correlation_id")))
     return (read_stored(spark, layout.ledger).where(F.col("correlation_id") == run.run_id)

@@ -116,14 +116,25 @@ def _with_layout(rows: DataFrame, table: StoredTable) -> DataFrame:
     return rows.select(*cols, F.col("correlation_id"), month.alias(table.month))
 
 
-def _clustered(rows: DataFrame, table: StoredTable) -> DataFrame:
+def _clustered(rows: DataFrame, table: StoredTable, ranged: bool = False) -> DataFrame:
     """Rows in ranges of month, run and clustering keys, sorted within each task.
 
     A busy month is spread over many tasks, a quiet one lies in few files, and
     each Parquet row group has a narrow key range for min/max skipping.
     """
     keys = [table.month, "correlation_id", *[c for c in table.cluster_by if c in rows.columns]]
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return (rows if ranged else rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
+
+
+def in_ranges(rows: DataFrame, table: StoredTable, finer: Sequence[str] = ()) -> DataFrame:
+    """One run's rows dealt over the tasks as ``table`` stores them, before its wide columns are made.
+
+    Finding the ranges reads the rows a first time and dealing them shuffles
+    them, so both cost less on the narrow rows that the stored ones come from.
+    ``finer`` columns divide rows whose clustering keys are equal.
+    """
+    keys = [*[c for c in table.cluster_by if c in rows.columns], *finer]
+    return rows.repartitionByRange(F.date_format(table.date_column, "yyyy-MM"), *keys)
 
 
 def check_batch(spark: SparkSession, table: StoredTable, batch: DataFrame) -> None:
@@ -147,10 +158,13 @@ def append_rows(spark: SparkSession, table: StoredTable, batch: DataFrame) -> No
      .write.mode("append").partitionBy(*table.partition_columns).parquet(table.path))
 
 
-def write_run(spark: SparkSession, table: StoredTable, rows: DataFrame) -> None:
-    """Write one run's rows, replacing only partitions of the runs present in ``rows``."""
+def write_run(spark: SparkSession, table: StoredTable, rows: DataFrame, *, ranged: bool = False) -> None:
+    """Write one run's rows, replacing only partitions of the runs present in ``rows``.
+
+    Say ``ranged`` where the rows were made from rows dealt by ``in_ranges``.
+    """
     check_batch(spark, table, rows)
-    (_clustered(_with_layout(rows, table), table)
+    (_clustered(_with_layout(rows, table), table, ranged)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*table.partition_columns).parquet(table.path))
 

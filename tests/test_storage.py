@@ -172,3 +172,26 @@ def test_csv_export_keeps_spaces_at_the_edges(spark, tmp_path):
     rows = spark.createDataFrame([(" NFSI Frozen ", "a")], "category string, note string")
     path = csv_export.write_csv(rows, str(tmp_path), "edges", dt.date(2026, 6, 15))
     assert csv_export.read_csv(spark, path).collect() == rows.collect()
+
+
+def test_ledger_lines_are_made_once(spark, tmp_path, monkeypatch):
+    from ledger_recon.operators.stamping import RunContext
+    from tests.helpers import feeds
+    from tests.test_ledger import DEPOTS, DISPATCH, FRESH, PRICES
+
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        made.add(1)
+        return value
+
+    finish = run_jobs.finish_ledger
+    monkeypatch.setattr(run_jobs, "finish_ledger", lambda staged: finish(staged).withColumn("lot_number", counted("lot_number")))
+    layout = run_jobs.StoreLayout(str(tmp_path))
+    run_jobs.create_store(spark, layout)
+    run = RunContext.pinned(dt.datetime(2026, 6, 15, tzinfo=UTC))
+    given = feeds(spark, [DISPATCH] * 30, [FRESH] * 20, depots=DEPOTS, prices=PRICES)
+    run_jobs.run_reconciliation(spark, given, layout, run, (run.run_date, run.run_date), steps=("ledger",))
+    assert tables.read_stored(spark, layout.ledger).count() == 50
+    assert made.value == 50
