@@ -33,6 +33,7 @@ from ledger_recon.plans.settings import STANDING, ReportSettings
 from ledger_recon.session import new_work_folder
 from ledger_recon.sinks.csv_export import read_csv, write_csv
 from ledger_recon.sinks.tables import (
+    COMPRESSION,
     StoredTable,
     append_rows,
     create_table,
@@ -113,7 +114,7 @@ def _stage(spark: SparkSession, feeds: Feeds, layout: StoreLayout, run: RunConte
            options: LedgerOptions) -> DataFrame:
     """Enriched feed rows, written once to a fresh folder of this attempt and read back."""
     folder = f"{layout.work}/{run.run_id}/{uuid.uuid4().hex}/staged"
-    stage_feeds(feeds, options).write.parquet(folder)
+    stage_feeds(feeds, options).write.option("compression", COMPRESSION).parquet(folder)
     return spark.read.parquet(folder)
 
 

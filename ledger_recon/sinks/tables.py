@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# Fingerprints and run ids are hex digits, which Snappy leaves at full size.
+COMPRESSION = "zstd"
 # Holds an empty file with the table's columns; scans of the table skip it.
 SCHEMA_FOLDER = "_schema"
 
@@ -155,7 +157,8 @@ def append_rows(spark: SparkSession, table: StoredTable, batch: DataFrame) -> No
     """Append a batch to an existing table; every row of both is kept, nothing replaced."""
     check_batch(spark, table, batch)
     (_clustered(_with_layout(batch, table), table)
-     .write.mode("append").partitionBy(*table.partition_columns).parquet(table.path))
+     .write.mode("append").option("compression", COMPRESSION)
+     .partitionBy(*table.partition_columns).parquet(table.path))
 
 
 def write_run(spark: SparkSession, table: StoredTable, rows: DataFrame, *, ranged: bool = False) -> None:
@@ -165,7 +168,7 @@ def write_run(spark: SparkSession, table: StoredTable, rows: DataFrame, *, range
     """
     check_batch(spark, table, rows)
     (_clustered(_with_layout(rows, table), table, ranged)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
      .partitionBy(*table.partition_columns).parquet(table.path))
 
 

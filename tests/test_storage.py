@@ -174,7 +174,14 @@ def test_csv_export_keeps_spaces_at_the_edges(spark, tmp_path):
     assert csv_export.read_csv(spark, path).collect() == rows.collect()
 
 
-def test_ledger_lines_are_made_once(spark, tmp_path, monkeypatch):
+def _stored_codecs(folder):
+    import pyarrow.parquet as pq
+
+    files = [pq.ParquetFile(f).metadata for f in folder.rglob("part-*.parquet")]
+    return {f.row_group(g).column(0).compression for f in files for g in range(f.num_row_groups)}
+
+
+def test_ledger_lines_are_made_once_and_stored_small(spark, tmp_path, monkeypatch):
     from ledger_recon.operators.stamping import RunContext
     from tests.helpers import feeds
     from tests.test_ledger import DEPOTS, DISPATCH, FRESH, PRICES
@@ -195,3 +202,4 @@ def test_ledger_lines_are_made_once(spark, tmp_path, monkeypatch):
     run_jobs.run_reconciliation(spark, given, layout, run, (run.run_date, run.run_date), steps=("ledger",))
     assert tables.read_stored(spark, layout.ledger).count() == 50
     assert made.value == 50
+    assert _stored_codecs(tmp_path / "ledger") == {"ZSTD"}
