@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledger_recon.operators.ledger import LEDGER_COLUMNS, build_ledger
 from ledger_recon.operators.stamping import RunContext
 from ledger_recon.plans.run_jobs import StoreLayout, create_store, run_reconciliation
-from ledger_recon.sinks.tables import read_stored
+from ledger_recon.sinks.tables import COMPRESSION, read_stored
 from ledger_recon.sources.csv_lines import landing_rows, landing_schema
 from ledger_recon.sources.feeds import Feeds
 
@@ -56,7 +56,7 @@ class StreamFolders:
 def _append_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
          .partitionBy("batch_id").parquet(target))
     return write
 

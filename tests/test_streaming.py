@@ -54,6 +54,18 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert late[0]["order_id"] == "7777", "a sales row arriving later is used"
 
 
+def test_ingested_rows_are_stored_small(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    folders = ingest.StreamFolders(f"{tmp_path}/landing", f"{tmp_path}/bronze", f"{tmp_path}/ckpt")
+    delivered = feeds(spark, [DISPATCH])
+    _land(spark, folders, delivered, ["dispatches"])
+    for q in ingest.start_feed_streams(spark, folders, {"dispatches": delivered.dispatches.schema}, ["dispatches"]):
+        q.awaitTermination()
+    files = list((tmp_path / "bronze").rglob("part-*.parquet"))
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_landing_stream_equals_batch_load(spark, small_dir):
     import datetime as dt
 
