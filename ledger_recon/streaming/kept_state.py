@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,9 +47,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the latest micro-batch that updated it."""
-    last = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, [*keys, "batch_id"], "left_semi")
+    """Each key's row from the latest micro-batch that updated it; rows without a whole key are left out.
+
+    The rows are shuffled once, by the keys, which a join by the same keys can build on.
+    """
+    last = F.max("batch_id").over(Window.partitionBy(*keys))
+    return rows.dropna(subset=list(keys)).withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last")
 
 
 def _kept_rows(spark: SparkSession, state: VarianceState, name: str, schema: str | T.StructType,

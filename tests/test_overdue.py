@@ -68,3 +68,16 @@ def test_snapshots_replace_earlier_batches(spark):
     assert kept(before=5) == Counter([("every", 4), *((f"only {i}", i) for i in range(5))])
     rows = kept_state._kept_rows(spark, state, "counts", schema, None)
     assert {r["batch_id"] for r in rows.where("k = 'every'").collect()} == {5, 6, 7}, "one snapshot and the batches after it"
+
+
+def test_latest_rows_take_one_shuffle(spark):
+    rows = spark.createDataFrame([("a", 1, 0), ("a", 2, 3), ("b", 3, 1), (None, 4, 1)], "k string, n long, batch_id long")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        latest = kept_state.latest_per_key(rows, ["k"])
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert Counter(map(tuple, latest.collect())) == Counter([("a", 2, 3), ("b", 3, 1)])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
