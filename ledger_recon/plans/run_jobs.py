@@ -197,6 +197,13 @@ def create_store(spark: SparkSession, layout: StoreLayout) -> None:
         create_table(spark, table, layout_only)
 
 
+def held_depots(spark: SparkSession, layout: StoreLayout) -> DataFrame:
+    """The depot ids of all rows ever held back; none while the quarantine has had no rows."""
+    if not stored_schema(spark, layout.quarantine).fields:
+        return spark.createDataFrame([], "depot_id string")
+    return read_stored(spark, layout.quarantine, ["depot_id"]).distinct()
+
+
 def release_quarantine(spark: SparkSession, feeds: Feeds, layout: StoreLayout, run: RunContext,
                        options: LedgerOptions = LedgerOptions()) -> DataFrame:
     """Load feed rows that were held back, now that ``feeds.depots`` has their depots; the rows loaded.
@@ -208,8 +215,7 @@ def release_quarantine(spark: SparkSession, feeds: Feeds, layout: StoreLayout, r
     create_table(spark, layout.releases, T.StructType([
         T.StructField("depot_id", T.StringType()), T.StructField("released_on", T.DateType()), T.StructField("correlation_id", T.StringType())]))
     released = read_stored(spark, layout.releases).where(F.col("correlation_id") != run.run_id)
-    held = read_stored(spark, layout.quarantine, ["depot_id"]).distinct()
-    ready = (held.join(feeds.depots.select("depot_id").distinct(), "depot_id", "left_semi")
+    ready = (held_depots(spark, layout).join(feeds.depots.select("depot_id").distinct(), "depot_id", "left_semi")
              .join(released.select("depot_id"), "depot_id", "left_anti"))
     folder = f"{layout.work}/{run.run_id}/{uuid.uuid4().hex}/released-depots"
     ready.write.parquet(folder)
