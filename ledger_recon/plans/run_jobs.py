@@ -41,6 +41,7 @@ from ledger_recon.sinks.tables import (
     read_stored,
     read_stored_between,
     stored_schema,
+    write_ranged_run,
     write_run,
 )
 from ledger_recon.sources import submissions
@@ -121,7 +122,7 @@ def _stage(spark: SparkSession, feeds: Feeds, layout: StoreLayout, run: RunConte
 def _write_ledger(spark: SparkSession, layout: StoreLayout, staged: DataFrame, run: RunContext) -> None:
     """Store the ledger lines of the staged rows whose depot is known, under ``run``."""
     known = in_ranges(staged.where(F.col("depot_known")), layout.ledger, finer=("record_date", "lot_number", "quantity_text"))
-    write_run(spark, layout.ledger, audit_stamp(finish_ledger(known), run), ranged=True)
+    write_ranged_run(spark, layout.ledger, audit_stamp(finish_ledger(known), run))
 
 
 def run_reconciliation(spark: SparkSession, feeds: Feeds, layout: StoreLayout, run: RunContext,

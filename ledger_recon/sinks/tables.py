@@ -161,11 +161,17 @@ def append_rows(spark: SparkSession, table: StoredTable, batch: DataFrame) -> No
      .partitionBy(*table.partition_columns).parquet(table.path))
 
 
-def write_run(spark: SparkSession, table: StoredTable, rows: DataFrame, *, ranged: bool = False) -> None:
-    """Write one run's rows, replacing only partitions of the runs present in ``rows``.
+def write_run(spark: SparkSession, table: StoredTable, rows: DataFrame) -> None:
+    """Write one run's rows, replacing only partitions of the runs present in ``rows``."""
+    _replace_run(spark, table, rows, ranged=False)
 
-    Say ``ranged`` where the rows were made from rows dealt by ``in_ranges``.
-    """
+
+def write_ranged_run(spark: SparkSession, table: StoredTable, rows: DataFrame) -> None:
+    """``write_run`` for rows made from rows that ``in_ranges`` dealt: they stay in their tasks."""
+    _replace_run(spark, table, rows, ranged=True)
+
+
+def _replace_run(spark: SparkSession, table: StoredTable, rows: DataFrame, *, ranged: bool) -> None:
     check_batch(spark, table, rows)
     (_clustered(_with_layout(rows, table), table, ranged)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
