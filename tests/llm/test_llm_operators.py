@@ -264,6 +264,23 @@ def test_passages_meet_a_document_that_holds_all_of_them(spark):
     assert [(r["doc_id"], r["start"], r["end"], r["first_doc_id"], r["first_start"]) for r in found] == [(3, 0, 60, 2, 60)]
 
 
+def test_many_earlier_copies_of_a_passage_bring_one_row(spark):
+    text = texts(1, 66, seed=15)[0]
+    marks = passages._word_marks(spark.createDataFrame([(i, text) for i in range(31)], "row long, text string"))
+    chains = spark.createDataFrame([(30, i, [2 * i], [2 * i]) for i in range(30)], "row long, first_row long, places array<int>, first_places array<int>")
+    assert [tuple(r) for r in passages._aligned(chains, marks).collect()] == [(30, 0, 66, 0, 0, 66, 1.0)]
+
+
+def test_only_passages_outside_all_others_are_kept():
+    pick, found, rows = random.Random(16), passages.WidestPassages(), []
+    for _ in range(300):
+        start = pick.randrange(200)
+        rows.append((start, start + pick.randrange(1, 25), (pick.randrange(9), start)))
+        found.add(*rows[-1])
+    widest = {(a, b) for a, b, _ in rows if not any(c <= a and b <= d and (a, b) != (c, d) for c, d, _ in rows)}
+    assert list(zip(found.starts, found.ends, found.firsts)) == [(a, b, min(f for c, d, f in rows if (a, b) == (c, d))) for a, b in sorted(widest)]
+
+
 def test_a_long_chain_out_of_reach_hides_no_near_one():
     first, second = np.arange(0, 150, 3), np.concatenate([np.arange(250, 290, 3), np.arange(291, 330, 3)])
     place = np.concatenate([first, second])
