@@ -121,7 +121,7 @@ def _stage(spark: SparkSession, feeds: Feeds, layout: StoreLayout, run: RunConte
 
 def _write_ledger(spark: SparkSession, layout: StoreLayout, staged: DataFrame, run: RunContext) -> None:
     """Store the ledger lines of the staged rows whose depot is known, under ``run``."""
-    known = in_ranges(staged.where(F.col("depot_known")), layout.ledger, finer=("record_date", "lot_number", "quantity_text"))
+    known = in_ranges(staged.where(F.col("depot_known")), layout.ledger)
     write_ranged_run(spark, layout.ledger, audit_stamp(finish_ledger(known), run))
 
 

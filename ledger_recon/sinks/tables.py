@@ -1,9 +1,9 @@
 """Stored tables: append-only Parquet folders partitioned by month and run.
 
 Each stored table is a folder partitioned first by the month of its date
-column and then by ``correlation_id`` (the run), and rows are distributed
-and sorted by the table's clustering keys before writing, so readers prune
-whole months and Parquet row-group statistics skip by key.
+column and then by ``correlation_id`` (the run), and rows are sorted
+by the table's clustering keys within each file, so readers prune whole
+months and Parquet statistics skip by key.
 
 Two ways to write:
 
@@ -119,24 +119,24 @@ def _with_layout(rows: DataFrame, table: StoredTable) -> DataFrame:
 
 
 def _clustered(rows: DataFrame, table: StoredTable, ranged: bool = False) -> DataFrame:
-    """Rows in ranges of month, run and clustering keys, sorted within each task.
+    """Rows brought together by month and run, and sorted by the clustering keys within each task.
 
-    A busy month is spread over many tasks, a quiet one lies in few files, and
-    each Parquet row group has a narrow key range for min/max skipping.
+    Spark splits a busy month over many tasks and joins quiet ones by their
+    measured sizes, so the rows are made once: key ranges would have to be
+    found in a first pass over them.  Each file is sorted, for min/max skipping.
     """
     keys = [table.month, "correlation_id", *[c for c in table.cluster_by if c in rows.columns]]
-    return (rows if ranged else rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
+    return (rows if ranged else rows.hint("rebalance", *table.partition_columns)).sortWithinPartitions(*keys)
 
 
-def in_ranges(rows: DataFrame, table: StoredTable, finer: Sequence[str] = ()) -> DataFrame:
-    """One run's rows dealt over the tasks as ``table`` stores them, before its wide columns are made.
+def in_ranges(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """One run's rows dealt over the tasks by month, as ``table`` stores them, before its wide columns are made.
 
-    Finding the ranges reads the rows a first time and dealing them shuffles
-    them, so both cost less on the narrow rows that the stored ones come from.
-    ``finer`` columns divide rows whose clustering keys are equal.
+    Dealing shuffles the rows, which costs less on the narrow rows that the
+    stored ones come from.  Adds the table's month column.
     """
-    keys = [*[c for c in table.cluster_by if c in rows.columns], *finer]
-    return rows.repartitionByRange(F.date_format(table.date_column, "yyyy-MM"), *keys)
+    month = F.date_format(table.date_column, "yyyy-MM")
+    return rows.withColumn(table.month, month).hint("rebalance", table.month)
 
 
 def check_batch(spark: SparkSession, table: StoredTable, batch: DataFrame) -> None:

@@ -203,3 +203,28 @@ def test_ledger_lines_are_made_once_and_stored_small(spark, tmp_path, monkeypatc
     assert tables.read_stored(spark, layout.ledger).count() == 50
     assert made.value == 50
     assert _stored_codecs(tmp_path / "ledger") == {"ZSTD"}
+
+
+def test_rows_are_read_once_to_store_them(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    batch = _rows(spark, 40, "a", dt.datetime(2026, 6, 2, tzinfo=UTC))
+    undated = batch.limit(2).withColumn("record_date", F.lit(None).cast("date"))
+    batch = batch.union(batch).union(undated).localCheckpoint()
+    table = _table(str(tmp_path))
+    tables.create_table(spark, table, _layout_only(table))
+    tables.write_run(spark, table, batch.withColumn("fingerprint", counted("fingerprint")))
+    assert read.value == 82
+    dealt = tables.in_ranges(batch.withColumn("fingerprint", counted("fingerprint")), table)
+    assert dealt.select(*batch.columns).exceptAll(batch).count() == 0
+    assert read.value == 164
+    stored = tables.read_stored(spark, table, batch.columns)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, batch.collect()))
+    for file in tmp_path.rglob("part-*.parquet"):
+        keys = [r.fingerprint for r in spark.read.parquet(str(file)).collect()]
+        assert keys == sorted(keys)
