feed_profile: shuffle values without feed and column names

Symptom: The profile shuffled 395 MB for 0.07 GB of feeds, and two thirds of the time after reading went into sorting values.
Evidence: Each of 14.5 million shuffled values carried the names of its feed and column. The sort compared these names first, which are alike for many rows, before it reached the values.
Fix: A column goes by its number until the profile is finished, and rows are sorted by value first.
Effect: at 1 GB of input CPU 1437 -> 1135 s, shuffle 4.23 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 604 -> 504 MB; at 6 GB of input CPU 7297 -> 5337 s, shuffle 26.89 -> 25.58 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 642 -> 508 MB; with hot keys, at 1 GB of input CPU 1491 -> 1113 s, shuffle 4.26 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 604 -> 504 MB.

@@ -131,14 +131,19 @@ def feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     Each file's cells are counted by value first, so a value is compared across
     files once per file, however often it occurs.  Every column is read on its
     own, so a task holds the different values of one column, not of all.
+    Columns go by a number until the end: shuffled values don't carry names.
     """
-    cells = [rows.select(F.lit(feed).alias("feed"), "source_file", F.lit(c).alias("column_name"), F.nullif(F.col(c), F.lit("")).alias("value"))
-             for feed, rows in feeds.items() for c in rows.columns if c != "source_file"]
+    columns = [(feed, c) for feed, rows in feeds.items() for c in rows.columns if c != "source_file"]
+    cells = [feeds[feed].select(F.lit(number).alias("column"), "source_file", F.nullif(F.col(c), F.lit("")).alias("value"))
+             for number, (feed, c) in enumerate(columns)]
     cells = reduce(DataFrame.unionByName, cells)
-    by_value = cells.groupBy("feed", "column_name", "value", "source_file").agg(F.count("*").alias("cells"))
-    files = F.count("*").over(Window.partitionBy("feed", "column_name", "value"))
+    by_value = cells.groupBy("value", "column", "source_file").agg(F.count("*").alias("cells"))
+    # Spark sorts by the first key's leading bytes, which tell values apart but not columns.
+    files = F.count("*").over(Window.partitionBy("value", "column"))
     filled = F.col("value").isNotNull()
-    return (by_value.withColumn("files", files).groupBy("feed", "source_file", "column_name").agg(
+    profile = by_value.withColumn("files", files).groupBy("column", "source_file").agg(
         F.sum("cells").alias("total_rows"), F.sum(F.when(filled, 0).otherwise(F.col("cells"))).alias("blank_cells"),
         F.count("value").alias("distinct_values"), F.count(F.when(filled & (F.col("files") == 1), 1)).alias("new_values"),
-        F.min(F.char_length("value")).alias("min_length"), F.max(F.char_length("value")).alias("max_length")))
+        F.min(F.char_length("value")).alias("min_length"), F.max(F.char_length("value")).alias("max_length"))
+    feed, column_name = (F.array(*map(F.lit, names))[F.col("column")] for names in zip(*columns))
+    return profile.select(feed.alias("feed"), "source_file", column_name.alias("column_name"), *profile.columns[2:])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -171,3 +172,22 @@ def test_profile_reads_each_column_on_its_own(spark, tmp_path):
     assert {tuple(r) for r in profile.collect()} == {
         ("feed", "f", "a", 3, 0, 2, 1, 1, 2), ("feed", "f", "b", 3, 2, 1, 0, 1, 1), ("feed", "g", "a", 1, 0, 1, 0, 1, 1),
         ("feed", "g", "b", 1, 0, 1, 1, 2, 2), ("feed", None, "a", 1, 1, 0, 0, None, None), ("feed", None, "b", 1, 0, 1, 0, 1, 1)}
+
+
+def test_profile_shuffles_values_without_names(spark, tmp_path):
+    from ledger_recon.operators.quality import feed_profile
+
+    # "a" has a value in two files and one in a file without a name; "b" is blank throughout; a row comes twice.
+    rows = [("é", None, "f"), ("é", None, "f"), ("é", "", "g"), (" ", "", None), ("n", "", None), (None, None, "h")]
+    spark.createDataFrame(rows, "a string, b string, source_file string").write.parquet(f"{tmp_path}/one")
+    spark.createDataFrame([("é", "f")], "a string, source_file string").write.parquet(f"{tmp_path}/two")
+    spark.createDataFrame([], "a string, source_file string").write.parquet(f"{tmp_path}/none")
+    profile = feed_profile({feed: spark.read.parquet(f"{tmp_path}/{feed}") for feed in ("one", "two", "none")})
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", plan) == [("column", "source_file"), ("value", "column"), ("value", "column")]
+    assert profile.dtypes == [("feed", "string"), ("source_file", "string"), ("column_name", "string"), ("total_rows", "bigint"), ("blank_cells", "bigint"),
+                              ("distinct_values", "bigint"), ("new_values", "bigint"), ("min_length", "int"), ("max_length", "int")]
+    assert sorted(map(repr, map(tuple, profile.collect()))) == sorted(map(repr, [
+        ("one", "f", "a", 2, 0, 1, 0, 1, 1), ("one", "g", "a", 1, 0, 1, 0, 1, 1), ("one", None, "a", 2, 0, 2, 2, 1, 1), ("one", "h", "a", 1, 1, 0, 0, None, None),
+        ("one", "f", "b", 2, 2, 0, 0, None, None), ("one", "g", "b", 1, 1, 0, 0, None, None), ("one", None, "b", 2, 2, 0, 0, None, None),
+        ("one", "h", "b", 1, 1, 0, 0, None, None), ("two", "f", "a", 1, 0, 1, 1, 1, 1)]))
